@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ids import message_span_id, span_id_for
-from ..functions.messages import epoch_ms
 
 PRODUCER = "data-producer"
 STORAGE = "data-storage"

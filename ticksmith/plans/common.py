@@ -13,9 +13,14 @@ from ..sources.tables import MESSAGE_ID
 
 
 def messages(spark: SparkSession, data_dir: str, topics: Iterable[str] | None = None) -> DataFrame:
-    """Raw captured messages with the broker time as ``message_time``."""
+    """Raw captured messages, one row per message id, with the broker time as ``message_time``.
+
+    Copies are dropped on the raw rows, before decoding: the shuffle on the
+    message id then spreads the JSON decoding over all shuffle partitions,
+    whatever the layout of the captured files.
+    """
     raw = tables.select_topics(tables.tick_messages(spark, data_dir), topics)
-    return raw.withColumnRenamed("timestamp", "message_time")
+    return tables.one_per_message(raw).withColumnRenamed("timestamp", "message_time")
 
 
 def checked(spark: SparkSession, data_dir: str, require: Iterable[str] = M.ALL_FIELDS,
@@ -28,17 +33,12 @@ def distinct_checked(spark: SparkSession, data_dir: str, columns: Sequence[str],
                      require: Iterable[str] = M.ALL_FIELDS, tz: str = "UTC") -> DataFrame:
     """One row per message with the id, ``reject_reason`` and ``columns``."""
     cols = [c for c in columns if c not in MESSAGE_ID and c != "reject_reason"]
-    return tables.one_per_message(
-        checked(spark, data_dir, require, tz).select(*MESSAGE_ID, "reject_reason", *cols))
+    return checked(spark, data_dir, require, tz).select(*MESSAGE_ID, "reject_reason", *cols)
 
 
 def valid(spark: SparkSession, data_dir: str, columns: Sequence[str],
           require: Iterable[str] = M.ALL_FIELDS, tz: str = "UTC") -> DataFrame:
-    """One row per valid message with the id and ``columns``.
-
-    Copies of a message are whole-row equal, so they pass or fail together and
-    the filter can run before copies are dropped.
-    """
+    """One row per valid message with the id and ``columns``."""
     cols = [c for c in columns if c not in MESSAGE_ID]
     v = checked(spark, data_dir, require, tz).where(F.col("reject_reason").isNull())
-    return tables.one_per_message(v.select(*MESSAGE_ID, *cols))
+    return v.select(*MESSAGE_ID, *cols)

@@ -22,7 +22,7 @@ def topic_read(spark: SparkSession, data_dir: str, topics=tables.DEFAULT_TOPICS)
 def tick_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's body fields as text, with ``json_ok`` for well-formed bodies."""
     d = M.decode(common.messages(spark, data_dir))
-    return tables.one_per_message(d.select(
+    return (d.select(
         *MESSAGE_ID, "message_time", "json_ok", "symbol", "last_trade_time", "price",
         "trace_id", "parent_span_id", "is_sampled"))
 
@@ -30,13 +30,13 @@ def tick_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed symbol and price of every well-formed message."""
     p = M.project(M.decode(common.messages(spark, data_dir)))
-    return tables.one_per_message(p.where("json_ok").select(*MESSAGE_ID, "symbol", "price"))
+    return (p.where("json_ok").select(*MESSAGE_ID, "symbol", "price"))
 
 
 def trade_time_normalize(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
     """Trade timestamp of every well-formed message, from epoch ms or local text in ``tz``."""
     p = M.project(M.decode(common.messages(spark, data_dir)), tz)
-    return tables.one_per_message(p.where("json_ok").select(*MESSAGE_ID, "trade_time"))
+    return (p.where("json_ok").select(*MESSAGE_ID, "trade_time"))
 
 
 def tick_quarantine(spark: SparkSession, data_dir: str, require=M.ALL_FIELDS, tz: str = "UTC") -> DataFrame:
@@ -48,7 +48,7 @@ def tick_quarantine(spark: SparkSession, data_dir: str, require=M.ALL_FIELDS, tz
 def tick_stamp(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
     """Each message stamped with its broker time as epoch ms and as local text in ``tz``."""
     m = common.messages(spark, data_dir)
-    return tables.one_per_message(m.select(
+    return (m.select(
         *MESSAGE_ID, M.stamp_ms(F.col("message_time")).alias("stamp_ms"),
         M.stamp_text(F.col("message_time"), tz).alias("stamp_text")))
 
@@ -56,7 +56,7 @@ def tick_stamp(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame
 def tick_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages encoded as JSON tick messages, trace fields kept when present."""
     c = common.checked(spark, data_dir).where(F.col("reject_reason").isNull())
-    return tables.one_per_message(c.select(*MESSAGE_ID, M.encode_ticks(c).alias("value")))
+    return (c.select(*MESSAGE_ID, M.encode_ticks(c).alias("value")))
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,20 +172,20 @@ def recaptured_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def retried_sends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identical well-formed bodies sent more than once to a topic."""
     d = M.decode(common.messages(spark, data_dir))
-    one = tables.one_per_message(d.select(*MESSAGE_ID, "message_time", "value", "json_ok"))
+    one = (d.select(*MESSAGE_ID, "message_time", "value", "json_ok"))
     return audits.retried_sends(one)
 
 
 def partition_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offset range, count, missing offsets, time range and disorder per topic partition."""
-    m = tables.one_per_message(common.messages(spark, data_dir).select(*MESSAGE_ID, "message_time"))
+    m = (common.messages(spark, data_dir).select(*MESSAGE_ID, "message_time"))
     return audits.offset_gaps(m)
 
 
 def oversized_messages(spark: SparkSession, data_dir: str, limit: int = 1024) -> DataFrame:
     """Messages with bodies over ``limit`` bytes, with size and validation outcome."""
     c = common.checked(spark, data_dir)
-    return tables.one_per_message(audits.oversized(c.where(F.octet_length("value") > F.lit(limit)), limit))
+    return (audits.oversized(c.where(F.octet_length("value") > F.lit(limit)), limit))
 
 
 def symbol_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,3 +203,29 @@ def price_narrowing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("ticks"), F.count_if(stored != F.col("price")).alias("changed"),
                  F.coalesce(F.max(err), F.lit(0.0)).alias("max_abs_error"),
                  F.coalesce(F.max(rel), F.lit(0.0)).alias("max_rel_error")))
+
+
+# DuckDB statement of partition_offset_gaps over a view named tick_messages.
+PARTITION_OFFSET_GAPS_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM tick_messages),
+o AS (SELECT *, lag("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM m)
+SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset,
+       count(*) AS messages, max("offset") - min("offset") + 1 - count(*) AS missing,
+       min("timestamp") AS first_time, max("timestamp") AS last_time,
+       count(*) FILTER (WHERE "timestamp" < prev) AS out_of_order
+FROM o GROUP BY topic, "partition"
+"""
+
+# DuckDB statement of recaptured_messages over a view named tick_messages.
+RECAPTURED_MESSAGES_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies,
+       count(DISTINCT hash(key, value, "timestamp", timestamp_type, key IS NULL, value IS NULL)) = 1 AS identical
+FROM tick_messages GROUP BY topic, "partition", "offset" HAVING count(*) > 1
+"""
+
+# DuckDB statement of tick_stamp over a view named tick_messages, in a UTC session.
+TICK_STAMP_SQL = """
+SELECT DISTINCT topic, "partition", "offset", epoch_us("timestamp") // 1000 AS stamp_ms,
+       strftime("timestamp", '%Y-%m-%d %H:%M:%S') AS stamp_text
+FROM tick_messages
+"""

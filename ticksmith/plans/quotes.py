@@ -51,3 +51,19 @@ def publish_traced_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     t = trace_attach(spark, data_dir, 100.0)
     return t.select("request_id", "trace_id", "parent_span_id", "is_sampled",
                     quotes.tick_message_value(t, traced=True).alias("value"))
+
+
+# DuckDB statement of quote_ingest over a view named quote_responses.
+QUOTE_INGEST_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM quote_responses),
+p AS (
+  SELECT request_id, symbol, fetched_at,
+         CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY'
+                   AND json_type(body, '$[0]') = 'OBJECT'
+              THEN json_extract(body, '$[0].lastSalePrice') END AS price_json
+  FROM r WHERE status_code = 200)
+SELECT request_id, symbol, make_timestamp(epoch_us(fetched_at) // 1000 * 1000) AS trade_time,
+       CAST(price_json AS DOUBLE) AS price
+FROM p
+WHERE json_type(price_json) IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+"""

@@ -62,8 +62,8 @@ def storage_job(spark: SparkSession, source: DataFrame, location: str, quarantin
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = _one_per_message(
-            M.check(batch.withColumnRenamed("timestamp", "message_time"), tz=tz).select(*_STORAGE_COLUMNS))
+        checked = M.check(_one_per_message(batch).withColumnRenamed("timestamp", "message_time"),
+                          tz=tz).select(*_STORAGE_COLUMNS)
         counts = Observation(f"storage_batch_{batch_id}")
         checked = checked.observe(
             counts, F.count_if(F.col("reject_reason").isNull()).alias("valid"),
@@ -97,8 +97,8 @@ def arrival_averages_job(spark: SparkSession, source: DataFrame, target: str, qu
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = _one_per_message(M.check(batch.withColumnRenamed("timestamp", "message_time"),
-                                           require=("price",)).select(*_STORAGE_COLUMNS))
+        checked = M.check(_one_per_message(batch).withColumnRenamed("timestamp", "message_time"),
+                          require=("price",)).select(*_STORAGE_COLUMNS)
         checked = checked.persist()
         try:
             (checked.where(F.col("reject_reason").isNotNull())
