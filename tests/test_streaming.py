@@ -140,3 +140,17 @@ def test_replay_final_watermark_holds_open_windows(spark, tmp_path):
     write_table(spark, tmp_path, "tick_messages", rows, schemas.MESSAGE)
     ticks = common.valid(spark, str(tmp_path), ["symbol", "price", "trade_time", "message_time"], require=("price", "time"))
     assert replay.emitted_windows(ticks).count() == 0
+
+
+def test_topic_write_keys_each_symbol_to_one_partition(spark, tmp_path):
+    from ticksmith.plans import feed as feed_plans
+    d = sf_dir("odd")
+    target = str(tmp_path / "topic")
+    source = tables.tick_messages_stream(spark, d)
+    _run(jobs.publish_job(spark, source, target, str(tmp_path / "q"), str(tmp_path / "ck")))
+    out = spark.read.parquet(target)
+    assert out.count() == feed_plans.tick_quarantine(spark, d).where("reject_reason is null").count()
+    assert out.groupBy("key").agg(F.countDistinct("partition").alias("p")).where("p > 1").count() == 0
+    parsed = out.select(F.col("key").cast("string").alias("k"),
+                        F.from_json(F.col("value").cast("string"), "symbol string").alias("v"))
+    assert parsed.where(F.col("k") != F.col("v.symbol")).count() == 0

@@ -66,6 +66,15 @@ def arrival_batch_averages(spark: SparkSession, data_dir: str) -> DataFrame:
                             "n", parsed.timestamps.alias("timestamps"))
 
 
+def topic_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish valid ticks to a keyed target topic and read the topic back."""
+    root = run_path(spark, "publish")
+    source = tables.tick_messages_stream(spark, data_dir)
+    _run(jobs.publish_job(spark, source, root + "/topic", root + "/quarantine", root + "/checkpoint"))
+    return (spark.read.schema("key binary, value binary").parquet(root + "/topic")
+            .select("key", F.col("value").cast("string").alias("value")))
+
+
 def _time_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.valid(spark, data_dir, ["symbol", "price", "trade_time", "message_time"],
                         require=("price", "time"))

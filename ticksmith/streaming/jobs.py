@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions import messages as M
 from ..operators import aggregates as agg
 from ..operators import lineage, store
-from ..sources import tick_table
+from ..sources import tick_table, topics
 from ..sources.tables import MESSAGE_ID
 
 log = logging.getLogger(__name__)
@@ -116,6 +116,32 @@ def arrival_averages_job(spark: SparkSession, source: DataFrame, target: str, qu
     return _start(source, checkpoint, write_batch, trigger=trigger)
 
 
+def publish_job(spark: SparkSession, source: DataFrame, target: str, quarantine: str, checkpoint: str,
+                partitions: int = 8, trigger: dict | None = None, tz: str = "UTC") -> StreamingQuery:
+    """Republish valid ticks to a target file topic as keyed JSON messages.
+
+    Each micro-batch overwrites its own folder of the target, so a batch that
+    is redone after a failure replaces its earlier attempt and a restart
+    resumes after the last committed batch. Rejects are quarantined.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        checked = M.check(_one_per_message(batch).withColumnRenamed("timestamp", "message_time"), tz=tz)
+        checked = checked.select(*MESSAGE_ID, "message_time", "reject_reason", "value", "symbol",
+                                 M.encode_ticks(checked).alias("message")).persist()
+        try:
+            (checked.where(F.col("reject_reason").isNotNull())
+             .select(*MESSAGE_ID, "message_time", "reject_reason", "value")
+             .write.mode("overwrite").parquet(_batch_folder(quarantine, batch_id)))
+            valid = checked.where(F.col("reject_reason").isNull())
+            out = topics.keyed(valid, value_col="message")
+            topics.write_file_topic(out, _batch_folder(target, batch_id), partitions, mode="overwrite")
+        finally:
+            checked.unpersist()
+
+    return _start(source, checkpoint, write_batch, trigger=trigger)
+
+
 def event_window_averages_job(spark: SparkSession, source: DataFrame, target: str, checkpoint: str,
                               width: str = "5 seconds", watermark: str = "10 seconds",
                               trigger: dict | None = None, tz: str = "UTC") -> StreamingQuery:
