@@ -75,15 +75,17 @@ def upsert_view(versions: DataFrame) -> DataFrame:
 
 
 def overwritten_keys(versions: DataFrame) -> DataFrame:
-    """Keys whose versions hold at least two distinct stored prices (NaN equal to NaN).
+    """Keys whose versions hold at least two distinct stored prices.
+
+    Prices compare as 32-bit floats with NaN equal to NaN; a missing snapshot
+    price counts as a value of its own.
 
     Reports the number of versions, the oldest version's price and the winner's.
     """
     order = version_order()
     return (versions.groupBy(*KEY)
             .agg(F.count(F.lit(1)).alias("versions"),
-                 F.countDistinct(F.when(F.isnan("price"), F.lit("NaN")).otherwise(F.col("price").cast("string")))
-                 .alias("_prices"),
+                 F.countDistinct(F.struct("price")).alias("_prices"),
                  F.min_by("price", order).alias("first_price"),
                  F.max_by("price", order).alias("last_price"))
             .where(F.col("_prices") >= 2)
