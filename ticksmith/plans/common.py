@@ -20,7 +20,8 @@ def messages(spark: SparkSession, data_dir: str, topics: Iterable[str] | None =
     whatever the layout of the captured files.
     """
     raw = tables.select_topics(tables.tick_messages(spark, data_dir), topics)
-    return tables.one_per_message(raw).withColumnRenamed("timestamp", "message_time")
+    return (tables.one_per_message(raw.select("value", "topic", "partition", "offset", "timestamp"))
+            .withColumnRenamed("timestamp", "message_time"))
 
 
 def checked(spark: SparkSession, data_dir: str, require: Iterable[str] = M.ALL_FIELDS,

@@ -169,9 +169,12 @@ def event_window_averages_job(spark: SparkSession, source: DataFrame, target: st
     return _start(windows, checkpoint, write_batch, output_mode="append", trigger=trigger)
 
 
-def _dedup_stream(checked: DataFrame, delay: str) -> DataFrame:
-    """Drop captured copies; the broker time is in the key so state expires with the watermark."""
-    return (checked.withWatermark("message_time", delay)
+def _dedup_stream(messages: DataFrame, delay: str) -> DataFrame:
+    """Drop captured copies before decoding; the broker time is in the key so state expires.
+
+    The dedup shuffle also spreads the decoding that follows over all shuffle partitions.
+    """
+    return (messages.withWatermark("message_time", delay)
             .dropDuplicates([*MESSAGE_ID, "message_time"]))
 
 
@@ -182,8 +185,8 @@ def reject_counts_job(spark: SparkSession, source: DataFrame, target: str, check
     The state holds one count per outcome; each micro-batch writes the updated
     counts to its own folder, and the latest batch of each outcome is current.
     """
-    checked = M.check(source.withColumnRenamed("timestamp", "message_time"))
-    counts = (_dedup_stream(checked.select(*MESSAGE_ID, "message_time", "reject_reason"), dedup_delay)
+    distinct = _dedup_stream(source.withColumnRenamed("timestamp", "message_time"), dedup_delay)
+    counts = (M.check(distinct).select(*MESSAGE_ID, "message_time", "reject_reason")
               .groupBy(F.coalesce("reject_reason", F.lit("ok")).alias("outcome"))
               .agg(F.count(F.lit(1)).alias("messages")))
 
@@ -201,11 +204,11 @@ def last_price_job(spark: SparkSession, source: DataFrame, target: str, checkpoi
     The latest tick has the greatest trade time; ties go to the greatest
     offset, then partition, then topic name, so arrival order does not matter.
     """
-    checked = M.check(source.withColumnRenamed("timestamp", "message_time"))
-    valid = checked.where(F.col("reject_reason").isNull()).select(
+    distinct = _dedup_stream(source.withColumnRenamed("timestamp", "message_time"), dedup_delay)
+    valid = M.check(distinct).where(F.col("reject_reason").isNull()).select(
         *MESSAGE_ID, "message_time", "symbol", "trade_time", "price")
     order = F.struct("trade_time", "offset", "partition", "topic")
-    latest = (_dedup_stream(valid, dedup_delay)
+    latest = (valid
               .groupBy("symbol")
               .agg(F.max_by(F.struct("trade_time", "price"), order).alias("_l"),
                    F.count(F.lit(1)).alias("ticks"))
