@@ -135,20 +135,51 @@ def typed_sampled(v: Column) -> Column:
             .when((kind == "STRING") & low.isin("true", "false"), low == "true"))
 
 
+def _numeric(kind: Column) -> Column:
+    return (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
+
+
 def project(decoded: DataFrame, tz: str = "UTC") -> DataFrame:
     """Typed tick columns: ``symbol``, ``price``, ``trade_time`` and ``sampled``.
 
     ``symbol`` and ``price`` replace the text columns of :func:`decode`; the
-    raw text stays available as ``symbol_text`` and ``price_text``.
+    raw text stays available as ``symbol_text`` and ``price_text``. The JSON
+    kind and raw value of each field are computed once, in their own
+    projection, and then reused by the typing rules, which keeps the
+    generated code small.
     """
-    return decoded.withColumns({
+    staged = decoded.withColumns({
+        "_symbol_kind": _json_kind(F.col("symbol_v")),
+        "_price_kind": _json_kind(F.col("price_v")),
+        "_time_kind": _json_kind(F.col("last_trade_time_v")),
+        "_sampled_kind": _json_kind(F.col("is_sampled_v")),
+    })
+    price_text = F.col("price_v").cast("string")
+    time_text = F.col("last_trade_time_v").cast("string")
+    staged = staged.withColumns({
+        "_price_raw": (F.when(_numeric(F.col("_price_kind")), F.try_variant_get(F.col("price_v"), "$", "double"))
+                       .when((F.col("_price_kind") == "STRING") & price_text.rlike(_DECIMAL_TEXT),
+                             F.trim(price_text).try_cast("double"))),
+        "_time_ms": F.when(F.col("_time_kind") == "BIGINT", F.try_variant_get(F.col("last_trade_time_v"), "$", "bigint")),
+        "_time_text": F.when((F.col("_time_kind") == "STRING") & time_text.rlike(_TEXT_TIME), time_text),
+        "_sampled_text": F.when(F.col("_sampled_kind") == "STRING", F.lower(F.col("is_sampled_v").cast("string"))),
+    })
+    raw = F.col("_price_raw")
+    ms = F.col("_time_ms")
+    local = F.try_to_timestamp(F.col("_time_text"), F.lit("yyyy-MM-dd HH:mm:ss"))
+    sampled_text = F.col("_sampled_text")
+    typed = staged.withColumns({
         "symbol_text": F.col("symbol"),
         "price_text": F.col("price"),
-        "symbol": typed_symbol(F.col("symbol_v")),
-        "price": typed_price(F.col("price_v")),
-        "trade_time": typed_trade_time(F.col("last_trade_time_v"), tz),
-        "sampled": typed_sampled(F.col("is_sampled_v")),
+        "symbol": F.when(F.col("_symbol_kind") == "STRING", F.col("symbol_v").cast("string")),
+        "price": F.when(~F.isnan(raw) & (F.abs(raw) != F.lit(float("inf"))), raw),
+        "trade_time": F.coalesce(F.when(ms.between(0, MAX_EPOCH_MS), F.timestamp_millis(ms)),
+                                 F.to_utc_timestamp(local, tz)),
+        "sampled": (F.when(F.col("_sampled_kind") == "BOOLEAN", F.col("is_sampled_v").cast("boolean"))
+                    .when(sampled_text.isin("true", "false"), sampled_text == "true")),
     })
+    return typed.drop("_symbol_kind", "_price_kind", "_time_kind", "_sampled_kind",
+                      "_price_raw", "_time_ms", "_time_text", "_sampled_text")
 
 
 def reject_reason(require: Iterable[str] = ALL_FIELDS) -> Column:
