@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import schemas
 from ..operators import quotes
+from ..session import run_path
 from ..sources import tables
+from ..streaming import jobs
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,18 +42,40 @@ def trace_attach(spark: SparkSession, data_dir: str, sample_rate: float = 100.0)
     return quotes.attach_trace(quote_ingest(spark, data_dir), sample_rate)
 
 
+def _responses_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.stream(spark, data_dir, "quote_responses", schemas.QUOTE_RESPONSE)
+
+
+def _publish(spark: SparkSession, data_dir: str, traced: bool) -> tuple[str, str | None]:
+    root = run_path(spark, "quote-publish")
+    spans = root + "/spans" if traced else None
+    query = jobs.quote_publish_job(spark, _responses_stream(spark, data_dir), root + "/topic",
+                                   root + "/checkpoint", spans=spans)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+    return root + "/topic", spans
+
+
 def publish_quote_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quote ticks as keyed tick-topic messages: key is the symbol, value the JSON tick."""
-    t = quote_ingest(spark, data_dir)
-    return t.select("request_id", F.encode("symbol", "UTF-8").alias("key"),
-                    quotes.tick_message_value(t).alias("value"))
+    """Quote producer job: publish quote ticks to the tick topic and read the topic back."""
+    topic, _ = _publish(spark, data_dir, traced=False)
+    return (spark.read.schema("key binary, value binary, request_id bigint").parquet(topic)
+            .select("request_id", "key", F.col("value").cast("string").alias("value")))
 
 
 def publish_traced_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traced quote ticks as messages carrying trace id, root span id and sampling flag."""
-    t = trace_attach(spark, data_dir, 100.0)
-    return t.select("request_id", "trace_id", "parent_span_id", "is_sampled",
-                    quotes.tick_message_value(t, traced=True).alias("value"))
+    """Traced producer job: publish traced quote ticks, log producer spans, read the topic back."""
+    topic, _ = _publish(spark, data_dir, traced=True)
+    msgs = spark.read.schema("key binary, value binary, request_id bigint").parquet(topic)
+    value = F.col("value").cast("string")
+    trace = F.from_json(value, "trace_id string, parent_span_id string, is_sampled boolean")
+    return msgs.select("request_id", trace.trace_id.alias("trace_id"),
+                       trace.parent_span_id.alias("parent_span_id"),
+                       trace.is_sampled.alias("is_sampled"), value.alias("value"))
 
 
 # DuckDB statement of quote_ingest over a view named quote_responses.

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import schemas
 from ..operators import replay, store
 from ..session import ensure_utc, run_path
 from ..sources import tables, tick_table
@@ -112,8 +113,7 @@ def stream_trace_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traces emitted by the continuous assembly job once judged complete."""
     ensure_utc(spark)
     root = run_path(spark, "trace-assembly")
-    spans = (spark.readStream.schema(tables.trace_spans(spark, data_dir).schema)
-             .option("pathGlobFilter", "trace_spans*.parquet").parquet(data_dir))
+    spans = tables.stream(spark, data_dir, "trace_spans", schemas.SPAN)
     _run(jobs.trace_assembly_job(spark, spans, root + "/traces", root + "/checkpoint"))
     return spark.read.schema(
         "trace_id string, n_spans bigint, has_root boolean, reached_storage boolean, "

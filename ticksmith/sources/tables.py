@@ -40,18 +40,34 @@ def trace_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "trace_spans", schemas.SPAN)
 
 
-def tick_messages_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The captured topics as a stream, read from the first retained row.
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked through Hadoop's FileSystem (works on HDFS and object stores)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def stream(spark: SparkSession, data_dir: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table read as a stream from its first row.
 
-    A file stream cannot be pointed at a single Parquet file, so the folder is
-    read with a glob filter on the table's file name.
+    A table stored as a folder of Parquet files is streamed from that folder.
+    A file stream cannot be pointed at a single file, so a table stored as one
+    file is streamed from its parent folder with a glob filter on its name.
     """
     ensure_utc(spark)
-    reader = (spark.readStream.schema(schemas.MESSAGE)
-              .option("pathGlobFilter", "tick_messages*.parquet"))
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    path = table_path(data_dir, name)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
+
+
+def tick_messages_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The captured topics as a stream, read from the first retained row."""
+    return stream(spark, data_dir, "tick_messages", schemas.MESSAGE, max_files_per_trigger)
 
 
 def one_per_message(df: DataFrame, keys: Iterable[str] = MESSAGE_ID) -> DataFrame:

@@ -22,9 +22,14 @@ def with_topic_partition(messages: DataFrame, partitions: int) -> DataFrame:
     return messages.withColumn("partition", F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int"))
 
 
-def write_file_topic(messages: DataFrame, target: str, partitions: int = 8, mode: str = "append") -> None:
-    """Append keyed messages to a file topic, one folder per topic partition."""
-    (with_topic_partition(messages.select("key", "value"), partitions)
+def write_file_topic(messages: DataFrame, target: str, partitions: int = 8, mode: str = "append",
+                     headers: tuple[str, ...] = ()) -> None:
+    """Append keyed messages to a file topic, one folder per topic partition.
+
+    ``headers`` names extra columns stored beside each message, as Kafka
+    record headers would carry them.
+    """
+    (with_topic_partition(messages.select("key", "value", *headers), partitions)
      .repartition(partitions, "partition")
      .write.mode(mode).partitionBy("partition").parquet(target))
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import messages as M
 from ..operators import aggregates as agg
-from ..operators import lineage, store
+from ..operators import lineage, quotes, store
 from ..sources import tick_table, topics
 from ..sources.tables import MESSAGE_ID
 
@@ -142,6 +142,45 @@ def publish_job(spark: SparkSession, source: DataFrame, target: str, quarantine:
     return _start(source, checkpoint, write_batch, trigger=trigger)
 
 
+def quote_publish_job(spark: SparkSession, responses: DataFrame, target: str, checkpoint: str,
+                      spans: str | None = None, sample_rate: float = 100.0, partitions: int = 8,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Turn captured quote responses into tick messages on the tick topic.
+
+    Failed, empty and priceless responses are skipped and counted. With
+    ``spans``, each tick starts a trace (ids hashed from the request id, so a
+    rerun gives the same ids), the message carries the trace fields, and the
+    producer tree of each sampled tick (root, ``fetch_price``,
+    ``send_to_kafka``) goes to the span table. Each micro-batch overwrites its
+    own folders, so a redone batch sends nothing twice.
+    """
+    traced = spans is not None
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        responses_seen = Observation(f"quote_batch_{batch_id}")
+        one = batch.dropDuplicates(["request_id"]).observe(
+            responses_seen, F.count(F.lit(1)).alias("responses"))
+        ticks = quotes.ingest(one)
+        if traced:
+            ticks = quotes.attach_trace(ticks, sample_rate)
+        ticks = ticks.persist()
+        try:
+            msgs = ticks.select("request_id", F.encode("symbol", "UTF-8").alias("key"),
+                                F.encode(quotes.tick_message_value(ticks, traced), "UTF-8").alias("value"))
+            topics.write_file_topic(msgs, _batch_folder(target, batch_id), partitions, mode="overwrite",
+                                    headers=("request_id",))
+            published = spark.read.parquet(_batch_folder(target, batch_id)).count()
+            seen = responses_seen.get.get("responses", 0)
+            log.info("quote batch %s: %s published, %s skipped", batch_id, published, seen - published)
+            if traced:
+                (lineage.producer_spans_for_ticks(ticks)
+                 .write.mode("overwrite").parquet(_batch_folder(spans, batch_id)))
+        finally:
+            ticks.unpersist()
+
+    return _start(responses, checkpoint, write_batch, trigger=trigger)
+
+
 def event_window_averages_job(spark: SparkSession, source: DataFrame, target: str, checkpoint: str,
                               width: str = "5 seconds", watermark: str = "10 seconds",
                               trigger: dict | None = None, tz: str = "UTC") -> StreamingQuery:
