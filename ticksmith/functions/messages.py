@@ -210,6 +210,19 @@ def check(messages: DataFrame, require: Iterable[str] = ALL_FIELDS, tz: str = "U
     return project(decode(messages), tz).withColumn("reject_reason", reject_reason(require))
 
 
+def keep(df: DataFrame, condition: Column, columns: Iterable[str]) -> DataFrame:
+    """Rows of ``df`` meeting ``condition``, with ``columns``.
+
+    Written as the explode of a zero- or one-element array rather than a
+    filter: Catalyst pushes a filter on decoded fields below the projection
+    that decodes the body, which then parses every body twice (once for the
+    filter, once for the columns). A generator stays above that projection,
+    so each body is parsed once.
+    """
+    packed = F.when(condition, F.array(F.struct(*[F.col(c) for c in columns]))).otherwise(F.array())
+    return df.select(F.inline(packed))
+
+
 def split(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid, rejected) halves of a checked frame."""
     return (checked.where(F.col("reject_reason").isNull()),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ids import message_span_id, span_id_for
+from ..functions.messages import keep
 
 PRODUCER = "data-producer"
 STORAGE = "data-storage"
@@ -29,12 +30,13 @@ def continue_trace(decoded: DataFrame) -> DataFrame:
     """
     has_trace = (F.col("trace_id_v").isNotNull() | F.col("parent_span_id_v").isNotNull()
                  | F.col("is_sampled_v").isNotNull())
-    return (decoded.where(F.col("json_ok") & has_trace)
-            .select("topic", "partition", "offset", "trace_id", "parent_span_id",
-                    F.col("sampled").alias("is_sampled"),
-                    message_span_id(F.col("topic"), F.col("partition"), F.col("offset"), STORE_SPAN)
-                    .alias("span_id"),
-                    F.lit("0").alias("flags")))
+    rows = decoded.withColumns({
+        "is_sampled": F.col("sampled"),
+        "span_id": message_span_id(F.col("topic"), F.col("partition"), F.col("offset"), STORE_SPAN),
+        "flags": F.lit("0"),
+    })
+    return keep(rows, F.col("json_ok") & has_trace,
+                ["topic", "partition", "offset", "trace_id", "parent_span_id", "is_sampled", "span_id", "flags"])
 
 
 def storage_spans(checked: DataFrame) -> DataFrame:
@@ -42,13 +44,14 @@ def storage_spans(checked: DataFrame) -> DataFrame:
 
     ``ok`` is true when the message is a valid tick and false when quarantined.
     """
-    return (checked.where(F.col("json_ok") & F.col("trace_id").isNotNull() & F.coalesce("sampled", F.lit(False)))
-            .select("topic", "partition", "offset", "trace_id",
-                    message_span_id(F.col("topic"), F.col("partition"), F.col("offset"), STORE_SPAN)
-                    .alias("span_id"),
-                    "parent_span_id",
-                    F.lit(STORAGE).alias("service_name"), F.lit(STORE_SPAN).alias("span_name"),
-                    F.col("reject_reason").isNull().alias("ok")))
+    rows = checked.withColumns({
+        "span_id": message_span_id(F.col("topic"), F.col("partition"), F.col("offset"), STORE_SPAN),
+        "service_name": F.lit(STORAGE), "span_name": F.lit(STORE_SPAN),
+        "ok": F.col("reject_reason").isNull(),
+    })
+    cond = F.col("json_ok") & F.col("trace_id").isNotNull() & F.coalesce("sampled", F.lit(False))
+    return keep(rows, cond, ["topic", "partition", "offset", "trace_id", "span_id", "parent_span_id",
+                             "service_name", "span_name", "ok"])
 
 
 def producer_spans(sampled_messages: DataFrame) -> DataFrame:

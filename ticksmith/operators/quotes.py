@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ids import sampled_at, span_id_for, trace_id_for
-from ..functions.messages import epoch_ms
+from ..functions.messages import epoch_ms, keep
 
 _SPACE = " \t\r\n"
 
@@ -50,11 +50,11 @@ def ingest(responses: DataFrame) -> DataFrame:
     failed responses are never parsed.
     """
     ok = responses.where(F.col("status_code") == 200)
-    quoted = with_first_quote(ok).withColumn("price", _quote_price(F.col("_first")))
-    return (quoted.where(F.col("price").isNotNull())
-            .select("request_id", "symbol",
-                    F.timestamp_millis(epoch_ms(F.col("fetched_at"))).alias("trade_time"),
-                    "price"))
+    quoted = with_first_quote(ok).withColumns({
+        "price": _quote_price(F.col("_first")),
+        "trade_time": F.timestamp_millis(epoch_ms(F.col("fetched_at"))),
+    })
+    return keep(quoted, F.col("price").isNotNull(), ["request_id", "symbol", "trade_time", "price"])
 
 
 def yields_tick(responses: DataFrame) -> DataFrame:
@@ -81,11 +81,10 @@ def symbol_mismatch(responses: DataFrame) -> DataFrame:
     quoted = with_first_quote(responses.where(F.col("status_code") == 200))
     ret = F.variant_get(F.col("_first"), "$.symbol", "variant")
     returned = F.when(F.schema_of_variant(ret) == "STRING", ret.cast("string"))
-    return (quoted.withColumn("returned", returned)
-            .where(F.col("returned").isNotNull()
-                   & (_strip_upper(F.col("returned")) != _strip_upper(F.col("symbol"))))
-            .select("request_id", F.col("symbol").alias("requested"), "returned",
-                    F.col("_elements").cast("int").alias("elements")))
+    rows = quoted.withColumns({"returned": returned, "requested": F.col("symbol"),
+                               "elements": F.col("_elements").cast("int")})
+    differs = F.col("returned").isNotNull() & (_strip_upper(F.col("returned")) != _strip_upper(F.col("symbol")))
+    return keep(rows, differs, ["request_id", "requested", "returned", "elements"])
 
 
 def daily_average(ticks: DataFrame) -> DataFrame:

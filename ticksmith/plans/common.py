@@ -41,5 +41,4 @@ def valid(spark: SparkSession, data_dir: str, columns: Sequence[str],
           require: Iterable[str] = M.ALL_FIELDS, tz: str = "UTC") -> DataFrame:
     """One row per valid message with the id and ``columns``."""
     cols = [c for c in columns if c not in MESSAGE_ID]
-    v = checked(spark, data_dir, require, tz).where(F.col("reject_reason").isNull())
-    return v.select(*MESSAGE_ID, *cols)
+    return M.keep(checked(spark, data_dir, require, tz), F.col("reject_reason").isNull(), [*MESSAGE_ID, *cols])

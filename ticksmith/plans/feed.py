@@ -30,13 +30,13 @@ def tick_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed symbol and price of every well-formed message."""
     p = M.project(M.decode(common.messages(spark, data_dir)))
-    return (p.where("json_ok").select(*MESSAGE_ID, "symbol", "price"))
+    return M.keep(p, F.col("json_ok"), [*MESSAGE_ID, "symbol", "price"])
 
 
 def trade_time_normalize(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
     """Trade timestamp of every well-formed message, from epoch ms or local text in ``tz``."""
     p = M.project(M.decode(common.messages(spark, data_dir)), tz)
-    return (p.where("json_ok").select(*MESSAGE_ID, "trade_time"))
+    return M.keep(p, F.col("json_ok"), [*MESSAGE_ID, "trade_time"])
 
 
 def tick_quarantine(spark: SparkSession, data_dir: str, require=M.ALL_FIELDS, tz: str = "UTC") -> DataFrame:
@@ -55,8 +55,9 @@ def tick_stamp(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame
 
 def tick_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages encoded as JSON tick messages, trace fields kept when present."""
-    c = common.checked(spark, data_dir).where(F.col("reject_reason").isNull())
-    return (c.select(*MESSAGE_ID, M.encode_ticks(c).alias("value")))
+    c = common.checked(spark, data_dir)
+    c = c.withColumn("value", M.encode_ticks(c))
+    return M.keep(c, F.col("reject_reason").isNull(), [*MESSAGE_ID, "value"])
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,8 +173,7 @@ def recaptured_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def retried_sends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identical well-formed bodies sent more than once to a topic."""
     d = M.decode(common.messages(spark, data_dir))
-    one = (d.select(*MESSAGE_ID, "message_time", "value", "json_ok"))
-    return audits.retried_sends(one)
+    return audits.retried_sends(M.keep(d, F.col("json_ok"), [*MESSAGE_ID, "message_time", "value", "json_ok"]))
 
 
 def partition_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
