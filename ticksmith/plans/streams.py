@@ -30,7 +30,7 @@ def _run(query) -> None:
 def _loaded_table(spark: SparkSession, data_dir: str, label: str) -> str:
     location = run_path(spark, label)
     tick_table.create(spark, "ticks", "t_" + location.rsplit("-", 1)[1], location)
-    tick_table.append(store.snapshot_versions(tables.tick_store(spark, data_dir)), location)
+    tick_table.append(store.snapshot_versions(tables.tick_store(spark, data_dir)), location, bulk=True)
     return location
 
 

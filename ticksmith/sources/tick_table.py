@@ -33,11 +33,24 @@ def create(spark: SparkSession, database: str, table: str, location: str) -> str
     return name
 
 
-def append(versions: DataFrame, location: str) -> None:
-    """Append versions to the table's folder, clustered by date and key for compact files."""
-    (versions.select(*_COLUMNS)
-     .sortWithinPartitions("trade_date", "symbol", "trade_time")
-     .write.mode("append").partitionBy("trade_date").parquet(location))
+def _clustered(versions: DataFrame, bulk: bool) -> DataFrame:
+    """Rows ordered for writing by date and key.
+
+    A bulk write is first range-partitioned on (trade_date, symbol,
+    trade_time): each task then writes a contiguous slice of one or a few
+    dates, so files stay few and large, and a busy symbol is split over
+    several tasks by its trade times. A streaming micro-batch is small and is
+    only sorted within its tasks.
+    """
+    rows = versions.select(*_COLUMNS)
+    if bulk:
+        rows = rows.repartitionByRange("trade_date", "symbol", "trade_time")
+    return rows.sortWithinPartitions("trade_date", "symbol", "trade_time")
+
+
+def append(versions: DataFrame, location: str, bulk: bool = False) -> None:
+    """Append versions to the table's folder; untouched dates are never rewritten."""
+    _clustered(versions, bulk).write.mode("append").partitionBy("trade_date").parquet(location)
 
 
 def read_versions(spark: SparkSession, location: str) -> DataFrame:
@@ -69,8 +82,8 @@ def compact(spark: SparkSession, location: str, staging: str, before: dt.date |
     cutoff = F.lit(str(before)).cast("date")
     closed = read_versions(spark, location).where(F.col("trade_date") < cutoff)
     winners = store.latest(closed).select(*_COLUMNS)
-    winners.write.mode("overwrite").partitionBy("trade_date").parquet(staging)
+    _clustered(winners, bulk=True).write.mode("overwrite").partitionBy("trade_date").parquet(staging)
     staged = spark.read.schema(TICK_TABLE_DDL).parquet(staging)
-    (staged.select(*_COLUMNS).sortWithinPartitions("trade_date", "symbol", "trade_time")
+    (_clustered(staged, bulk=True)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("trade_date").parquet(location))
