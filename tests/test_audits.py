@@ -55,6 +55,19 @@ def same_rows(spark_df, con, sql):
     (lineage.duplicate_span_reports, lineage.DUPLICATE_SPAN_REPORTS_SQL),
     (lineage.trace_root_resolve, lineage.TRACE_ROOT_RESOLVE_SQL),
     (quotes.quote_ingest, quotes.QUOTE_INGEST_SQL),
+    (feed.symbol_sum_count, feed.SYMBOL_SUM_COUNT_SQL),
+    (feed.symbol_average, feed.SYMBOL_AVERAGE_SQL),
+    (feed.window_average, feed.WINDOW_AVERAGE_SQL),
+    (feed.microbatch_average, feed.MICROBATCH_AVERAGE_SQL),
+    (feed.daily_symbol_average, feed.DAILY_SYMBOL_AVERAGE_SQL),
+    (feed.ticks_per_minute, feed.TICKS_PER_MINUTE_SQL),
+    (feed.delivery_latency_stats, feed.DELIVERY_LATENCY_STATS_SQL),
+    (feed.top_active_symbols, feed.TOP_ACTIVE_SYMBOLS_SQL),
+    (feed.stale_symbols, feed.STALE_SYMBOLS_SQL),
+    (feed.late_ticks, feed.LATE_TICKS_SQL),
+    (feed.duplicate_ticks, feed.DUPLICATE_TICKS_SQL),
+    (feed.producer_silence_gaps, feed.PRODUCER_SILENCE_GAPS_SQL),
+    (feed.heavy_hitter_symbols_approx, feed.HEAVY_HITTER_SYMBOLS_SQL),
 ])
 def test_matches_reference_sql(spark, data, job, sql):
     d = sf_dir(data)

@@ -42,3 +42,45 @@ def valid(spark: SparkSession, data_dir: str, columns: Sequence[str],
     """One row per valid message with the id and ``columns``."""
     cols = [c for c in columns if c not in MESSAGE_ID]
     return M.keep(checked(spark, data_dir, require, tz), F.col("reject_reason").isNull(), [*MESSAGE_ID, *cols])
+
+
+# DuckDB statement of the checked messages (one row per message id, typed
+# fields and reject_reason, all fields required, UTC), as a WITH clause that
+# ends in a relation named checked. DuckDB's JSON reader rejects NaN and
+# Infinity literals outright, so such bodies are bad_json here and bad_price
+# in the jobs; no valid tick differs.
+CHECKED_MESSAGES_SQL = r"""
+WITH m AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset",
+         "timestamp" AS message_time, value, TRY(decode(value)) AS body
+  FROM tick_messages),
+j AS (
+  SELECT *, CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS obj
+  FROM m),
+t AS (
+  SELECT topic, "partition", "offset", message_time, value, obj IS NOT NULL AS json_ok,
+         CASE WHEN json_type(obj, '$.symbol') = 'VARCHAR' THEN json_extract_string(obj, '$.symbol') END AS symbol,
+         json_type(obj, '$.price') AS pk, json_extract_string(obj, '$.price') AS ptext,
+         json_type(obj, '$.last_trade_time') AS tk, json_extract_string(obj, '$.last_trade_time') AS ttext
+  FROM j),
+c AS (
+  SELECT *,
+         CASE WHEN pk IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST(ptext AS DOUBLE)
+              WHEN pk = 'VARCHAR' AND regexp_matches(ptext, '^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$')
+              THEN TRY_CAST(trim(ptext) AS DOUBLE) END AS p0,
+         CASE WHEN tk IN ('UBIGINT', 'BIGINT') AND TRY_CAST(ttext AS HUGEINT) BETWEEN 0 AND 253402300799999
+              THEN make_timestamp(CAST(ttext AS BIGINT) * 1000)
+              WHEN tk = 'VARCHAR' AND regexp_matches(ttext, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+              THEN try_strptime(ttext, '%Y-%m-%d %H:%M:%S') END AS trade_time
+  FROM t),
+checked AS (
+  SELECT topic, "partition", "offset", message_time, value, json_ok, symbol,
+         CASE WHEN isfinite(p0) THEN p0 END AS price, trade_time,
+         CASE WHEN NOT json_ok THEN 'bad_json'
+              WHEN symbol IS NULL OR symbol = '' THEN 'bad_symbol'
+              WHEN NOT isfinite(p0) OR p0 IS NULL THEN 'bad_price'
+              WHEN trade_time IS NULL THEN 'bad_time' END AS reject_reason,
+         epoch_us(message_time) // 1000 AS message_ms,
+         epoch_us(trade_time) // 1000 AS trade_ms
+  FROM c)
+"""

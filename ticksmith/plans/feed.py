@@ -229,3 +229,94 @@ SELECT DISTINCT topic, "partition", "offset", epoch_us("timestamp") // 1000 AS s
        strftime("timestamp", '%Y-%m-%d %H:%M:%S') AS stamp_text
 FROM tick_messages
 """
+
+_VALID = "(reject_reason IS NULL)"
+_PRICED = "(json_ok AND price IS NOT NULL)"
+_PRICED_TIMED = "(json_ok AND price IS NOT NULL AND trade_time IS NOT NULL)"
+
+# DuckDB statement of symbol_sum_count.
+SYMBOL_SUM_COUNT_SQL = common.CHECKED_MESSAGES_SQL + f"""
+SELECT symbol, sum(price) AS price_sum, count(*) AS n FROM checked WHERE {_PRICED} GROUP BY symbol
+"""
+
+# DuckDB statement of symbol_average.
+SYMBOL_AVERAGE_SQL = common.CHECKED_MESSAGES_SQL + f"""
+SELECT symbol, sum(price) / count(*) AS average, count(*) AS n FROM checked WHERE {_PRICED} GROUP BY symbol
+"""
+
+# DuckDB statement of window_average with 5-second windows.
+WINDOW_AVERAGE_SQL = common.CHECKED_MESSAGES_SQL + f"""
+SELECT symbol, trade_ms // 5000 * 5000 AS window_start_ms, sum(price) / count(*) AS average, count(*) AS n
+FROM checked WHERE {_PRICED_TIMED} GROUP BY ALL
+"""
+
+# DuckDB statement of microbatch_average with 5-second arrival batches.
+MICROBATCH_AVERAGE_SQL = common.CHECKED_MESSAGES_SQL + f"""
+SELECT make_timestamp(message_ms // 5000 * 5000 * 1000) AS batch_start, symbol,
+       sum(price) / count(*) AS average, count(*) AS n
+FROM checked WHERE {_PRICED} GROUP BY ALL
+"""
+
+# DuckDB statement of daily_symbol_average.
+DAILY_SYMBOL_AVERAGE_SQL = common.CHECKED_MESSAGES_SQL + f"""
+SELECT symbol, CAST(trade_time AS DATE) AS trade_date, sum(price) / count(*) AS average,
+       min(price) AS min_price, max(price) AS max_price, count(*) AS n
+FROM checked WHERE {_VALID} GROUP BY ALL
+"""
+
+# DuckDB statement of ticks_per_minute.
+TICKS_PER_MINUTE_SQL = common.CHECKED_MESSAGES_SQL + f"""
+SELECT symbol, date_trunc('minute', trade_time) AS minute, count(*) AS n, count(DISTINCT trade_time) AS distinct_times
+FROM checked WHERE {_VALID} GROUP BY ALL
+"""
+
+# DuckDB statement of delivery_latency_stats.
+DELIVERY_LATENCY_STATS_SQL = common.CHECKED_MESSAGES_SQL + f"""
+SELECT symbol, date_trunc('hour', message_time) AS hour, count(*) AS n,
+       min(message_ms - trade_ms) AS min_delay_ms, avg(message_ms - trade_ms) AS avg_delay_ms,
+       max(message_ms - trade_ms) AS max_delay_ms
+FROM checked WHERE {_VALID} GROUP BY ALL
+"""
+
+# DuckDB statement of top_active_symbols with k = 10.
+TOP_ACTIVE_SYMBOLS_SQL = common.CHECKED_MESSAGES_SQL + f"""
+, counts AS (SELECT CAST(trade_time AS DATE) AS trade_date, symbol, count(*) AS n
+             FROM checked WHERE {_VALID} GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY trade_date ORDER BY n DESC, symbol) AS rank FROM counts)
+SELECT trade_date, CAST(rank AS INTEGER) AS rank, symbol, n FROM ranked WHERE rank <= 10
+"""
+
+# DuckDB statement of stale_symbols with a one-hour limit.
+STALE_SYMBOLS_SQL = common.CHECKED_MESSAGES_SQL + f"""
+, per AS (SELECT symbol, max(trade_time) AS last_trade_time, max(trade_ms) AS last_ms, count(*) AS ticks
+          FROM checked WHERE {_VALID} GROUP BY symbol)
+SELECT symbol, last_trade_time, ticks, (SELECT max(last_ms) FROM per) - last_ms AS stale_ms
+FROM per WHERE (SELECT max(last_ms) FROM per) - last_ms > 3600000
+"""
+
+# DuckDB statement of late_ticks with a 10-second delay.
+LATE_TICKS_SQL = common.CHECKED_MESSAGES_SQL + f"""
+SELECT topic, "partition", "offset", symbol, trade_time, message_time, message_ms - trade_ms AS delay_ms
+FROM checked WHERE {_VALID} AND message_ms - trade_ms > 10000
+"""
+
+# DuckDB statement of duplicate_ticks.
+DUPLICATE_TICKS_SQL = common.CHECKED_MESSAGES_SQL + f"""
+SELECT symbol, trade_time, price, count(*) AS copies, count(DISTINCT topic) AS topics
+FROM checked WHERE {_VALID} GROUP BY ALL HAVING count(*) > 1
+"""
+
+# DuckDB statement of producer_silence_gaps with a 15-minute threshold.
+PRODUCER_SILENCE_GAPS_SQL = common.CHECKED_MESSAGES_SQL + f"""
+, times AS (SELECT DISTINCT symbol, trade_time, trade_ms FROM checked WHERE {_VALID}),
+gaps AS (SELECT symbol, lag(trade_time) OVER w AS gap_start, trade_time AS gap_end,
+                trade_ms - lag(trade_ms) OVER w AS gap_ms
+         FROM times WINDOW w AS (PARTITION BY symbol ORDER BY trade_time))
+SELECT symbol, gap_start, gap_end, gap_ms FROM gaps WHERE gap_ms > 900000
+"""
+
+# DuckDB statement of heavy_hitter_symbols_approx with a 1 % share (counts are exact).
+HEAVY_HITTER_SYMBOLS_SQL = common.CHECKED_MESSAGES_SQL + f"""
+, counts AS (SELECT symbol, count(*) AS n_est FROM checked WHERE {_VALID} GROUP BY symbol)
+SELECT symbol, n_est FROM counts WHERE n_est >= 0.01 * (SELECT sum(n_est) FROM counts)
+"""
