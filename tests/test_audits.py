@@ -55,6 +55,9 @@ def same_rows(spark_df, con, sql):
     (lineage.duplicate_span_reports, lineage.DUPLICATE_SPAN_REPORTS_SQL),
     (lineage.trace_root_resolve, lineage.TRACE_ROOT_RESOLVE_SQL),
     (quotes.quote_ingest, quotes.QUOTE_INGEST_SQL),
+    (quotes.quote_status_summary, quotes.QUOTE_STATUS_SUMMARY_SQL),
+    (quotes.quote_symbol_mismatch, quotes.QUOTE_SYMBOL_MISMATCH_SQL),
+    (quotes.quote_average_by_symbol, quotes.QUOTE_AVERAGE_BY_SYMBOL_SQL),
     (feed.symbol_sum_count, feed.SYMBOL_SUM_COUNT_SQL),
     (feed.symbol_average, feed.SYMBOL_AVERAGE_SQL),
     (feed.window_average, feed.WINDOW_AVERAGE_SQL),

@@ -92,3 +92,42 @@ SELECT request_id, symbol, make_timestamp(epoch_us(fetched_at) // 1000 * 1000) A
 FROM p
 WHERE json_type(price_json) IN ('UBIGINT', 'BIGINT', 'DOUBLE')
 """
+
+_QUOTES_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM quote_responses),
+q AS (
+  SELECT r.*,
+         CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'ARRAY' THEN body END END AS arr
+  FROM r),
+f AS (
+  SELECT q.*, CASE WHEN json_type(arr, '$[0]') = 'OBJECT' THEN json_extract(arr, '$[0]') END AS first
+  FROM q),
+p AS (
+  SELECT f.*,
+         CASE WHEN status_code = 200 AND json_type(first, '$.lastSalePrice') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+              THEN CAST(json_extract(first, '$.lastSalePrice') AS DOUBLE) END AS price
+  FROM f)
+"""
+
+# DuckDB statement of quote_status_summary.
+QUOTE_STATUS_SUMMARY_SQL = _QUOTES_SQL + """
+SELECT status_code, content_type, count(*) AS responses, count(price) AS with_tick,
+       count(DISTINCT symbol) AS symbols, avg(elapsed_ms) AS avg_elapsed_ms
+FROM p GROUP BY ALL
+"""
+
+# DuckDB statement of quote_symbol_mismatch.
+QUOTE_SYMBOL_MISMATCH_SQL = _QUOTES_SQL + r"""
+SELECT request_id, symbol AS requested, json_extract_string(first, '$.symbol') AS returned,
+       CAST(json_array_length(arr) AS INTEGER) AS elements
+FROM p
+WHERE status_code = 200 AND json_type(first, '$.symbol') = 'VARCHAR'
+  AND upper(regexp_replace(json_extract_string(first, '$.symbol'), '^\s+|\s+$', '', 'g'))
+      <> upper(regexp_replace(symbol, '^\s+|\s+$', '', 'g'))
+"""
+
+# DuckDB statement of quote_average_by_symbol.
+QUOTE_AVERAGE_BY_SYMBOL_SQL = _QUOTES_SQL + """
+SELECT symbol, CAST(fetched_at AS DATE) AS day, sum(price) / count(*) AS average, count(*) AS n
+FROM p WHERE price IS NOT NULL GROUP BY ALL
+"""
