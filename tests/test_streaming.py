@@ -154,3 +154,20 @@ def test_topic_write_keys_each_symbol_to_one_partition(spark, tmp_path):
     parsed = out.select(F.col("key").cast("string").alias("k"),
                         F.from_json(F.col("value").cast("string"), "symbol string").alias("v"))
     assert parsed.where(F.col("k") != F.col("v.symbol")).count() == 0
+
+
+def test_pipelines_over_the_odd_table(spark):
+    d = sf_dir("odd")
+    table = streams.storage_pipeline(spark, d)
+    expect = store_plans.tick_upsert(spark, d)
+    assert table.exceptAll(expect).count() == 0 and expect.exceptAll(table).count() == 0
+    avgs = streams.average_pipeline(spark, d).select("symbol", "window_start_ms", "n")
+    # One micro-batch: nothing is late, and the windows closed by the final watermark are emitted.
+    from ticksmith.functions import messages as M
+    from ticksmith.plans import feed as feed_plans
+    v = common.valid(spark, d, ["trade_time"], require=("price", "time"))
+    final = v.agg(F.max(M.epoch_ms(F.col("trade_time")))).first()[0] - 10_000
+    closed = (feed_plans.window_average(spark, d).where(F.col("window_start_ms") + 5000 <= final)
+              .select("symbol", "window_start_ms", "n"))
+    assert avgs.count() > 0
+    assert avgs.exceptAll(closed).count() == 0 and closed.exceptAll(avgs).count() == 0

@@ -76,6 +76,31 @@ def topic_write(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("key", F.col("value").cast("string").alias("value")))
 
 
+def average_pipeline(spark: SparkSession, data_dir: str, mode: str = "event") -> DataFrame:
+    """Continuous averages job from the tick topic to the averages topic, read back.
+
+    ``mode="event"`` runs the event-time streaming job itself (5-second
+    windows of trade time, 10-second watermark, each closed window appended
+    once) over the captured topic; ``mode="arrival"`` runs the arrival-batch
+    job of :func:`arrival_batch_averages`.
+    """
+    if mode == "arrival":
+        return arrival_batch_averages(spark, data_dir)
+    if mode != "event":
+        raise ValueError(f"unknown mode {mode!r}")
+    root = run_path(spark, "event-averages")
+    source = tables.tick_messages_stream(spark, data_dir)
+    _run(jobs.event_window_averages_job(spark, source, root + "/topic", root + "/checkpoint"))
+    return spark.read.schema(
+        "symbol string, window_start_ms bigint, average double, n bigint, timestamps double, value string"
+    ).parquet(root + "/topic").drop("batch_id")
+
+
+def storage_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traced storage job over the whole topic: writes the table, quarantine and spans; the table as read."""
+    return tick_table.read(spark, run_storage(spark, data_dir, "storage-pipeline", traced=True)["table"])
+
+
 def _time_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.valid(spark, data_dir, ["symbol", "price", "trade_time", "message_time"],
                         require=("price", "time"))

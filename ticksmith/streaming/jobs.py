@@ -191,8 +191,12 @@ def event_window_averages_job(spark: SparkSession, source: DataFrame, target: st
     the watermark passes its end.
     """
     ticks = M.check(source.withColumnRenamed("timestamp", "message_time"), require=("price", "time"), tz=tz)
+    # Captured copies share their trade time, so they are dropped under the
+    # same watermark, which also bounds the dedup state.
     windows = (ticks.where(F.col("reject_reason").isNull())
+               .select(*MESSAGE_ID, "symbol", "price", "trade_time")
                .withWatermark("trade_time", watermark)
+               .dropDuplicates([*MESSAGE_ID, "trade_time"])
                .groupBy("symbol", F.window("trade_time", width))
                .agg(F.sum("price").alias("price_sum"), F.count("price").alias("n")))
 
