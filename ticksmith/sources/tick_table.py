@@ -64,6 +64,23 @@ def read(spark: SparkSession, location: str) -> DataFrame:
     return store.upsert_view(read_versions(spark, location))
 
 
+def history(spark: SparkSession, location: str, symbol: str, start=None, end=None) -> DataFrame:
+    """One symbol's stored ticks within ``[start, end)``, in trade time order, read from the table.
+
+    The symbol and the trade-date bounds are stated on the stored versions,
+    before the latest version per key is chosen, so the scan prunes date
+    folders and pushes the symbol filter into Parquet.
+    """
+    versions = read_versions(spark, location).where(F.col("symbol") == F.lit(symbol))
+    if start is not None:
+        versions = versions.where((F.col("trade_date") >= F.to_date(F.lit(start).cast("timestamp")))
+                                  & (F.col("trade_time") >= F.lit(start).cast("timestamp")))
+    if end is not None:
+        versions = versions.where((F.col("trade_date") <= F.to_date(F.lit(end).cast("timestamp")))
+                                  & (F.col("trade_time") < F.lit(end).cast("timestamp")))
+    return store.upsert_view(versions).select("trade_time", "price").orderBy("trade_time")
+
+
 def read_with_dates(spark: SparkSession, location: str) -> DataFrame:
     return store.latest(read_versions(spark, location)).select(
         "symbol", "trade_time", "price", "trade_date")
