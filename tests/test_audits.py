@@ -1,4 +1,4 @@
-"""Feed audits and the reference SQL statements, checked against DuckDB."""
+"""Feed audits, and jobs checked against their DuckDB statements."""
 
 from __future__ import annotations
 
@@ -72,7 +72,7 @@ def same_rows(spark_df, con, sql):
     (feed.producer_silence_gaps, feed.PRODUCER_SILENCE_GAPS_SQL),
     (feed.heavy_hitter_symbols_approx, feed.HEAVY_HITTER_SYMBOLS_SQL),
 ])
-def test_matches_reference_sql(spark, data, job, sql):
+def test_matches_duckdb_statement(spark, data, job, sql):
     d = sf_dir(data)
     same_rows(job(spark, d), duck(d), sql)
 

@@ -1,7 +1,7 @@
 """Store and audit jobs against plain-Python statements over the odd table.
 
 The odd table holds nulls, captured copies, retried sends, corrections and
-repeated keys. Every job here is recomputed row by row from the contract-level
+repeated keys. Every job here is recomputed row by row from the plain
 rules in :mod:`tests.bruteforce` and compared in full.
 """
 
