@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import replay, store
-from ..session import ensure_utc, run_path
+from ..session import TICKS_DB, database_location, ensure_utc, run_path
 from ..sources import tables, tick_table
 from ..streaming import jobs
 from . import common
@@ -29,7 +29,7 @@ def _run(query) -> None:
 
 def _loaded_table(spark: SparkSession, data_dir: str, label: str) -> str:
     location = run_path(spark, label)
-    tick_table.create(spark, "ticks", "t_" + location.rsplit("-", 1)[1], location)
+    tick_table.create(spark, TICKS_DB, "t_" + location.rsplit("-", 1)[1], location, database_location(spark))
     tick_table.append(store.snapshot_versions(tables.tick_store(spark, data_dir)), location, bulk=True)
     return location
 

@@ -49,5 +49,14 @@ def run_path(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+# Namespace of the tick tables the jobs create.
+TICKS_DB = "ticks"
+
+
+def database_location(spark: SparkSession, database: str = TICKS_DB) -> str:
+    """Folder of a namespace created by the jobs, under the shared root."""
+    return f"{shared_root(spark)}/{database}.db"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -19,14 +19,17 @@ from ..session import ensure_utc
 _COLUMNS = ("symbol", "trade_time", "price", "seq", "topic", "trade_date")
 
 
-def create(spark: SparkSession, database: str, table: str, location: str) -> str:
+def create(spark: SparkSession, database: str, table: str, location: str,
+           database_location: str | None = None) -> str:
     """Create the namespace and the table when absent; an existing table is left untouched.
 
-    Returns the qualified table name.
+    ``database_location`` places a new namespace's folder; by default Spark
+    uses its warehouse folder. Returns the qualified table name.
     """
     ensure_utc(spark)
     name = f"{database}.{table}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    where = f" LOCATION '{database_location}'" if database_location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({TICK_TABLE_DDL}) "
         f"USING parquet PARTITIONED BY (trade_date) LOCATION '{location}'")
