@@ -242,3 +242,25 @@ def test_traced_message_jobs(spark, odd):
     exp_lost = {t: (len(xs), min(xs)[0], min(xs)[3]) for t, xs in lost.items() if t not in saved}
     got_lost = {r.trace_id: (r.copies, r.first_message_time, r.symbol) for r in lineage.lost_ticks(spark, d).collect()}
     assert got_lost == exp_lost and len(exp_lost) > 0
+
+
+def test_minute_bars_and_price_jumps(spark, odd):
+    d, _, checked, _ = odd
+    per_symbol = collections.defaultdict(list)
+    for (topic, part, off), c in valid(checked).items():
+        per_symbol[c[1]].append((c[3], off, part, topic, c[2]))
+    bars, jumps = {}, {}
+    for sym, ticks in per_symbol.items():
+        ticks.sort()
+        for t in ticks:
+            minute = t[0].replace(second=0, microsecond=0)
+            b = bars.get((sym, minute))
+            bars[(sym, minute)] = (b[0] if b else t[4], max(b[1], t[4]) if b else t[4],
+                                   min(b[2], t[4]) if b else t[4], t[4], (b[4] if b else 0) + 1)
+        for prev, cur in zip(ticks, ticks[1:]):
+            if prev[4] != 0 and abs((cur[4] - prev[4]) / abs(prev[4])) > 0.1:
+                jumps[(cur[3], cur[2], cur[1])] = (prev[0], prev[4])
+    got = {(r.symbol, r.minute): (r.open, r.high, r.low, r.close, r.ticks) for r in feed.minute_bars(spark, d).collect()}
+    assert got == bars
+    got_j = {(r.topic, r.partition, r.offset): (r.prev_trade_time, r.prev_price) for r in feed.price_jumps(spark, d).collect()}
+    assert got_j == jumps and len(jumps) > 100

@@ -137,3 +137,57 @@ def silence_gaps(ticks: DataFrame, threshold_ms: int = 15 * 60_000, bucket: str
             .withColumn("gap_ms", gap_ms)
             .where(F.col("gap_ms") > F.lit(threshold_ms))
             .select("symbol", "gap_start", "gap_end", "gap_ms"))
+
+
+def _tick_order() -> Column:
+    """Order of ticks within a symbol: trade time, then write sequence."""
+    return F.struct("trade_time", "offset", "partition", "topic")
+
+
+def minute_bars(ticks: DataFrame) -> DataFrame:
+    """Open, high, low and close price and tick count per symbol and minute of trade time.
+
+    Open and close are the prices of the first and last tick in trade-time
+    order (ties by offset, partition, topic, so a later correction closes the
+    bar). All parts are partial aggregates.
+    """
+    order = _tick_order()
+    return (ticks.withColumn("minute", F.date_trunc("minute", "trade_time"))
+            .groupBy("symbol", "minute")
+            .agg(F.min_by("price", order).alias("open"), F.max("price").alias("high"),
+                 F.min("price").alias("low"), F.max_by("price", order).alias("close"),
+                 F.count(F.lit(1)).alias("ticks")))
+
+
+def price_jumps(ticks: DataFrame, threshold: float = 0.1, bucket: str = "hour") -> DataFrame:
+    """Ticks whose price moved more than ``threshold`` (relative) from the symbol's previous tick.
+
+    Ticks are ordered by trade time, then offset, partition and topic. As in
+    :func:`silence_gaps`, a symbol's ticks are cut into time buckets: the
+    previous tick inside a bucket comes from a ``lag`` window per (symbol,
+    bucket), and for a bucket's first tick from the last tick of the
+    symbol's previous bucket, taken from one row per bucket.
+    """
+    keyed = ticks.select("symbol", "trade_time", "offset", "partition", "topic", "price").withColumn(
+        "_bucket", F.date_trunc(bucket, "trade_time"))
+    w = Window.partitionBy("symbol", "_bucket").orderBy("trade_time", "offset", "partition", "topic")
+    inner = keyed.withColumns({"prev_trade_time": F.lag("trade_time").over(w),
+                               "prev_price": F.lag("price").over(w)})
+    last = F.max_by(F.struct("trade_time", "price"), _tick_order())
+    edges = keyed.groupBy("symbol", "_bucket").agg(last.alias("_last"))
+    ew = Window.partitionBy("symbol").orderBy("_bucket")
+    prev_edge = (edges.withColumn("_prev", F.lag("_last").over(ew))
+                 .select("symbol", "_bucket", F.col("_prev.trade_time").alias("_edge_time"),
+                         F.col("_prev.price").alias("_edge_price")))
+    first_in_bucket = F.col("prev_trade_time").isNull()
+    pairs = (inner.join(prev_edge, ["symbol", "_bucket"], "left")
+             .withColumns({
+                 "prev_trade_time": F.when(first_in_bucket, F.col("_edge_time")).otherwise(F.col("prev_trade_time")),
+                 "prev_price": F.when(first_in_bucket, F.col("_edge_price")).otherwise(F.col("prev_price")),
+             }))
+    change = (F.col("price") - F.col("prev_price")) / F.abs(F.col("prev_price"))
+    return (pairs.where(F.col("prev_price").isNotNull() & (F.col("prev_price") != 0))
+            .withColumn("change", change)
+            .where(F.abs(F.col("change")) > F.lit(threshold))
+            .select("topic", "partition", "offset", "symbol", "trade_time", "price",
+                    "prev_trade_time", "prev_price", "change"))

@@ -320,3 +320,13 @@ HEAVY_HITTER_SYMBOLS_SQL = common.CHECKED_MESSAGES_SQL + f"""
 , counts AS (SELECT symbol, count(*) AS n_est FROM checked WHERE {_VALID} GROUP BY symbol)
 SELECT symbol, n_est FROM counts WHERE n_est >= 0.01 * (SELECT sum(n_est) FROM counts)
 """
+
+
+def minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open, high, low, close and tick count per symbol and minute of trade time."""
+    return agg.minute_bars(common.valid(spark, data_dir, ["symbol", "price", "trade_time"]))
+
+
+def price_jumps(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
+    """Valid ticks whose price moved more than ``threshold`` from the symbol's previous tick."""
+    return agg.price_jumps(common.valid(spark, data_dir, ["symbol", "price", "trade_time"]), threshold)
