@@ -46,12 +46,15 @@ def _run(q):
 def test_event_time_job_agrees_with_replay(spark, tmp_path):
     feed = str(tmp_path / "feed")
     target, ckpt = str(tmp_path / "averages"), str(tmp_path / "ckpt")
-    off = 0
+    off, dropped = 0, 0
     for b in range(len(BATCHES)):
         _write_batch_file(spark, feed, b, off)
         off += len(BATCHES[b])
         source = spark.readStream.schema(schemas.MESSAGE).parquet(feed)
-        _run(jobs.event_window_averages_job(spark, source, target, ckpt))
+        q = jobs.event_window_averages_job(spark, source, target, ckpt)
+        _run(q)
+        dropped += jobs.dropped_by_watermark(q)
+    assert dropped == 1
     got = {(r.symbol, r.window_start_ms - T0_MS): (r.average, r.n) for r in spark.read.parquet(target).collect()}
     assert got == {("AAPL", 0): (100.0, 3), ("AAPL", 5000): (120.0, 1),
                    ("AMZN", 0): (30.0, 1), ("AMZN", 5000): (31.5, 2)}

@@ -297,6 +297,15 @@ def trace_assembly_job(spark: SparkSession, spans: DataFrame, target: str, check
     return _start(traces, checkpoint, write_batch, output_mode="append", trigger=trigger)
 
 
+def dropped_by_watermark(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators dropped as late, over its retained progress reports."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.stateOperators:
+            total += op.numRowsDroppedByWatermark
+    return total
+
+
 def latest_by_batch(spark: SparkSession, folder: str, key: str) -> DataFrame:
     """Current rows of an update-mode job's output: the latest batch of each key."""
     rows = spark.read.parquet(folder)
