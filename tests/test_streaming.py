@@ -174,3 +174,9 @@ def test_pipelines_over_the_odd_table(spark):
               .select("symbol", "window_start_ms", "n"))
     assert avgs.count() > 0
     assert avgs.exceptAll(closed).count() == 0 and closed.exceptAll(avgs).count() == 0
+
+
+def test_kafka_source_options_read_whole_topics():
+    from ticksmith.sources import topics
+    opts = topics.kafka_options("broker:9092", ["ticks", "ticks_traced"])
+    assert opts["subscribe"] == "ticks,ticks_traced" and opts["startingOffsets"] == "earliest"

@@ -8,6 +8,8 @@ their order there.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,3 +44,29 @@ def write_kafka(messages: DataFrame, topic: str, bootstrap_servers: str) -> None
 
 def read_file_topic(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema("key binary, value binary, partition int").parquet(target)
+
+
+def kafka_options(bootstrap_servers: str, topics: Iterable[str], starting_offsets: str = "earliest") -> dict[str, str]:
+    """Options of Spark's Kafka source for reading whole tick topics from the first retained offset."""
+    return {
+        "kafka.bootstrap.servers": bootstrap_servers,
+        "subscribe": ",".join(topics),
+        "startingOffsets": starting_offsets,
+        "failOnDataLoss": "false",
+        "includeHeaders": "false",
+    }
+
+
+def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: Iterable[str],
+                 starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """The tick topics as a Kafka stream with the columns of the captured topic rows.
+
+    Needs Spark's Kafka connector on the classpath. The result can be passed as
+    the source of any job in :mod:`ticksmith.streaming.jobs`.
+    """
+    reader = spark.readStream.format("kafka").options(**kafka_options(bootstrap_servers, topics, starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return reader.load().select(
+        "key", "value", "topic", "partition", "offset", "timestamp",
+        F.col("timestampType").alias("timestamp_type"))
