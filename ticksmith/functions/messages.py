@@ -90,51 +90,6 @@ def decode(messages: DataFrame, value_col: str = "value") -> DataFrame:
     return df.withColumns(cols).drop("_body")
 
 
-def typed_symbol(v: Column) -> Column:
-    """The symbol exactly as sent when it is a JSON string, else null."""
-    return F.when(_json_kind(v) == "STRING", v.cast("string"))
-
-
-def typed_price(v: Column) -> Column:
-    """The price as a double.
-
-    Accepts a JSON number or text holding a decimal number (optional sign,
-    fraction, exponent and surrounding white space). Null for booleans, other
-    text, NaN or infinite values, absent or null fields. Zero and negative
-    prices are kept.
-    """
-    kind = _json_kind(v)
-    text = v.cast("string")
-    numeric = (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
-    raw = (F.when(numeric, F.try_variant_get(v, "$", "double"))
-           .when((kind == "STRING") & text.rlike(_DECIMAL_TEXT), F.trim(text).try_cast("double")))
-    return F.when(~F.isnan(raw) & (F.abs(raw) != F.lit(float("inf"))), raw)
-
-
-def typed_trade_time(v: Column, tz: str = "UTC") -> Column:
-    """Trade timestamp from either form of ``last_trade_time``.
-
-    A JSON integer from 0 to 253402300799999 is epoch milliseconds. Text of
-    exactly ``YYYY-MM-DD HH:MM:SS`` naming a real date and time is wall-clock
-    time in ``tz``. Anything else is null. Requires a UTC session clock.
-    """
-    kind = _json_kind(v)
-    ms = F.try_variant_get(v, "$", "bigint")
-    text = v.cast("string")
-    from_ms = F.when((kind == "BIGINT") & ms.between(0, MAX_EPOCH_MS), F.timestamp_millis(ms))
-    local = F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss"))
-    from_text = F.when((kind == "STRING") & text.rlike(_TEXT_TIME), F.to_utc_timestamp(local, tz))
-    return F.coalesce(from_ms, from_text)
-
-
-def typed_sampled(v: Column) -> Column:
-    """``is_sampled`` as a boolean: JSON true/false or the text true/false in any case."""
-    kind = _json_kind(v)
-    low = F.lower(v.cast("string"))
-    return (F.when(kind == "BOOLEAN", v.cast("boolean"))
-            .when((kind == "STRING") & low.isin("true", "false"), low == "true"))
-
-
 def _numeric(kind: Column) -> Column:
     return (kind == "BIGINT") | (kind == "DOUBLE") | kind.startswith("DECIMAL")
 
@@ -142,6 +97,17 @@ def _numeric(kind: Column) -> Column:
 def project(decoded: DataFrame, tz: str = "UTC") -> DataFrame:
     """Typed tick columns: ``symbol``, ``price``, ``trade_time`` and ``sampled``.
 
+    * ``symbol``: the value exactly as sent when it is a JSON string, else null.
+    * ``price``: a JSON number, or text holding a decimal number (optional
+      sign, fraction, exponent and surrounding white space), as a double.
+      Null for booleans, other text, NaN or infinite values, absent or null
+      fields. Zero and negative prices are kept.
+    * ``trade_time``: a JSON integer from 0 to 253402300799999 is epoch
+      milliseconds; text of exactly ``YYYY-MM-DD HH:MM:SS`` naming a real date
+      and time is wall-clock time in ``tz``; anything else is null. Requires a
+      UTC session clock.
+    * ``sampled``: JSON true/false, or the text true/false in any case.
+
     ``symbol`` and ``price`` replace the text columns of :func:`decode`; the
     raw text stays available as ``symbol_text`` and ``price_text``. The JSON
     kind and raw value of each field are computed once, in their own
