@@ -31,11 +31,12 @@ def quantiles(df: DataFrame, by: Sequence[str], value: Column | str,
     return out.select(*by, count_name, *[c.alias(n) for c, n in zip(cols, names)])
 
 
-def distinct_estimate(df: DataFrame, by: Sequence[str], what: str, rsd: float = 0.005) -> DataFrame:
+def distinct_estimate(df: DataFrame, by: Sequence[str], what: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct ``what`` per group, plus the exact row count.
 
-    A relative standard deviation of 0.5 % keeps three deviations at 1.5 %,
-    for a sketch of about 48 KB per group.
+    At 1 % the sketch has 2^14 registers (about 12 KB per group) and a
+    standard error of about 0.8 %, so a 3 % error is beyond 3.5 deviations.
+    Halving ``rsd`` quadruples the registers and their merge cost.
     """
     return df.groupBy(*by).agg(
         F.approx_count_distinct(what, rsd).alias(f"{what}s_est"), F.count(F.lit(1)).alias("n"))
