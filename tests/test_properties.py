@@ -66,3 +66,30 @@ def test_last_write_wins_in_any_order(spark, writes, seed):
     a = store.upsert_view(spark.createDataFrame(rows(writes), ddl))
     b = store.upsert_view(spark.createDataFrame(rows(shuffled) + rows(shuffled[:3]), ddl))
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+# Made-up field values of every JSON type, including numeric text and padding.
+field_values = st.one_of(
+    st.none(), st.booleans(), st.integers(min_value=-2**63, max_value=2**64),
+    st.floats(allow_nan=False, allow_infinity=False),
+    st.text(max_size=8),
+    st.sampled_from(["12.5", " 7 ", "-3e2", "+.5", "1e400", "NaN", "abc", "", "2026-02-03 04:05:06",
+                     "2026-02-30 00:00:00", "1770000000000", "true", "TRUE", "0x10", "1_000"]),
+    st.lists(st.integers(), max_size=2), st.dictionaries(st.text(max_size=3), st.integers(), max_size=2))
+bodies = st.dictionaries(st.sampled_from(["symbol", "last_trade_time", "price", "is_sampled", "trace_id", "x"]),
+                         field_values, max_size=6)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(bodies, st.sampled_from(["", " ", "\n", "\t "])), min_size=1, max_size=30))
+def test_check_follows_the_plain_rules_on_random_bodies(spark, items):
+    from . import bruteforce as bf
+    raw = [(None, (pad + json.dumps(b) + pad).encode(), "ticks", 0, i, T0, 0) for i, (b, pad) in enumerate(items)]
+    df = spark.createDataFrame(raw, schemas.MESSAGE).withColumnRenamed("timestamp", "message_time")
+    got = {r.offset: r for r in M.check(df).select("offset", "reject_reason", "symbol", "price", "trade_time", "sampled").collect()}
+    for i, (b, pad) in enumerate(items):
+        reason, sym, price, tt = bf.check(raw[i][1])
+        r = got[i]
+        expect_tt = tt.replace(tzinfo=None) if tt else None
+        assert (r.reject_reason, r.symbol, r.price, r.trade_time) == (reason, sym, price, expect_tt), b
+        assert r.sampled == bf.typed_sampled(b), b
