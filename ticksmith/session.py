@@ -10,6 +10,23 @@ from pyspark.sql import SparkSession
 UTC = "UTC"
 
 
+# Settings recommended for large clusters. Adaptive execution coalesces small
+# shuffle partitions, splits skewed ones in joins and picks broadcast joins from
+# measured sizes; the rest size shuffle and scan partitions so that a task
+# holds a few hundred megabytes.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": UTC,
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def ensure_utc(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC.
 
