@@ -71,6 +71,7 @@ def test_require_price_only_accepts_symbol_and_time_failures(spark, dirty_dir):
 
 
 def test_text_time_uses_the_given_zone(spark, tmp_path):
+    # Made-up tick with a zone-less text time.
     body = b'{"symbol":"A","last_trade_time":"2024-01-01 09:30:00","price":1}'
     d = write_messages(spark, tmp_path, message_rows([body]))
     row = feed.trade_time_normalize(spark, d, tz="America/New_York").first()
