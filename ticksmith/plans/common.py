@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import messages as M
-from ..sources import tables
+from ..operators import store
+from ..session import TICKS_DB, database_location, run_path
+from ..sources import tables, tick_table
 from ..sources.tables import MESSAGE_ID
 
 
@@ -24,6 +26,16 @@ def messages(spark: SparkSession, data_dir: str, topics: Iterable[str] | None =
             .withColumnRenamed("timestamp", "message_time"))
 
 
+def new_tick_table(spark: SparkSession, data_dir: str, label: str, with_snapshot: bool = True) -> str:
+    """Create a tick table in a new run folder, loaded with the store snapshot; returns its location."""
+    location = run_path(spark, label)
+    name = label.replace("-", "_") + "_" + location.rsplit("-", 1)[1]
+    tick_table.create(spark, TICKS_DB, name, location, database_location(spark))
+    if with_snapshot:
+        tick_table.append(store.snapshot_versions(tables.tick_store(spark, data_dir)), location, bulk=True)
+    return location
+
+
 def checked(spark: SparkSession, data_dir: str, require: Iterable[str] = M.ALL_FIELDS,
             tz: str = "UTC", topics: Iterable[str] | None = None) -> DataFrame:
     """Every captured row, decoded, typed and given its ``reject_reason``."""

@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..operators import replay, store
-from ..session import TICKS_DB, database_location, ensure_utc, run_path
+from ..operators import replay
+from ..session import ensure_utc, run_path
 from ..sources import tables, tick_table
 from ..streaming import jobs
 from . import common
 
 
-def _run(query) -> None:
-    """Wait for an ``availableNow`` query to finish, then release its checkpoint."""
+def run_to_end(query) -> None:
+    """Wait for an ``availableNow`` query to finish, release its checkpoint, and raise its failure."""
     try:
         query.awaitTermination()
     finally:
@@ -27,20 +27,13 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _loaded_table(spark: SparkSession, data_dir: str, label: str) -> str:
-    location = run_path(spark, label)
-    tick_table.create(spark, TICKS_DB, "t_" + location.rsplit("-", 1)[1], location, database_location(spark))
-    tick_table.append(store.snapshot_versions(tables.tick_store(spark, data_dir)), location, bulk=True)
-    return location
-
-
 def run_storage(spark: SparkSession, data_dir: str, label: str, traced: bool = False) -> dict:
     """Run the storage job over the whole captured topic into a table holding the snapshot."""
-    location = _loaded_table(spark, data_dir, label)
+    location = common.new_tick_table(spark, data_dir, label)
     paths = {"table": location, "quarantine": location + "-quarantine",
              "checkpoint": location + "-checkpoint", "spans": location + "-spans" if traced else None}
     source = tables.tick_messages_stream(spark, data_dir)
-    _run(jobs.storage_job(spark, source, location, paths["quarantine"], paths["checkpoint"],
+    run_to_end(jobs.storage_job(spark, source, location, paths["quarantine"], paths["checkpoint"],
                           spans=paths["spans"]))
     return paths
 
@@ -60,7 +53,7 @@ def arrival_batch_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Averages job: per-symbol mean of each 5-second arrival batch, published and read back."""
     root = run_path(spark, "averages")
     source = tables.tick_messages_stream(spark, data_dir)
-    _run(jobs.arrival_averages_job(spark, source, root + "/topic", root + "/quarantine", root + "/checkpoint"))
+    run_to_end(jobs.arrival_averages_job(spark, source, root + "/topic", root + "/quarantine", root + "/checkpoint"))
     published = spark.read.parquet(root + "/topic")
     parsed = F.from_json(F.col("value"), "symbol string, average double, timestamps double")
     return published.select("batch_start", parsed.symbol.alias("symbol"), parsed.average.alias("average"),
@@ -71,7 +64,7 @@ def topic_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish valid ticks to a keyed target topic and read the topic back."""
     root = run_path(spark, "publish")
     source = tables.tick_messages_stream(spark, data_dir)
-    _run(jobs.publish_job(spark, source, root + "/topic", root + "/quarantine", root + "/checkpoint"))
+    run_to_end(jobs.publish_job(spark, source, root + "/topic", root + "/quarantine", root + "/checkpoint"))
     return (spark.read.schema("key binary, value binary").parquet(root + "/topic")
             .select("key", F.col("value").cast("string").alias("value")))
 
@@ -90,7 +83,7 @@ def average_pipeline(spark: SparkSession, data_dir: str, mode: str = "event") ->
         raise ValueError(f"unknown mode {mode!r}")
     root = run_path(spark, "event-averages")
     source = tables.tick_messages_stream(spark, data_dir)
-    _run(jobs.event_window_averages_job(spark, source, root + "/topic", root + "/checkpoint"))
+    run_to_end(jobs.event_window_averages_job(spark, source, root + "/topic", root + "/checkpoint"))
     return spark.read.schema(
         "symbol string, window_start_ms bigint, average double, n bigint, timestamps double, value string"
     ).parquet(root + "/topic").drop("batch_id")
@@ -122,7 +115,7 @@ def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of distinct messages per validation outcome, after the whole topic."""
     root = run_path(spark, "reject-counts")
     source = tables.tick_messages_stream(spark, data_dir)
-    _run(jobs.reject_counts_job(spark, source, root + "/counts", root + "/checkpoint"))
+    run_to_end(jobs.reject_counts_job(spark, source, root + "/counts", root + "/checkpoint"))
     return jobs.latest_by_batch(spark, root + "/counts", "outcome")
 
 
@@ -130,7 +123,7 @@ def stream_last_price_per_symbol(spark: SparkSession, data_dir: str) -> DataFram
     """Continuously kept latest price per symbol, after the whole topic."""
     root = run_path(spark, "last-price")
     source = tables.tick_messages_stream(spark, data_dir)
-    _run(jobs.last_price_job(spark, source, root + "/latest", root + "/checkpoint"))
+    run_to_end(jobs.last_price_job(spark, source, root + "/latest", root + "/checkpoint"))
     return jobs.latest_by_batch(spark, root + "/latest", "symbol")
 
 
@@ -139,7 +132,7 @@ def stream_trace_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     root = run_path(spark, "trace-assembly")
     spans = tables.stream(spark, data_dir, "trace_spans", schemas.SPAN)
-    _run(jobs.trace_assembly_job(spark, spans, root + "/traces", root + "/checkpoint"))
+    run_to_end(jobs.trace_assembly_job(spark, spans, root + "/traces", root + "/checkpoint"))
     return spark.read.schema(
         "trace_id string, n_spans bigint, has_root boolean, reached_storage boolean, "
         "first_start timestamp, last_end timestamp, closed_at timestamp").parquet(root + "/traces").drop("batch_id")
