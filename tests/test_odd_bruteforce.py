@@ -264,3 +264,29 @@ def test_minute_bars_and_price_jumps(spark, odd):
     assert got == bars
     got_j = {(r.topic, r.partition, r.offset): (r.prev_trade_time, r.prev_price) for r in feed.price_jumps(spark, d).collect()}
     assert got_j == jumps and len(jumps) > 100
+
+
+def test_quote_vs_last_tick(spark, odd):
+    import bisect
+    from ticksmith.plans import quotes
+    d, _, checked, _ = odd
+
+    def canon(s):
+        return s.strip(" \t\n\r\x0b\x0c​‌‍﻿").upper()
+
+    per = collections.defaultdict(list)
+    for (topic, part, off), c in valid(checked).items():
+        per[canon(c[1])].append((c[3], off, part, topic, c[2]))
+    for v in per.values():
+        v.sort()
+    got = {r.request_id: (r.tick_time, r.tick_price) for r in quotes.quote_vs_last_tick(spark, d).collect()}
+    qt = {r.request_id: r for r in quotes.quote_ingest(spark, d).collect()}
+    assert set(got) == set(qt)
+    matched = 0
+    for rid, q in qt.items():
+        ticks = per.get(canon(q.symbol), [])
+        i = bisect.bisect_right([t[0] for t in ticks], q.trade_time)
+        expect = (ticks[i - 1][0], ticks[i - 1][4]) if i else (None, None)
+        matched += i > 0
+        assert got[rid] == expect, rid
+    assert matched > 0

@@ -185,7 +185,7 @@ def price_jumps(ticks: DataFrame, threshold: float = 0.1, bucket: str = "hour")
                  "prev_trade_time": F.when(first_in_bucket, F.col("_edge_time")).otherwise(F.col("prev_trade_time")),
                  "prev_price": F.when(first_in_bucket, F.col("_edge_price")).otherwise(F.col("prev_price")),
              }))
-    change = (F.col("price") - F.col("prev_price")) / F.abs(F.col("prev_price"))
+    change = F.try_divide(F.col("price") - F.col("prev_price"), F.abs(F.col("prev_price")))
     return (pairs.where(F.col("prev_price").isNotNull() & (F.col("prev_price") != 0))
             .withColumn("change", change)
             .where(F.abs(F.col("change")) > F.lit(threshold))

@@ -198,7 +198,7 @@ def price_narrowing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     v = common.valid(spark, data_dir, ["symbol", "price"])
     stored = store.stored_price(F.col("price")).cast("double")
     err = F.abs(stored - F.col("price"))
-    rel = F.when(F.col("price") != 0, err / F.abs(F.col("price")))
+    rel = F.when(F.col("price") != 0, F.try_divide(err, F.abs(F.col("price"))))
     return (v.groupBy("symbol")
             .agg(F.count(F.lit(1)).alias("ticks"), F.count_if(stored != F.col("price")).alias("changed"),
                  F.coalesce(F.max(err), F.lit(0.0)).alias("max_abs_error"),

@@ -131,3 +131,28 @@ QUOTE_AVERAGE_BY_SYMBOL_SQL = _QUOTES_SQL + """
 SELECT symbol, CAST(fetched_at AS DATE) AS day, sum(price) / count(*) AS average, count(*) AS n
 FROM p WHERE price IS NOT NULL GROUP BY ALL
 """
+
+
+def quote_vs_last_tick(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quote tick beside the latest valid topic tick of its symbol at or before the quote.
+
+    Symbols are matched in canonical form (trimmed, upper-cased), since quote
+    requests carry lower-case and padded symbols. ``lag_ms`` is how long
+    before the quote that tick traded and ``divergence`` the relative price
+    difference; both are null when the symbol had no earlier tick.
+    """
+    from ..functions.messages import epoch_ms
+    from ..operators import asof
+    from ..operators.audits import canonical_symbol
+    from . import common
+    q = quote_ingest(spark, data_dir).withColumn("canonical", canonical_symbol(F.col("symbol")))
+    t = (common.valid(spark, data_dir, ["symbol", "price", "trade_time"])
+         .withColumn("canonical", canonical_symbol(F.col("symbol"))))
+    m = asof.last_at_or_before(q, t, "canonical", "trade_time", "trade_time",
+                               right_order=("offset", "partition", "topic"), right_cols=("price",))
+    return m.select(
+        "request_id", "symbol", "canonical", F.col("trade_time").alias("quote_time"),
+        F.col("price").alias("quote_price"), F.col("match.time").alias("tick_time"),
+        F.col("match.price").alias("tick_price"),
+        (epoch_ms(F.col("trade_time")) - epoch_ms(F.col("match.time"))).alias("lag_ms"),
+        F.try_divide(F.col("price") - F.col("match.price"), F.abs(F.col("match.price"))).alias("divergence"))
