@@ -180,3 +180,36 @@ def test_kafka_source_options_read_whole_topics():
     from ticksmith.sources import topics
     opts = topics.kafka_options("broker:9092", ["ticks", "ticks_traced"])
     assert opts["subscribe"] == "ticks,ticks_traced" and opts["startingOffsets"] == "earliest"
+
+
+@pytest.mark.parametrize("seed", [3, 11])
+def test_streaming_job_matches_replay_on_random_batches(spark, tmp_path, seed):
+    import random
+    rng = random.Random(seed)
+    # Made-up ticks: four arrival batches, mostly in order, some far behind.
+    batches, off = [], 0
+    for b in range(4):
+        rows = []
+        for _ in range(rng.randint(1, 8)):
+            t = 5000 * b + rng.randint(-2000, 4000) if rng.random() < 0.8 else rng.randint(0, 20000) - 15000 * (b > 1)
+            rows.append((rng.choice(["A", "B", "C"]), max(t, 0), rng.randint(1, 100)))
+        batches.append(rows)
+    feed_dir = str(tmp_path / "feed")
+    target, ckpt = str(tmp_path / "avg"), str(tmp_path / "ck")
+    all_rows, dropped = [], 0
+    for b, ticks in enumerate(batches):
+        bodies = [tick_body(s, t, p) for s, t, p in ticks]
+        rows = message_rows(bodies, start_offset=off, times=[ms(5000 * b + i) for i in range(len(ticks))])
+        off += len(ticks)
+        all_rows += rows
+        spark.createDataFrame(rows, schemas.MESSAGE).coalesce(1).write.mode("append").parquet(feed_dir)
+        q = jobs.event_window_averages_job(spark, spark.readStream.schema(schemas.MESSAGE).parquet(feed_dir), target, ckpt)
+        _run(q)
+        dropped += jobs.dropped_by_watermark(q)
+    table = str(tmp_path / "table")
+    write_table(spark, table, "tick_messages", all_rows, schemas.MESSAGE)
+    ticks = common.valid(spark, table, ["symbol", "price", "trade_time", "message_time"], require=("price", "time"))
+    expect = {(r.symbol, r.window_start_ms): r.n for r in replay.emitted_windows(ticks).collect()}
+    got = {(r.symbol, r.window_start_ms): r.n for r in spark.read.parquet(target).collect()}
+    assert got == expect and len(expect) > 0
+    assert dropped == sum(r.dropped for r in replay.late_drops(ticks).collect())
