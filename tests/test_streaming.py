@@ -213,3 +213,23 @@ def test_streaming_job_matches_replay_on_random_batches(spark, tmp_path, seed):
     got = {(r.symbol, r.window_start_ms): r.n for r in spark.read.parquet(target).collect()}
     assert got == expect and len(expect) > 0
     assert dropped == sum(r.dropped for r in replay.late_drops(ticks).collect())
+
+
+def test_running_state_survives_restart_and_batch_split(spark, tmp_path):
+    from ticksmith.plans import feed as feed_plans
+    d = sf_dir("odd")
+    raw = tables.tick_messages(spark, d)
+    feed_dir = str(tmp_path / "feed")
+    first = F.col("timestamp") < F.lit("2026-02-05 00:00:00").cast("timestamp")
+    counts, latest = str(tmp_path / "counts"), str(tmp_path / "latest")
+    for part in (first, ~first):
+        raw.where(part).repartition(3).write.mode("append").parquet(feed_dir)
+        source = spark.readStream.schema(schemas.MESSAGE).option("maxFilesPerTrigger", 2).parquet(feed_dir)
+        _run(jobs.reject_counts_job(spark, source, counts, str(tmp_path / "ck1")))
+        source = spark.readStream.schema(schemas.MESSAGE).option("maxFilesPerTrigger", 2).parquet(feed_dir)
+        _run(jobs.last_price_job(spark, source, latest, str(tmp_path / "ck2")))
+    got = jobs.latest_by_batch(spark, counts, "outcome")
+    expect = feed_plans.reject_summary(spark, d).groupBy("outcome").agg(F.sum("messages").alias("messages"))
+    assert sorted(got.collect()) == sorted(expect.collect())
+    assert sorted(jobs.latest_by_batch(spark, latest, "symbol").collect()) == sorted(
+        streams.stream_last_price_per_symbol(spark, d).collect())
