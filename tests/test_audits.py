@@ -54,6 +54,9 @@ def same_rows(spark_df, con, sql):
     (lineage.orphan_spans, lineage.ORPHAN_SPANS_SQL),
     (lineage.duplicate_span_reports, lineage.DUPLICATE_SPAN_REPORTS_SQL),
     (lineage.trace_root_resolve, lineage.TRACE_ROOT_RESOLVE_SQL),
+    (lineage.trace_assemble, lineage.TRACE_ASSEMBLE_SQL),
+    (lineage.lost_ticks, lineage.LOST_TICKS_SQL),
+    (lineage.sampled_share_by_symbol, lineage.SAMPLED_SHARE_BY_SYMBOL_SQL),
     (quotes.quote_ingest, quotes.QUOTE_INGEST_SQL),
     (quotes.quote_status_summary, quotes.QUOTE_STATUS_SUMMARY_SQL),
     (quotes.quote_symbol_mismatch, quotes.QUOTE_SYMBOL_MISMATCH_SQL),

@@ -73,7 +73,13 @@ t AS (
   SELECT topic, "partition", "offset", message_time, value, obj IS NOT NULL AS json_ok,
          CASE WHEN json_type(obj, '$.symbol') = 'VARCHAR' THEN json_extract_string(obj, '$.symbol') END AS symbol,
          json_type(obj, '$.price') AS pk, json_extract_string(obj, '$.price') AS ptext,
-         json_type(obj, '$.last_trade_time') AS tk, json_extract_string(obj, '$.last_trade_time') AS ttext
+         json_type(obj, '$.last_trade_time') AS tk, json_extract_string(obj, '$.last_trade_time') AS ttext,
+         json_extract_string(obj, '$.trace_id') AS trace_id,
+         json_extract_string(obj, '$.parent_span_id') AS parent_span_id,
+         CASE WHEN json_type(obj, '$.is_sampled') = 'BOOLEAN' THEN CAST(json_extract(obj, '$.is_sampled') AS BOOLEAN)
+              WHEN json_type(obj, '$.is_sampled') = 'VARCHAR'
+                   AND lower(json_extract_string(obj, '$.is_sampled')) IN ('true', 'false')
+              THEN lower(json_extract_string(obj, '$.is_sampled')) = 'true' END AS sampled
   FROM j),
 c AS (
   SELECT *,
@@ -87,7 +93,7 @@ c AS (
   FROM t),
 checked AS (
   SELECT topic, "partition", "offset", message_time, value, json_ok, symbol,
-         CASE WHEN isfinite(p0) THEN p0 END AS price, trade_time,
+         CASE WHEN isfinite(p0) THEN p0 END AS price, trade_time, trace_id, parent_span_id, sampled,
          CASE WHEN NOT json_ok THEN 'bad_json'
               WHEN symbol IS NULL OR symbol = '' THEN 'bad_symbol'
               WHEN NOT isfinite(p0) OR p0 IS NULL THEN 'bad_price'
