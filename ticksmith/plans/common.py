@@ -74,6 +74,8 @@ t AS (
          CASE WHEN json_type(obj, '$.symbol') = 'VARCHAR' THEN json_extract_string(obj, '$.symbol') END AS symbol,
          json_type(obj, '$.price') AS pk, json_extract_string(obj, '$.price') AS ptext,
          json_type(obj, '$.last_trade_time') AS tk, json_extract_string(obj, '$.last_trade_time') AS ttext,
+         coalesce(json_exists(obj, '$.trace_id') OR json_exists(obj, '$.parent_span_id')
+                  OR json_exists(obj, '$.is_sampled'), false) AS has_trace,
          json_extract_string(obj, '$.trace_id') AS trace_id,
          json_extract_string(obj, '$.parent_span_id') AS parent_span_id,
          CASE WHEN json_type(obj, '$.is_sampled') = 'BOOLEAN' THEN CAST(json_extract(obj, '$.is_sampled') AS BOOLEAN)
@@ -93,7 +95,7 @@ c AS (
   FROM t),
 checked AS (
   SELECT topic, "partition", "offset", message_time, value, json_ok, symbol,
-         CASE WHEN isfinite(p0) THEN p0 END AS price, trade_time, trace_id, parent_span_id, sampled,
+         CASE WHEN isfinite(p0) THEN p0 END AS price, trade_time, has_trace, trace_id, parent_span_id, sampled,
          CASE WHEN NOT json_ok THEN 'bad_json'
               WHEN symbol IS NULL OR symbol = '' THEN 'bad_symbol'
               WHEN NOT isfinite(p0) OR p0 IS NULL THEN 'bad_price'

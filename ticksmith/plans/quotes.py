@@ -156,3 +156,11 @@ def quote_vs_last_tick(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("match.price").alias("tick_price"),
         (epoch_ms(F.col("trade_time")) - epoch_ms(F.col("match.time"))).alias("lag_ms"),
         F.try_divide(F.col("price") - F.col("match.price"), F.abs(F.col("match.price"))).alias("divergence"))
+
+# DuckDB statement of trace_attach at sample rate 100 over a view named quote_responses.
+TRACE_ATTACH_SQL = "WITH ticks AS (" + QUOTE_INGEST_SQL + """),
+ids AS (SELECT *, substr(md5('trace:' || CAST(request_id AS VARCHAR)), 1, 16) AS trace_id FROM ticks)
+SELECT request_id, symbol, trade_time, price, trace_id,
+       substr(md5(trace_id || ':fetch_price_and_sent'), 1, 16) AS parent_span_id, true AS is_sampled
+FROM ids
+"""
