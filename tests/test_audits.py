@@ -56,6 +56,8 @@ def same_rows(spark_df, con, sql):
     (lineage.trace_root_resolve, lineage.TRACE_ROOT_RESOLVE_SQL),
     (lineage.trace_assemble, lineage.TRACE_ASSEMBLE_SQL),
     (lineage.trace_continue, lineage.TRACE_CONTINUE_SQL),
+    (lineage.span_log, lineage.SPAN_LOG_SQL),
+    (lineage.store_traced_spans, lineage.STORE_TRACED_TICKS_SQL),
     (quotes.trace_attach, quotes.TRACE_ATTACH_SQL),
     (lineage.lost_ticks, lineage.LOST_TICKS_SQL),
     (lineage.sampled_share_by_symbol, lineage.SAMPLED_SHARE_BY_SYMBOL_SQL),
