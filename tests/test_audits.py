@@ -78,6 +78,16 @@ def same_rows(spark_df, con, sql):
     (feed.duplicate_ticks, feed.DUPLICATE_TICKS_SQL),
     (feed.producer_silence_gaps, feed.PRODUCER_SILENCE_GAPS_SQL),
     (feed.heavy_hitter_symbols_approx, feed.HEAVY_HITTER_SYMBOLS_SQL),
+    (feed.topic_read, feed.TOPIC_READ_SQL),
+    (feed.minute_bars, feed.MINUTE_BARS_SQL),
+    (feed.price_jumps, feed.PRICE_JUMPS_SQL),
+    (store.latest_per_key, store.LATEST_PER_KEY_SQL),
+    (store.tick_upsert, store.TICK_UPSERT_SQL),
+    (store.rebuild_store_from_topic, store.REBUILD_STORE_FROM_TOPIC_SQL),
+    (store.compact_store_dates, store.COMPACT_STORE_DATES_SQL),
+    (store.last_price_per_symbol, store.LAST_PRICE_PER_SYMBOL_SQL),
+    (store.store_rows_by_date, store.STORE_ROWS_BY_DATE_SQL),
+    (store.store_overwritten_keys, store.STORE_OVERWRITTEN_KEYS_SQL),
 ])
 def test_matches_duckdb_statement(spark, data, job, sql):
     d = sf_dir(data)

@@ -330,3 +330,28 @@ def minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_jumps(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
     """Valid ticks whose price moved more than ``threshold`` from the symbol's previous tick."""
     return agg.price_jumps(common.valid(spark, data_dir, ["symbol", "price", "trade_time"]), threshold)
+
+# DuckDB statement of topic_read over a view named tick_messages.
+TOPIC_READ_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset") key, value, topic, "partition", "offset", "timestamp"
+FROM tick_messages
+"""
+
+# DuckDB statement of minute_bars.
+MINUTE_BARS_SQL = common.CHECKED_MESSAGES_SQL + f"""
+SELECT symbol, date_trunc('minute', trade_time) AS minute,
+       arg_min(price, (trade_time, "offset", "partition", topic)) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, (trade_time, "offset", "partition", topic)) AS close, count(*) AS ticks
+FROM checked WHERE {_VALID} GROUP BY ALL
+"""
+
+# DuckDB statement of price_jumps with a 10 % threshold.
+PRICE_JUMPS_SQL = common.CHECKED_MESSAGES_SQL + f"""
+, pairs AS (
+  SELECT topic, "partition", "offset", symbol, trade_time, price,
+         lag(trade_time) OVER w AS prev_trade_time, lag(price) OVER w AS prev_price
+  FROM checked WHERE {_VALID}
+  WINDOW w AS (PARTITION BY symbol ORDER BY trade_time, "offset", "partition", topic))
+SELECT *, (price - prev_price) / abs(prev_price) AS change FROM pairs
+WHERE prev_price IS NOT NULL AND prev_price <> 0 AND abs((price - prev_price) / abs(prev_price)) > 0.1
+"""
