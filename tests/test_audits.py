@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from ticksmith.plans import feed, lineage, quotes, store
+from ticksmith.plans import feed, lineage, quotes, store, streams
 
 from .conftest import message_rows, ms, sf_dir, tick_body, write_messages
 
@@ -25,6 +25,10 @@ def duck(data_dir):
 
 
 def _norm(v):
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, tuple):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, pd.Timestamp):
@@ -83,6 +87,15 @@ def same_rows(spark_df, con, sql):
     (feed.price_jumps, feed.PRICE_JUMPS_SQL),
     (store.latest_per_key, store.LATEST_PER_KEY_SQL),
     (store.tick_upsert, store.TICK_UPSERT_SQL),
+    (store.key_overwrites, store.KEY_OVERWRITES_SQL),
+    (store.storage_rows, feed.STORAGE_ROWS_SQL),
+    (feed.price_narrowing_audit, feed.PRICE_NARROWING_AUDIT_SQL),
+    (feed.symbol_spelling_variants, feed.SYMBOL_SPELLING_VARIANTS_SQL),
+    (streams.stream_last_price_per_symbol, streams.STREAM_LAST_PRICE_PER_SYMBOL_SQL),
+    (streams.arrival_batch_averages, streams.ARRIVAL_BATCH_AVERAGES_SQL),
+    (streams.event_window_averages, streams.EVENT_WINDOW_AVERAGES_SQL),
+    (streams.stream_late_drop_count, streams.STREAM_LATE_DROP_COUNT_SQL),
+    (streams.average_pipeline, streams.AVERAGE_PIPELINE_SQL),
     (store.rebuild_store_from_topic, store.REBUILD_STORE_FROM_TOPIC_SQL),
     (store.compact_store_dates, store.COMPACT_STORE_DATES_SQL),
     (store.last_price_per_symbol, store.LAST_PRICE_PER_SYMBOL_SQL),

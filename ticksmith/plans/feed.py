@@ -355,3 +355,30 @@ PRICE_JUMPS_SQL = common.CHECKED_MESSAGES_SQL + f"""
 SELECT *, (price - prev_price) / abs(prev_price) AS change FROM pairs
 WHERE prev_price IS NOT NULL AND prev_price <> 0 AND abs((price - prev_price) / abs(prev_price)) > 0.1
 """
+
+# DuckDB statement of price_narrowing_audit.
+PRICE_NARROWING_AUDIT_SQL = common.CHECKED_MESSAGES_SQL + f"""
+, s AS (SELECT symbol, price, CAST(CAST(round_even(price, 6) AS FLOAT) AS DOUBLE) AS stored
+        FROM checked WHERE {_VALID})
+SELECT symbol, count(*) AS ticks, count(*) FILTER (WHERE stored <> price) AS changed,
+       coalesce(max(abs(stored - price)), 0.0) AS max_abs_error,
+       coalesce(max(CASE WHEN price <> 0 THEN abs(stored - price) / abs(price) END), 0.0) AS max_rel_error
+FROM s GROUP BY symbol
+"""
+
+# DuckDB statement of storage_rows.
+STORAGE_ROWS_SQL = common.CHECKED_MESSAGES_SQL + f"""
+SELECT topic, "partition", "offset", symbol, trade_time, CAST(round_even(price, 6) AS FLOAT) AS price,
+       CAST(trade_time AS DATE) AS trade_date, {{'offset': "offset", 'partition': "partition"}} AS seq
+FROM checked WHERE {_VALID}
+"""
+
+# DuckDB statement of symbol_spelling_variants.
+SYMBOL_SPELLING_VARIANTS_SQL = common.CHECKED_MESSAGES_SQL + f"""
+, spellings AS (
+  SELECT upper(regexp_replace(symbol, '^[\\s\\x{{200B}}\\x{{200C}}\\x{{200D}}\\x{{FEFF}}]+|[\\s\\x{{200B}}\\x{{200C}}\\x{{200D}}\\x{{FEFF}}]+$', '', 'g')) AS canonical,
+         symbol AS spelling, count(*) AS messages
+  FROM checked WHERE {_VALID} GROUP BY symbol)
+SELECT canonical, spelling, messages FROM spellings
+WHERE canonical IN (SELECT canonical FROM spellings GROUP BY canonical HAVING count(*) >= 2)
+"""

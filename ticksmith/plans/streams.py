@@ -85,7 +85,7 @@ def average_pipeline(spark: SparkSession, data_dir: str, mode: str = "event") ->
     source = tables.tick_messages_stream(spark, data_dir)
     run_to_end(jobs.event_window_averages_job(spark, source, root + "/topic", root + "/checkpoint"))
     return spark.read.schema(
-        "symbol string, window_start_ms bigint, average double, n bigint, timestamps double, value string"
+        "symbol string, window_start_ms bigint, average double, n bigint, timestamps double"
     ).parquet(root + "/topic").drop("batch_id")
 
 
@@ -136,3 +136,52 @@ def stream_trace_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(
         "trace_id string, n_spans bigint, has_root boolean, reached_storage boolean, "
         "first_start timestamp, last_end timestamp, closed_at timestamp").parquet(root + "/traces").drop("batch_id")
+
+
+# DuckDB statement of stream_last_price_per_symbol.
+STREAM_LAST_PRICE_PER_SYMBOL_SQL = common.CHECKED_MESSAGES_SQL + """
+SELECT symbol, max(trade_time) AS last_trade_time,
+       arg_max(price, (trade_time, "offset", "partition", topic)) AS price, count(*) AS ticks
+FROM checked WHERE reject_reason IS NULL GROUP BY symbol
+"""
+
+# DuckDB statement of arrival_batch_averages.
+ARRIVAL_BATCH_AVERAGES_SQL = common.CHECKED_MESSAGES_SQL + """
+SELECT make_timestamp(message_ms // 5000 * 5000 * 1000) AS batch_start, symbol,
+       sum(price) / count(*) AS average, count(*) AS n, (message_ms // 5000 * 5000 + 5000) / 1000.0 AS timestamps
+FROM checked WHERE json_ok AND price IS NOT NULL GROUP BY ALL
+"""
+
+_WATERMARKED_SQL = common.CHECKED_MESSAGES_SQL + """
+, ticks AS (SELECT symbol, price, trade_ms, message_ms // 5000 AS batch FROM checked
+            WHERE json_ok AND price IS NOT NULL AND trade_time IS NOT NULL),
+marks AS (SELECT batch, max(max(trade_ms)) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                        - 10000 AS watermark
+          FROM ticks GROUP BY batch),
+judged AS (SELECT t.*, m.watermark, coalesce(t.trade_ms <= m.watermark, false) AS late
+           FROM ticks t JOIN marks m USING (batch))
+"""
+
+# DuckDB statement of event_window_averages (5-second windows, 10-second watermark).
+EVENT_WINDOW_AVERAGES_SQL = _WATERMARKED_SQL + """
+, kept AS (SELECT symbol, price, trade_ms // 5000 * 5000 AS window_start_ms FROM judged WHERE NOT late)
+SELECT symbol, window_start_ms, sum(price) / count(*) AS average, count(*) AS n,
+       (window_start_ms + 5000) / 1000.0 AS timestamps
+FROM kept WHERE window_start_ms + 5000 <= (SELECT max(trade_ms) FROM ticks) - 10000
+GROUP BY symbol, window_start_ms
+"""
+
+# DuckDB statement of stream_late_drop_count.
+STREAM_LATE_DROP_COUNT_SQL = _WATERMARKED_SQL + """
+SELECT symbol, count(*) AS dropped, max(watermark - trade_ms) AS max_behind_ms FROM judged WHERE late GROUP BY symbol
+"""
+
+# DuckDB statement of average_pipeline in event mode: one micro-batch, so nothing is late.
+AVERAGE_PIPELINE_SQL = common.CHECKED_MESSAGES_SQL + """
+, ticks AS (SELECT symbol, price, trade_ms, trade_ms // 5000 * 5000 AS window_start_ms FROM checked
+            WHERE json_ok AND price IS NOT NULL AND trade_time IS NOT NULL)
+SELECT symbol, window_start_ms, sum(price) / count(*) AS average, count(*) AS n,
+       (window_start_ms + 5000) / 1000.0 AS timestamps
+FROM ticks WHERE window_start_ms + 5000 <= (SELECT max(trade_ms) FROM ticks) - 10000
+GROUP BY symbol, window_start_ms
+"""
