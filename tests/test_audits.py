@@ -83,6 +83,13 @@ def same_rows(spark_df, con, sql):
     (feed.producer_silence_gaps, feed.PRODUCER_SILENCE_GAPS_SQL),
     (feed.heavy_hitter_symbols_approx, feed.HEAVY_HITTER_SYMBOLS_SQL),
     (feed.topic_read, feed.TOPIC_READ_SQL),
+    (feed.tick_quarantine, feed.TICK_QUARANTINE_SQL),
+    (feed.tick_project, feed.TICK_PROJECT_SQL),
+    (feed.trade_time_normalize, feed.TRADE_TIME_NORMALIZE_SQL),
+    (feed.reject_summary, feed.REJECT_SUMMARY_SQL),
+    (streams.stream_reject_counts, feed.STREAM_REJECT_COUNTS_SQL),
+    (feed.oversized_messages, feed.OVERSIZED_MESSAGES_SQL),
+    (feed.retried_sends, feed.RETRIED_SENDS_SQL),
     (feed.minute_bars, feed.MINUTE_BARS_SQL),
     (feed.price_jumps, feed.PRICE_JUMPS_SQL),
     (store.latest_per_key, store.LATEST_PER_KEY_SQL),

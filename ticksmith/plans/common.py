@@ -58,19 +58,22 @@ def valid(spark: SparkSession, data_dir: str, columns: Sequence[str],
 
 # DuckDB statement of the checked messages (one row per message id, typed
 # fields and reject_reason, all fields required, UTC), as a WITH clause that
-# ends in a relation named checked. DuckDB's JSON reader rejects NaN and
-# Infinity literals outright, so such bodies are bad_json here and bad_price
-# in the jobs; no valid tick differs.
+# ends in a relation named checked. DuckDB's JSON reader rejects bare NaN and
+# Infinity values, which Spark's reader takes as numbers, so they are read as
+# null here: both engines then find the body well-formed and its price unusable.
 CHECKED_MESSAGES_SQL = r"""
 WITH m AS (
   SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset",
          "timestamp" AS message_time, value, TRY(decode(value)) AS body
   FROM tick_messages),
-j AS (
-  SELECT *, CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS obj
+n AS (
+  SELECT *, regexp_replace(body, '(:\s*)[-+]?(NaN|Infinity)(\s*[,}\]])', '\1null\3', 'g') AS body_n
   FROM m),
+j AS (
+  SELECT *, CASE WHEN json_valid(body_n) THEN CASE WHEN json_type(body_n) = 'OBJECT' THEN body_n END END AS obj
+  FROM n),
 t AS (
-  SELECT topic, "partition", "offset", message_time, value, obj IS NOT NULL AS json_ok,
+  SELECT topic, "partition", "offset", message_time, value, obj IS NOT NULL AS json_ok, body,
          CASE WHEN json_type(obj, '$.symbol') = 'VARCHAR' THEN json_extract_string(obj, '$.symbol') END AS symbol,
          json_type(obj, '$.price') AS pk, json_extract_string(obj, '$.price') AS ptext,
          json_type(obj, '$.last_trade_time') AS tk, json_extract_string(obj, '$.last_trade_time') AS ttext,
@@ -94,7 +97,7 @@ c AS (
               THEN try_strptime(ttext, '%Y-%m-%d %H:%M:%S') END AS trade_time
   FROM t),
 checked AS (
-  SELECT topic, "partition", "offset", message_time, value, json_ok, symbol,
+  SELECT topic, "partition", "offset", message_time, value, json_ok, symbol, body,
          CASE WHEN isfinite(p0) THEN p0 END AS price, trade_time, has_trace, trace_id, parent_span_id, sampled,
          CASE WHEN NOT json_ok THEN 'bad_json'
               WHEN symbol IS NULL OR symbol = '' THEN 'bad_symbol'

@@ -382,3 +382,44 @@ SYMBOL_SPELLING_VARIANTS_SQL = common.CHECKED_MESSAGES_SQL + f"""
 SELECT canonical, spelling, messages FROM spellings
 WHERE canonical IN (SELECT canonical FROM spellings GROUP BY canonical HAVING count(*) >= 2)
 """
+
+# DuckDB statement of tick_quarantine (all fields required, UTC).
+TICK_QUARANTINE_SQL = common.CHECKED_MESSAGES_SQL + """
+SELECT topic, "partition", "offset", reject_reason, symbol, price, trade_time FROM checked
+"""
+
+# DuckDB statement of tick_project.
+TICK_PROJECT_SQL = common.CHECKED_MESSAGES_SQL + """
+SELECT topic, "partition", "offset", symbol, price FROM checked WHERE json_ok
+"""
+
+# DuckDB statement of trade_time_normalize (UTC).
+TRADE_TIME_NORMALIZE_SQL = common.CHECKED_MESSAGES_SQL + """
+SELECT topic, "partition", "offset", trade_time FROM checked WHERE json_ok
+"""
+
+# DuckDB statement of reject_summary.
+REJECT_SUMMARY_SQL = common.CHECKED_MESSAGES_SQL + """
+SELECT topic, coalesce(reject_reason, 'ok') AS outcome, count(*) AS messages, count(DISTINCT symbol) AS symbols
+FROM checked GROUP BY ALL
+"""
+
+# DuckDB statement of the final counts of stream_reject_counts.
+STREAM_REJECT_COUNTS_SQL = common.CHECKED_MESSAGES_SQL + """
+SELECT coalesce(reject_reason, 'ok') AS outcome, count(*) AS messages FROM checked GROUP BY ALL
+"""
+
+# DuckDB statement of oversized_messages with a 1024-byte limit.
+OVERSIZED_MESSAGES_SQL = common.CHECKED_MESSAGES_SQL + """
+SELECT topic, "partition", "offset", CAST(octet_length(value) AS INTEGER) AS bytes,
+       coalesce(reject_reason, 'ok') AS outcome
+FROM checked WHERE octet_length(value) > 1024
+"""
+
+# DuckDB statement of retried_sends.
+RETRIED_SENDS_SQL = common.CHECKED_MESSAGES_SQL + """
+SELECT topic, arg_min("partition", (message_time, "partition", "offset")) AS first_partition,
+       arg_min("offset", (message_time, "partition", "offset")) AS first_offset, count(*) AS copies,
+       (epoch_us(max(message_time)) - epoch_us(min(message_time))) // 1000 AS span_ms
+FROM checked WHERE json_ok GROUP BY topic, value HAVING count(*) > 1
+"""
