@@ -69,6 +69,7 @@ def same_rows(spark_df, con, sql):
     (quotes.quote_status_summary, quotes.QUOTE_STATUS_SUMMARY_SQL),
     (quotes.quote_symbol_mismatch, quotes.QUOTE_SYMBOL_MISMATCH_SQL),
     (quotes.quote_average_by_symbol, quotes.QUOTE_AVERAGE_BY_SYMBOL_SQL),
+    (quotes.quote_vs_last_tick, quotes.QUOTE_VS_LAST_TICK_SQL),
     (feed.symbol_sum_count, feed.SYMBOL_SUM_COUNT_SQL),
     (feed.symbol_average, feed.SYMBOL_AVERAGE_SQL),
     (feed.window_average, feed.WINDOW_AVERAGE_SQL),

@@ -164,3 +164,24 @@ SELECT request_id, symbol, trade_time, price, trace_id,
        substr(md5(trace_id || ':fetch_price_and_sent'), 1, 16) AS parent_span_id, true AS is_sampled
 FROM ids
 """
+
+_CANONICAL = "upper(regexp_replace({c}, '^[\\s\\x{{200B}}\\x{{200C}}\\x{{200D}}\\x{{FEFF}}]+|[\\s\\x{{200B}}\\x{{200C}}\\x{{200D}}\\x{{FEFF}}]+$', '', 'g'))"
+
+
+def _quote_vs_last_tick_sql() -> str:
+    from .common import CHECKED_MESSAGES_SQL
+    return CHECKED_MESSAGES_SQL + f"""
+, last_ticks AS (SELECT {_CANONICAL.format(c="symbol")} AS canonical, trade_time,
+               arg_max(price, ("offset", "partition", topic)) AS price
+        FROM checked WHERE reject_reason IS NULL GROUP BY 1, 2),
+quoted AS (SELECT *, {_CANONICAL.format(c="symbol")} AS canonical FROM ({QUOTE_INGEST_SQL}))
+SELECT q.request_id, q.symbol, q.canonical, q.trade_time AS quote_time, q.price AS quote_price,
+       k.trade_time AS tick_time, k.price AS tick_price,
+       (epoch_us(q.trade_time) - epoch_us(k.trade_time)) // 1000 AS lag_ms,
+       CASE WHEN k.price <> 0 THEN (q.price - k.price) / abs(k.price) END AS divergence
+FROM quoted q ASOF LEFT JOIN last_ticks k ON q.canonical = k.canonical AND q.trade_time >= k.trade_time
+"""
+
+
+# DuckDB statement of quote_vs_last_tick, with DuckDB's own as-of join.
+QUOTE_VS_LAST_TICK_SQL = _quote_vs_last_tick_sql()
