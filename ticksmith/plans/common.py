@@ -14,6 +14,12 @@ from ..sources import tables, tick_table
 from ..sources.tables import MESSAGE_ID
 
 
+# Session setting: "true" declares that the captured topic holds each message
+# once (a live Kafka topic, or a capture already cleaned), so jobs skip the
+# shuffle that drops copies. Off by default.
+UNIQUE_MESSAGES = "spark.ticksmith.uniqueMessages"
+
+
 def messages(spark: SparkSession, data_dir: str, topics: Iterable[str] | None = None) -> DataFrame:
     """Raw captured messages, one row per message id, with the broker time as ``message_time``.
 
@@ -22,8 +28,10 @@ def messages(spark: SparkSession, data_dir: str, topics: Iterable[str] | None =
     whatever the layout of the captured files.
     """
     raw = tables.select_topics(tables.tick_messages(spark, data_dir), topics)
-    return (tables.one_per_message(raw.select("value", "topic", "partition", "offset", "timestamp"))
-            .withColumnRenamed("timestamp", "message_time"))
+    rows = raw.select("value", "topic", "partition", "offset", "timestamp")
+    if spark.conf.get(UNIQUE_MESSAGES, "false").lower() != "true":
+        rows = tables.one_per_message(rows)
+    return rows.withColumnRenamed("timestamp", "message_time")
 
 
 def new_tick_table(spark: SparkSession, data_dir: str, label: str, with_snapshot: bool = True) -> str:
