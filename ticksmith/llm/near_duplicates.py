@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ticksmith.llm import textbytes
 from ticksmith.llm.components import components
-from ticksmith.llm.frames import checkpoint, whole_groups
+from ticksmith.llm.frames import checkpoint, map_arrow, whole_groups
 
 WORDS = 5
 CHUNKS, CHUNK_VALUES, CHUNK_ERRORS = 5, 5, 2
@@ -48,20 +48,21 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     have no component.
     """
     texts = documents.select("doc_id", "text")
-    signed = checkpoint(texts.mapInArrow(
+    signed = checkpoint(texts.transform(
+        map_arrow,
         _sign, "doc_id long, n_shingles long, set_a long, set_b long, signature binary"))
     sets = checkpoint(signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b", "n_shingles")
                       .agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")))
     groups = _candidates(sets)
     nodes = groups.select("node").distinct()
-    full = texts.join(nodes, F.col("doc_id") == F.col("node"), "left_semi").mapInArrow(_full_sets, "node long, shingles binary")
+    full = texts.join(nodes, F.col("doc_id") == F.col("node"), "left_semi").transform(map_arrow, _full_sets, "node long, shingles binary")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, "block", 1):
             yield _compare(rows, percent)
 
     links = (groups.join(full, "node").repartition("block").sortWithinPartitions("block")
-             .mapInArrow(compare, "a long, b long"))
+             .transform(map_arrow, compare, "a long, b long"))
     classes = components(links)
     found = checkpoint(sets.join(classes, "node", "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component", "node").alias("component_id")))
@@ -73,7 +74,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
 
 def _candidates(sets: DataFrame) -> DataFrame:
     """(block, node): groups of at most about BLOCK texts that cover every pair with a common key."""
-    keys = sets.select("node", "signature").mapInArrow(_keys, "key long, node long")
+    keys = sets.select("node", "signature").transform(map_arrow, _keys, "key long, node long")
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("hub")).where("size > 1")
     members = checkpoint(keys.join(shared, "key"))
     clusters = checkpoint(components(members.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticksmith.llm import textbytes
+from ticksmith.llm.frames import map_arrow
 from ticksmith.llm.word_tokens import WordTokens
 
 END_OF_DOCUMENT = (1).to_bytes(4, "little")
@@ -57,7 +58,7 @@ def pack(documents: DataFrame, vocabulary: str, longest: int = 2048) -> DataFram
                 names=["doc_id", "start", "length", "tokens", "doc_tokens", "bucket"])
 
     return (documents.select("doc_id", "text")
-            .mapInArrow(split, "doc_id long, start long, length long, tokens binary, doc_tokens long, bucket long")
+            .transform(map_arrow, split, "doc_id long, start long, length long, tokens binary, doc_tokens long, bucket long")
             .withColumn("sequence_id", F.monotonically_increasing_id())
             .withColumn("offset", F.lit(0).cast("long")))
 

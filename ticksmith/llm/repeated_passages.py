@@ -26,11 +26,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticksmith.llm import textbytes
-from ticksmith.llm.frames import whole_groups
+from ticksmith.llm.frames import map_arrow, whole_groups
 
 LENGTH = 100
 SAMPLE = 24
-SEGMENT = 1 << 21
+SEGMENT = 1 << 20
 
 _RUN = "sample long, run long, doc_id long, start long, strings long, state long"
 _FIRST, _REPEATED, _UNCLEAR = 0, 1, 2
@@ -48,9 +48,9 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in textbytes.chunks(batches):
             yield from _runs(batch, length)
 
-    sampled = (texts.mapInArrow(runs, _RUN)
+    sampled = (texts.transform(map_arrow, runs, _RUN)
                .repartition("sample").sortWithinPartitions("sample", "run", "doc_id", "start"))
-    judged = sampled.mapInArrow(_judge, _RUN)
+    judged = sampled.transform(map_arrow, _judge, _RUN)
     unclear = (judged.where(F.col("state") == _UNCLEAR).groupBy("doc_id")
                .agg(F.collect_list(F.struct("sample", "start", "strings")).alias("runs")))
 
@@ -62,9 +62,9 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         for rows in whole_groups(batches, "sample", 20_000):
             yield _compare(rows, length)
 
-    compared = (texts.join(unclear, "doc_id").mapInArrow(cut, "sample long, doc_id long, start long, bytes binary")
+    compared = (texts.join(unclear, "doc_id").transform(map_arrow, cut, "sample long, doc_id long, start long, bytes binary")
                 .repartition("sample").sortWithinPartitions("sample")
-                .mapInArrow(compare, "doc_id long, start long, strings long"))
+                .transform(map_arrow, compare, "doc_id long, start long, strings long"))
     repeated = judged.where(F.col("state") == _REPEATED).select("doc_id", "start", "strings")
     return (repeated.unionByName(compared).groupBy("doc_id")
             .agg(F.collect_list(F.struct("start", (F.col("start") + F.col("strings") + (length - 1)).alias("end")))
@@ -85,7 +85,7 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         for batch in textbytes.chunks(batches):
             yield _remove(batch)
 
-    return joined.mapInArrow(remove, f"{fields}, n_bytes long, n_removed long, n_spans long, kept binary")
+    return joined.transform(map_arrow, remove, f"{fields}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def cut_repeats(documents: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def cut_repeats(documents: DataFrame) -> DataFrame:
             yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
 
     cut = (without_repeats(documents).withColumn("text", F.col("kept")).select(documents.columns)
-           .mapInArrow(decode, documents.schema))
+           .transform(map_arrow, decode, documents.schema))
     return cut.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in documents.columns else cut
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticksmith.llm import textbytes
-from ticksmith.llm.frames import checkpoint
+from ticksmith.llm.frames import checkpoint, map_arrow
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
@@ -74,7 +74,7 @@ def mix_sources(documents: DataFrame) -> DataFrame:
                 [batch.column("doc_id"), batch.column("source"), pa.array(textbytes.word_counts(batch.column("text")))],
                 names=["doc_id", "source", "size"])
 
-    sized = checkpoint(documents.select("doc_id", "source", "text").mapInArrow(measure, "doc_id long, source string, size long"))
+    sized = checkpoint(documents.select("doc_id", "source", "text").transform(map_arrow, measure, "doc_id long, source string, size long"))
     sources = checkpoint(rates(word_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))))
     sources = sources.select(F.col("source").alias("_source"), "source_size", "target", "rate")
     random = (F.pmod(F.xxhash64("doc_id", "size"), F.lit(1 << 40)) + 0.5) / float(1 << 40)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticksmith.llm import textbytes
+from ticksmith.llm.frames import map_arrow
 
 THRESHOLD = 0.7
 SAMPLE_DOCUMENTS = 20_000
@@ -93,7 +94,7 @@ def train(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPL
     if not all(share):
         return SentenceModel(np.empty(0, np.uint64), np.empty(0), -50.0)
     lift = (F.col("toxic") / share[1]) / ((F.col("clean") + 1) / share[0])
-    chosen = (texts.mapInArrow(_count_features, "feature long, toxic long, clean long").groupBy("feature")
+    chosen = (texts.transform(map_arrow, _count_features, "feature long, toxic long, clean long").groupBy("feature")
               .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
               .where((F.col("toxic") >= 3) & (lift > 2))
               .orderBy(F.desc(F.col("toxic") * F.log(lift)), "feature").limit(MOST_FEATURES).select("feature").toArrow())
@@ -109,7 +110,7 @@ def train(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPL
                  *(pa.array([x[a:b].tolist() for a, b in zip(bounds, bounds[1:])], pa.list_(pa.int64())) for x in (sentence, feature))],
                 names=["toxic", "total", "sentences", "features"])
 
-    rows = texts.mapInArrow(find, "toxic long, total long, sentences array<long>, features array<long>").toArrow()
+    rows = texts.transform(map_arrow, find, "toxic long, total long, sentences array<long>, features array<long>").toArrow()
     return _fit(rows.combine_chunks(), wanted, {kind: totals[kind] / share[kind] for kind in (0, 1)})
 
 
@@ -183,7 +184,7 @@ def score(documents: DataFrame, model: SentenceModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores), pa.array(spots, spot)],
                                              names=[*batch.schema.names, "score", "sentences"])
 
-    return documents.mapInArrow(judge, f"{fields}, score double, sentences array<struct<start: long, end: long, score: double>>")
+    return documents.transform(map_arrow, judge, f"{fields}, score double, sentences array<struct<start: long, end: long, score: double>>")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -11,7 +11,7 @@ import re
 import numpy as np
 
 _PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
-_KEPT_WORDS = 500_000
+_KEPT_WORDS = 250_000
 
 
 def _byte_letters() -> dict[int, str]:
