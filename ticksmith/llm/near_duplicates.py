@@ -79,15 +79,18 @@ def _candidates(sets: DataFrame) -> DataFrame:
     members = checkpoint(keys.join(shared, "key"))
     clusters = checkpoint(components(members.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()))
     sizes = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("texts"))
-    clusters = clusters.join(sizes, "component")
-    small = clusters.where(F.col("texts") <= BLOCK).select(F.xxhash64("component").alias("block"), "node")
-    # a larger cluster is compared key by key, and a key with many texts in pairs of blocks
-    large = (members.join(clusters.where(F.col("texts") > BLOCK).select("node"), "node")
-             .withColumn("parts", F.ceil(F.col("size") / BLOCK).cast("int"))
-             .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select(F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("block"), "node"))
-    return small.unionByName(large)
+    parts = lambda size: F.ceil(F.col(size) / BLOCK).cast("int")
+    located = members.join(clusters, "node").withColumn("parts", parts("size"))
+    # a cluster is compared as a whole or key by key, whichever sends fewer sets
+    sizes = (sizes.join(located.groupBy("component").agg(F.sum("parts").alias("by_key")), "component")
+             .withColumn("whole", F.col("texts") * parts("texts") <= F.col("by_key")))
+    whole = clusters.join(sizes.where("whole"), "component").select("node", F.col("component").alias("unit"), parts("texts").alias("parts"))
+    keyed = located.join(sizes.where("not whole").select("component"), "component").select("node", F.col("key").alias("unit"), "parts")
+    # a unit of several parts is compared in pairs of parts
+    return (whole.unionByName(keyed)
+            .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .select(F.xxhash64("unit", F.least("part", "other"), F.greatest("part", "other")).alias("block"), "node"))
 
 
 def shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
