@@ -129,3 +129,13 @@ def test_stamp_text_reads_back_to_stamp_ms(spark):
     for r in rows:
         local = dt.datetime.strptime(r.stamp_text, "%Y-%m-%d %H:%M:%S").replace(tzinfo=ZoneInfo("America/New_York"))
         assert int(local.timestamp()) * 1000 == r.stamp_ms // 1000 * 1000
+
+
+def test_text_after_the_object_is_bad_json(spark):
+    # Bodies made up for the test; only the last three hold exactly one object.
+    tick = '{"symbol": "A", "price": 1, "last_trade_time": 5}'
+    bodies = [tick + ' {"x": 2}', tick + "}", tick + " junk }", tick + "],[" + tick, tick + ',"z":{}',
+              tick, " " + tick + "\n", '{"symbol": "A}", "price": 1, "last_trade_time": 5, "more": {"a": NaN}}']
+    frame = spark.createDataFrame([(i, b.encode()) for i, b in enumerate(bodies)], "i int, value binary")
+    reasons = [r.reject_reason for r in M.check(frame).orderBy("i").collect()]
+    assert reasons == ["bad_json"] * 5 + [None] * 3

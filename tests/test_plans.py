@@ -41,13 +41,6 @@ def test_window_average_shuffles_twice(spark):
     assert text.count("Exchange hashpartitioning") == 2
 
 
-def test_declared_unique_messages_skip_the_copy_shuffle(spark):
-    from ticksmith.plans import common
-    d = sf_dir("sf0.001")
-    with_copies = plan(feed.symbol_average(spark, d)).count("Exchange hashpartitioning")
-    spark.conf.set(common.UNIQUE_MESSAGES, "true")
-    try:
-        without = plan(feed.symbol_average(spark, d)).count("Exchange hashpartitioning")
-    finally:
-        spark.conf.unset(common.UNIQUE_MESSAGES)
-    assert (with_copies, without) == (2, 1)
+def test_copies_are_dropped_by_hash_on_narrow_columns(spark):
+    for job in (feed.symbol_average, feed.window_average):
+        assert "SortAggregate" not in plan(job(spark, sf_dir("sf0.001")))

@@ -73,20 +73,76 @@ def test_restart_emits_no_window_twice(spark, tmp_path):
     assert spark.read.parquet(target).count() == first
 
 
-def test_arrival_averages_job_publishes_one_message_per_batch_and_symbol(spark, tmp_path):
-    feed = str(tmp_path / "feed")
+def test_a_slice_spread_over_batches_and_a_restart_is_published_once(spark, tmp_path):
+    feed, out, ckpt = (str(tmp_path / n) for n in ("feed", "out", "ck"))
+    # Made-up prices of one symbol: the slice from 5 s on comes in three micro-batches and two runs.
+    parts = [[(0, 10), (5000, 20)], [(6000, 40)], [(9999, 60), (10000, 5)], [(12000, 7)]]
+    offset = 0
+    for number, part in enumerate(parts):
+        rows = message_rows([tick_body("A", 0, p) for _, p in part], start_offset=offset, times=[ms(t) for t, _ in part])
+        offset += len(part)
+        spark.createDataFrame(rows, schemas.MESSAGE).coalesce(1).write.mode("append").parquet(feed)
+        if number != 0:
+            source = spark.readStream.schema(schemas.MESSAGE).option("maxFilesPerTrigger", 1).parquet(feed)
+            _run(jobs.arrival_averages_job(spark, source, out, ckpt))
+    jobs.publish_open_slices(spark, out, ckpt)
+    rows = spark.read.parquet(out)
+    got = sorted((r.timestamps - T0_MS / 1000, r.average, r.n) for r in rows.collect())
+    assert got == [(5.0, 10.0, 1), (10.0, 40.0, 3), (15.0, 6.0, 2)]
+
+
+def test_jobs_do_not_depend_on_the_batch_split(spark, tmp_path):
+    """Copies in other files than their twins, files in reverse time order, six micro-batches in one run."""
+    from ticksmith.plans import feed as feed_plans
+    d, feed = sf_dir("odd"), str(tmp_path / "feed")
+    raw = tables.tick_messages(spark, d).withColumn("part", F.expr("ntile(5) over (order by timestamp desc)")).persist()
+    for part in range(1, 6):
+        raw.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(feed)
+    raw.where("offset % 3 = 0").drop("part").coalesce(1).write.mode("append").parquet(feed)
+    split = lambda folder: spark.readStream.schema(schemas.MESSAGE).option("maxFilesPerTrigger", 1).parquet(folder)
+    clean = str(tmp_path / "clean")
+    _run(jobs.clean_topic_job(split(feed), clean, str(tmp_path / "ck0")))
+    source = spark.readStream.schema(schemas.MESSAGE).option("maxFilesPerTrigger", 8).parquet(clean)
+    counts, latest, topic, rejects = (str(tmp_path / n) for n in ("counts", "latest", "topic", "rejects"))
+    _run(jobs.reject_counts_job(spark, source, counts, str(tmp_path / "ck1")))
+    _run(jobs.last_price_job(spark, source, latest, str(tmp_path / "ck2")))
+    _run(jobs.publish_job(spark, source, topic, rejects, str(tmp_path / "ck3")))
+    expect = {r.outcome: r.n for r in feed_plans.reject_summary(spark, d).groupBy("outcome").agg(F.sum("messages").alias("n")).collect()}
+    assert {r.outcome: r.messages for r in jobs.latest_by_batch(spark, counts, "outcome").collect()} == expect
+    assert spark.read.parquet(topic).count() == expect["ok"]
+    assert spark.read.parquet(rejects).count() == sum(expect.values()) - expect["ok"]
+    assert sorted(jobs.latest_by_batch(spark, latest, "symbol").collect()) == sorted(streams.stream_last_price_per_symbol(spark, d).collect())
+
+
+def test_late_ticks_are_dropped_in_one_run_of_many_batches(spark, tmp_path):
+    feed, target = str(tmp_path / "feed"), str(tmp_path / "averages")
     off = 0
     for b in range(len(BATCHES)):
         _write_batch_file(spark, feed, b, off)
         off += len(BATCHES[b])
     source = spark.readStream.schema(schemas.MESSAGE).option("maxFilesPerTrigger", 1).parquet(feed)
-    _run(jobs.arrival_averages_job(spark, source, str(tmp_path / "out"), str(tmp_path / "rej"), str(tmp_path / "ck")))
-    out = spark.read.parquet(str(tmp_path / "out"))
-    got = sorted((r.symbol, r.average, r.n) for r in out.collect())
-    assert got == sorted([("AAPL", 110.0, 3), ("AMZN", 30.0, 1), ("AAPL", 90.0, 1), ("AMZN", 31.5, 2),
-                          ("AAPL", 50.0, 1), ("AAPL", 60.0, 1), ("AAPL", 40.0, 1)])
-    parsed = out.select(F.from_json("value", "symbol string, average double, timestamps double").alias("v"), "batch_start")
-    assert parsed.where(F.col("v.timestamps") != F.unix_micros("batch_start") / 1e6 + 5).count() == 0
+    q = jobs.event_window_averages_job(spark, source, target, str(tmp_path / "ck"))
+    _run(q)
+    assert jobs.dropped_by_watermark(q) == 1
+    got = {(r.symbol, r.window_start_ms - T0_MS): (r.average, r.n) for r in spark.read.parquet(target).collect()}
+    assert got[("AAPL", 0)] == (100.0, 3)
+
+
+def test_a_quote_batch_without_ticks_does_not_stop_the_job(spark, tmp_path):
+    feed, target = str(tmp_path / "quotes"), str(tmp_path / "topic")
+    # Made-up responses: an outage, then a good one.
+    for request, status, body in ((1, 500, "down"), (2, 200, '[{"lastSalePrice": 3.5}]')):
+        rows = [(request, "A", ms(request), status, "application/json", body, 5)]
+        spark.createDataFrame(rows, schemas.QUOTE_RESPONSE).coalesce(1).write.mode("append").parquet(feed)
+        source = spark.readStream.schema(schemas.QUOTE_RESPONSE).parquet(feed)
+        _run(jobs.quote_publish_job(spark, source, target, str(tmp_path / "ck")))
+    assert spark.read.schema("key binary, value binary").parquet(target).count() == 1
+
+
+def test_kafka_sink_options_keep_keys_in_order():
+    from ticksmith.sources import topics
+    opts = topics.kafka_sink_options("averages", "broker:9092")
+    assert opts["topic"] == "averages" and opts["kafka.enable.idempotence"] == "true"
 
 
 def test_storage_job_is_independent_of_batch_split_and_replays(spark, tmp_path):
@@ -95,7 +151,7 @@ def test_storage_job_is_independent_of_batch_split_and_replays(spark, tmp_path):
     tick_table.create(spark, "tests_stream", "ticks", location)
     tick_table.append(store_plans.store.snapshot_versions(tables.tick_store(spark, d)), location)
     feed = str(tmp_path / "feed")
-    raw = tables.tick_messages(spark, d)
+    raw = tables.one_per_message(tables.tick_messages(spark, d))
     raw.repartition(4, "topic", "partition", "offset").write.parquet(feed)
     source = spark.readStream.schema(schemas.MESSAGE).option("maxFilesPerTrigger", 1).parquet(feed)
     ckpt = str(tmp_path / "ckpt")
@@ -149,7 +205,7 @@ def test_topic_write_keys_each_symbol_to_one_partition(spark, tmp_path):
     from ticksmith.plans import feed as feed_plans
     d = sf_dir("odd")
     target = str(tmp_path / "topic")
-    source = tables.tick_messages_stream(spark, d)
+    source = streams.clean_topic(spark, d, str(tmp_path / "clean"))
     _run(jobs.publish_job(spark, source, target, str(tmp_path / "q"), str(tmp_path / "ck")))
     out = spark.read.parquet(target)
     assert out.count() == feed_plans.tick_quarantine(spark, d).where("reject_reason is null").count()
@@ -180,6 +236,7 @@ def test_kafka_source_options_read_whole_topics():
     from ticksmith.sources import topics
     opts = topics.kafka_options("broker:9092", ["ticks", "ticks_traced"])
     assert opts["subscribe"] == "ticks,ticks_traced" and opts["startingOffsets"] == "earliest"
+    assert opts["failOnDataLoss"] == "true"
 
 
 @pytest.mark.parametrize("seed", [3, 11])
@@ -218,7 +275,7 @@ def test_streaming_job_matches_replay_on_random_batches(spark, tmp_path, seed):
 def test_running_state_survives_restart_and_batch_split(spark, tmp_path):
     from ticksmith.plans import feed as feed_plans
     d = sf_dir("odd")
-    raw = tables.tick_messages(spark, d)
+    raw = tables.one_per_message(tables.tick_messages(spark, d))
     feed_dir = str(tmp_path / "feed")
     first = F.col("timestamp") < F.lit("2026-02-05 00:00:00").cast("timestamp")
     counts, latest = str(tmp_path / "counts"), str(tmp_path / "latest")

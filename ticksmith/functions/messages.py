@@ -34,6 +34,8 @@ JSON_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+JSON_OPTIONS_PLAIN = {k: v for k, v in JSON_OPTIONS.items() if k != "columnNameOfCorruptRecord"}
+
 _TEXT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _JSON_SPACE = " \t\r\n"
@@ -50,6 +52,19 @@ def _json_kind(field: Column) -> Column:
     return F.schema_of_variant(field)
 
 
+def one_value(text: Column, close: str) -> Column:
+    """Whether JSON text that starts a value and ends with ``close`` holds nothing after that value.
+
+    Spark's reader stops at the end of the first value. If the first ``close`` is the last character,
+    nothing can follow. Other text is read once more as a member of an object, whose next member is
+    found only if the text before it is one whole value.
+    """
+    trimmed = F.btrim(text, F.lit(_JSON_SPACE))
+    wrapped = F.from_json(F.concat(F.lit('{"body":'), text, F.lit(',"end":1}')), "map<string,string>", JSON_OPTIONS_PLAIN)
+    return F.when(F.instr(trimmed, close) == F.length(trimmed), F.lit(True)).otherwise(
+        F.coalesce(F.map_keys(wrapped) == F.array(F.lit("body"), F.lit("end")), F.lit(False)))
+
+
 def decode(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the decoded body to each message.
 
@@ -71,7 +86,8 @@ def decode(messages: DataFrame, value_col: str = "value") -> DataFrame:
             & F.col("_body").isNotNull()
             & F.col("_body._corrupt_record").isNull()
             & trimmed.startswith("{")
-            & trimmed.endswith("}"),
+            & trimmed.endswith("}")
+            & one_value(text, "}"),
             F.lit(False),
         ),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ids import sampled_at, span_id_for, trace_id_for
-from ..functions.messages import epoch_ms, keep
+from ..functions.messages import epoch_ms, keep, one_value
 
 _SPACE = " \t\r\n"
 
@@ -21,7 +21,7 @@ def _parsed(body: Column) -> Column:
     """The body as an array of VARIANT elements, null unless it is exactly one JSON array."""
     trimmed = F.btrim(body, F.lit(_SPACE))
     arr = F.from_json(body, "array<variant>", {"allowSingleQuotes": "false"})
-    return F.when(trimmed.startswith("[") & trimmed.endswith("]"), arr)
+    return F.when(trimmed.startswith("[") & trimmed.endswith("]") & one_value(body, "]"), arr)
 
 
 def with_first_quote(responses: DataFrame) -> DataFrame:

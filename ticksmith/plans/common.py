@@ -14,12 +14,6 @@ from ..sources import tables, tick_table
 from ..sources.tables import MESSAGE_ID
 
 
-# Session setting: "true" declares that the captured topic holds each message
-# once (a live Kafka topic, or a capture already cleaned), so jobs skip the
-# shuffle that drops copies. Off by default.
-UNIQUE_MESSAGES = "spark.ticksmith.uniqueMessages"
-
-
 def messages(spark: SparkSession, data_dir: str, topics: Iterable[str] | None = None) -> DataFrame:
     """Raw captured messages, one row per message id, with the broker time as ``message_time``.
 
@@ -29,9 +23,17 @@ def messages(spark: SparkSession, data_dir: str, topics: Iterable[str] | None =
     """
     raw = tables.select_topics(tables.tick_messages(spark, data_dir), topics)
     rows = raw.select("value", "topic", "partition", "offset", "timestamp")
-    if spark.conf.get(UNIQUE_MESSAGES, "false").lower() != "true":
-        rows = tables.one_per_message(rows)
-    return rows.withColumnRenamed("timestamp", "message_time")
+    return tables.one_per_message(rows).withColumnRenamed("timestamp", "message_time")
+
+
+def _decoded(spark: SparkSession, data_dir: str, require: Iterable[str], tz: str) -> DataFrame:
+    """Every captured row decoded and checked, copies included.
+
+    Callers select a few typed columns and drop copies with ``distinct``: copies agree in every
+    column, and a distinct of narrow columns is a hash aggregate, so no body is sorted or shuffled.
+    """
+    raw = tables.tick_messages(spark, data_dir).select("value", "topic", "partition", "offset", "timestamp")
+    return M.check(raw.withColumnRenamed("timestamp", "message_time"), require, tz)
 
 
 def new_tick_table(spark: SparkSession, data_dir: str, label: str, with_snapshot: bool = True) -> str:
@@ -54,14 +56,15 @@ def distinct_checked(spark: SparkSession, data_dir: str, columns: Sequence[str],
                      require: Iterable[str] = M.ALL_FIELDS, tz: str = "UTC") -> DataFrame:
     """One row per message with the id, ``reject_reason`` and ``columns``."""
     cols = [c for c in columns if c not in MESSAGE_ID and c != "reject_reason"]
-    return checked(spark, data_dir, require, tz).select(*MESSAGE_ID, "reject_reason", *cols)
+    return _decoded(spark, data_dir, require, tz).select(*MESSAGE_ID, "reject_reason", *cols).distinct()
 
 
 def valid(spark: SparkSession, data_dir: str, columns: Sequence[str],
           require: Iterable[str] = M.ALL_FIELDS, tz: str = "UTC") -> DataFrame:
     """One row per valid message with the id and ``columns``."""
     cols = [c for c in columns if c not in MESSAGE_ID]
-    return M.keep(checked(spark, data_dir, require, tz), F.col("reject_reason").isNull(), [*MESSAGE_ID, *cols])
+    ticks = M.keep(_decoded(spark, data_dir, require, tz), F.col("reject_reason").isNull(), [*MESSAGE_ID, *cols])
+    return ticks.distinct()
 
 
 # DuckDB statement of the checked messages (one row per message id, typed

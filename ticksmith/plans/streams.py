@@ -27,12 +27,19 @@ def run_to_end(query) -> None:
         raise query.exception()
 
 
+def clean_topic(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """The captured topics as a stream that holds each message once."""
+    target = root + "-messages"
+    run_to_end(jobs.clean_topic_job(tables.tick_messages_stream(spark, data_dir), target, target + "-checkpoint"))
+    return spark.readStream.schema(schemas.MESSAGE).parquet(target)
+
+
 def run_storage(spark: SparkSession, data_dir: str, label: str, traced: bool = False) -> dict:
     """Run the storage job over the whole captured topic into a table holding the snapshot."""
     location = common.new_tick_table(spark, data_dir, label)
     paths = {"table": location, "quarantine": location + "-quarantine",
              "checkpoint": location + "-checkpoint", "spans": location + "-spans" if traced else None}
-    source = tables.tick_messages_stream(spark, data_dir)
+    source = clean_topic(spark, data_dir, location)
     run_to_end(jobs.storage_job(spark, source, location, paths["quarantine"], paths["checkpoint"],
                           spans=paths["spans"]))
     return paths
@@ -52,8 +59,10 @@ def store_traced_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_batch_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Averages job: per-symbol mean of each 5-second arrival batch, published and read back."""
     root = run_path(spark, "averages")
-    source = tables.tick_messages_stream(spark, data_dir)
-    run_to_end(jobs.arrival_averages_job(spark, source, root + "/topic", root + "/quarantine", root + "/checkpoint"))
+    source = clean_topic(spark, data_dir, root)
+    run_to_end(jobs.quarantine_job(source, root + "/quarantine", root + "/quarantine-checkpoint", ("price",)))
+    run_to_end(jobs.arrival_averages_job(spark, source, root + "/topic", root + "/checkpoint"))
+    jobs.publish_open_slices(spark, root + "/topic", root + "/checkpoint")
     published = spark.read.parquet(root + "/topic")
     parsed = F.from_json(F.col("value"), "symbol string, average double, timestamps double")
     return published.select("batch_start", parsed.symbol.alias("symbol"), parsed.average.alias("average"),
@@ -63,7 +72,7 @@ def arrival_batch_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish valid ticks to a keyed target topic and read the topic back."""
     root = run_path(spark, "publish")
-    source = tables.tick_messages_stream(spark, data_dir)
+    source = clean_topic(spark, data_dir, root)
     run_to_end(jobs.publish_job(spark, source, root + "/topic", root + "/quarantine", root + "/checkpoint"))
     return (spark.read.schema("key binary, value binary").parquet(root + "/topic")
             .select("key", F.col("value").cast("string").alias("value")))
@@ -82,7 +91,8 @@ def average_pipeline(spark: SparkSession, data_dir: str, mode: str = "event") ->
     if mode != "event":
         raise ValueError(f"unknown mode {mode!r}")
     root = run_path(spark, "event-averages")
-    source = tables.tick_messages_stream(spark, data_dir)
+    source = clean_topic(spark, data_dir, root)
+    run_to_end(jobs.quarantine_job(source, root + "/quarantine", root + "/quarantine-checkpoint", ("price", "time")))
     run_to_end(jobs.event_window_averages_job(spark, source, root + "/topic", root + "/checkpoint"))
     return spark.read.schema(
         "symbol string, window_start_ms bigint, average double, n bigint, timestamps double"
@@ -114,7 +124,7 @@ def stream_late_drop_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of distinct messages per validation outcome, after the whole topic."""
     root = run_path(spark, "reject-counts")
-    source = tables.tick_messages_stream(spark, data_dir)
+    source = clean_topic(spark, data_dir, root)
     run_to_end(jobs.reject_counts_job(spark, source, root + "/counts", root + "/checkpoint"))
     return jobs.latest_by_batch(spark, root + "/counts", "outcome")
 
@@ -122,7 +132,7 @@ def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_last_price_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuously kept latest price per symbol, after the whole topic."""
     root = run_path(spark, "last-price")
-    source = tables.tick_messages_stream(spark, data_dir)
+    source = clean_topic(spark, data_dir, root)
     run_to_end(jobs.last_price_job(spark, source, root + "/latest", root + "/checkpoint"))
     return jobs.latest_by_batch(spark, root + "/latest", "symbol")
 

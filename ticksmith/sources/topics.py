@@ -8,7 +8,7 @@ their order there.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,21 +25,33 @@ def with_topic_partition(messages: DataFrame, partitions: int) -> DataFrame:
 
 
 def write_file_topic(messages: DataFrame, target: str, partitions: int = 8, mode: str = "append",
-                     headers: tuple[str, ...] = ()) -> None:
+                     headers: tuple[str, ...] = (), order: tuple[str, ...] = ()) -> None:
     """Append keyed messages to a file topic, one folder per topic partition.
 
     ``headers`` names extra columns stored beside each message, as Kafka
-    record headers would carry them.
+    record headers would carry them. ``order`` names columns that put the
+    messages of a partition in order; a large partition is cut by them into
+    files that follow each other, so no task takes a whole partition.
     """
-    (with_topic_partition(messages.select("key", "value", *headers), partitions)
-     .repartition(partitions, "partition")
+    columns = ["key", "value", *headers, *(c for c in order if c not in headers)]
+    placed = with_topic_partition(messages.select(*columns), partitions)
+    (placed.repartitionByRange("partition", *order).sortWithinPartitions("partition", *order)
+     .select("key", "value", *headers, "partition")
      .write.mode(mode).partitionBy("partition").parquet(target))
 
 
-def write_kafka(messages: DataFrame, topic: str, bootstrap_servers: str) -> None:
-    """Publish keyed messages with Spark's Kafka sink; a failed send fails the write."""
-    (messages.select("key", "value").write.format("kafka")
-     .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
+def kafka_sink_options(topic: str, bootstrap_servers: str) -> dict[str, str]:
+    """Options of Spark's Kafka sink; the idempotent producer keeps each key's messages in order."""
+    return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic,
+            "kafka.acks": "all", "kafka.enable.idempotence": "true"}
+
+
+def kafka_sink(topic: str, bootstrap_servers: str) -> Callable[[DataFrame], None]:
+    """A sink for the publishing jobs: sends ``key`` and ``value``, and fails the batch if a send fails."""
+    def send(messages: DataFrame) -> None:
+        messages.select("key", "value").write.format("kafka").options(**kafka_sink_options(topic, bootstrap_servers)).save()
+
+    return send
 
 
 def read_file_topic(spark: SparkSession, target: str) -> DataFrame:
@@ -52,7 +64,7 @@ def kafka_options(bootstrap_servers: str, topics: Iterable[str], starting_offset
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": ",".join(topics),
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
         "includeHeaders": "false",
     }
 

@@ -5,24 +5,32 @@ source in deployment, or a file stream of captured rows), keeps its progress
 in a checkpoint, and writes each micro-batch so that a replayed batch changes
 nothing: per-batch outputs overwrite their own ``batch_id`` folder, and tick
 table appends are absorbed by the last-write-wins read.
+
+Jobs expect each message once, as a live topic holds it. A capture with copies
+first goes through :func:`clean_topic_job`, whose output they read instead, so
+results do not depend on how the capture is cut into micro-batches.
 """
 
 from __future__ import annotations
 
 import logging
+from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from ..functions import messages as M
-from ..operators import aggregates as agg
 from ..operators import lineage, quotes, store
 from ..sources import tick_table, topics
 from ..sources.tables import MESSAGE_ID
 
 log = logging.getLogger(__name__)
 
+# Sends a batch of messages with ``key`` and ``value`` on, see topics.kafka_sink.
+Sink = Callable[[DataFrame], None]
+
 # Columns a storage or averages batch keeps after checking; cached per batch.
 _STORAGE_COLUMNS = (*MESSAGE_ID, "message_time", "value", "json_ok", "reject_reason", "symbol", "price",
                     "trade_time", "trace_id", "parent_span_id", "sampled")
@@ -39,12 +47,43 @@ def _start(frame: DataFrame, checkpoint: str, handler=None, output_mode: str = "
     return w.start()
 
 
+def _start_by_own_watermark(spark: SparkSession, windows: DataFrame, checkpoint: str, handler,
+                            trigger: dict | None) -> StreamingQuery:
+    """Start a windowed aggregate that drops late rows by the watermark now in force.
+
+    By default Spark allows several stateful steps in a query, and then filters late rows by the
+    watermark of the batch before. The setting is read when a query starts.
+    """
+    setting = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "false")
+    try:
+        return _start(windows, checkpoint, handler, output_mode="append", trigger=trigger)
+    finally:
+        spark.conf.set(setting, before) if before is not None else spark.conf.unset(setting)
+
+
 def _batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
-def _one_per_message(batch: DataFrame) -> DataFrame:
-    return batch.dropDuplicates(list(MESSAGE_ID))
+def clean_topic_job(source: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Copy a captured topic to a folder that holds each message once.
+
+    The state keeps every message id, without a watermark, so a copy is dropped however late it
+    comes and no message is lost. Use RocksDB state for captures larger than memory.
+    """
+    return (source.dropDuplicates(list(MESSAGE_ID)).writeStream.option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).format("parquet").start(target))
+
+
+def quarantine_job(source: DataFrame, target: str, checkpoint: str, require: tuple[str, ...] = M.ALL_FIELDS,
+                   trigger: dict | None = None, tz: str = "UTC") -> StreamingQuery:
+    """Write rejected messages with reason and raw value, beside a job that aggregates the valid ones."""
+    checked = M.check(source.withColumnRenamed("timestamp", "message_time"), require=require, tz=tz)
+    rejects = M.keep(checked, F.col("reject_reason").isNotNull(), [*MESSAGE_ID, "message_time", "reject_reason", "value"])
+    return (rejects.writeStream.option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).format("parquet").start(target))
 
 
 def storage_job(spark: SparkSession, source: DataFrame, location: str, quarantine: str,
@@ -62,7 +101,7 @@ def storage_job(spark: SparkSession, source: DataFrame, location: str, quarantin
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = M.check(_one_per_message(batch).withColumnRenamed("timestamp", "message_time"),
+        checked = M.check(batch.withColumnRenamed("timestamp", "message_time"),
                           tz=tz).select(*_STORAGE_COLUMNS)
         counts = Observation(f"storage_batch_{batch_id}")
         checked = checked.observe(
@@ -85,40 +124,55 @@ def storage_job(spark: SparkSession, source: DataFrame, location: str, quarantin
     return _start(source, checkpoint, write_batch, trigger=trigger, name=None)
 
 
-def arrival_averages_job(spark: SparkSession, source: DataFrame, target: str, quarantine: str,
-                         checkpoint: str, width_ms: int = 5000, trigger: dict | None = None) -> StreamingQuery:
+def arrival_averages_job(spark: SparkSession, source: DataFrame, target: str, checkpoint: str, width_ms: int = 5000,
+                         delay: str = "0 seconds", trigger: dict | None = None, sink: Sink | None = None) -> StreamingQuery:
     """Publish the mean price per symbol of each arrival batch to the averages topic.
 
-    Arrival batches are ``width_ms`` slices of broker time, so results can be
-    replayed. Only a valid price is required; other messages are quarantined.
-    Each (batch, symbol) becomes one ``{symbol, average, timestamps}``
-    message, ``timestamps`` being the batch end in epoch seconds. Written per
-    micro-batch into its own folder, so a redone batch replaces itself.
+    Arrival batches are ``width_ms`` slices of broker time. The state keeps the
+    sum and count of each open slice, so a slice spread over several
+    micro-batches is published once, when a message at or past its end has
+    been read. Messages must come in order of broker time, up to ``delay``.
+    After the last message, :func:`publish_open_slices` publishes the rest.
+    Only a valid price is required; :func:`quarantine_job` keeps the others.
     """
+    checked = M.check(source.withColumnRenamed("timestamp", "message_time"), require=("price",))
+    slices = (M.keep(checked, F.col("reject_reason").isNull(), ["message_time", "symbol", "price"])
+              .withWatermark("message_time", delay)
+              .groupBy(F.window("message_time", f"{width_ms} milliseconds"), "symbol")
+              .agg(F.sum("price").alias("price_sum"), F.count("price").alias("n")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = M.check(_one_per_message(batch).withColumnRenamed("timestamp", "message_time"),
-                          require=("price",)).select(*_STORAGE_COLUMNS)
-        checked = checked.persist()
-        try:
-            (checked.where(F.col("reject_reason").isNotNull())
-             .select(*MESSAGE_ID, "message_time", "reject_reason", "value")
-             .write.mode("overwrite").parquet(_batch_folder(quarantine, batch_id)))
-            avgs = agg.arrival_batch_average(checked.where(F.col("reject_reason").isNull()), width_ms)
-            ends = (F.unix_micros("batch_start") + F.lit(width_ms * 1000)) / F.lit(1e6)
-            (avgs.select("batch_start", "symbol", "average", "n", ends.alias("timestamps"))
-             .withColumn("key", F.encode("symbol", "UTF-8"))
-             .withColumn("value", M.encode_average(F.col("symbol"), F.col("average"), F.col("timestamps")))
-             .write.mode("overwrite").parquet(_batch_folder(target, batch_id)))
-        finally:
-            checked.unpersist()
+        _write_slices(batch, _batch_folder(target, batch_id), sink)
+
+    return _start_by_own_watermark(spark, slices, checkpoint, write_batch, trigger)
 
-    return _start(source, checkpoint, write_batch, trigger=trigger)
+
+def publish_open_slices(spark: SparkSession, target: str, checkpoint: str, sink: Sink | None = None) -> None:
+    """Publish the slices that were still open when the input ended, from the job's state."""
+    state = spark.read.format("statestore").load(checkpoint)
+    value = [F.col(f"value.`{f.name}`") for f in state.schema["value"].dataType.fields]
+    key = [F.col(f"key.`{f.name}`") for f in state.schema["key"].dataType.fields]
+    slices = state.select(key[0].alias("window"), key[1].alias("symbol"), value[0].alias("price_sum"), value[-1].alias("n"))
+    _write_slices(slices, f"{target}/batch_id=-1", sink)
+
+
+def _write_slices(slices: DataFrame, folder: str, sink: Sink | None) -> None:
+    seconds = F.unix_micros("window.end") / F.lit(1e6)
+    average = F.col("price_sum") / F.col("n")
+    out = slices.select(F.col("window.start").alias("batch_start"), "symbol", average.alias("average"), "n",
+                        seconds.alias("timestamps"), F.encode("symbol", "UTF-8").alias("key"),
+                        M.encode_average(F.col("symbol"), average, seconds).alias("value"))
+    if sink is not None:
+        sink(out)
+    out.write.mode("overwrite").parquet(folder)
 
 
 def publish_job(spark: SparkSession, source: DataFrame, target: str, quarantine: str, checkpoint: str,
-                partitions: int = 8, trigger: dict | None = None, tz: str = "UTC") -> StreamingQuery:
-    """Republish valid ticks to a target file topic as keyed JSON messages.
+                partitions: int = 8, trigger: dict | None = None, tz: str = "UTC",
+                sink: Sink | None = None) -> StreamingQuery:
+    """Republish valid ticks to a target topic as keyed JSON messages, in offset order.
+
+    The target is a file topic, or with ``sink`` a live one.
 
     Each micro-batch overwrites its own folder of the target, so a batch that
     is redone after a failure replaces its earlier attempt and a restart
@@ -126,7 +180,7 @@ def publish_job(spark: SparkSession, source: DataFrame, target: str, quarantine:
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = M.check(_one_per_message(batch).withColumnRenamed("timestamp", "message_time"), tz=tz)
+        checked = M.check(batch.withColumnRenamed("timestamp", "message_time"), tz=tz)
         checked = checked.select(*MESSAGE_ID, "message_time", "reject_reason", "value", "symbol",
                                  M.encode_ticks(checked).alias("message")).persist()
         try:
@@ -134,8 +188,13 @@ def publish_job(spark: SparkSession, source: DataFrame, target: str, quarantine:
              .select(*MESSAGE_ID, "message_time", "reject_reason", "value")
              .write.mode("overwrite").parquet(_batch_folder(quarantine, batch_id)))
             valid = checked.where(F.col("reject_reason").isNull())
-            out = topics.keyed(valid, value_col="message")
-            topics.write_file_topic(out, _batch_folder(target, batch_id), partitions, mode="overwrite")
+            out = valid.select(F.encode("symbol", "UTF-8").alias("key"), F.encode("message", "UTF-8").alias("value"),
+                               "message_time", "offset")
+            if sink is not None:
+                sink(out.repartition("key").sortWithinPartitions("message_time", "offset"))
+            else:
+                topics.write_file_topic(out, _batch_folder(target, batch_id), partitions, mode="overwrite",
+                                        order=("message_time", "offset"))
         finally:
             checked.unpersist()
 
@@ -144,7 +203,7 @@ def publish_job(spark: SparkSession, source: DataFrame, target: str, quarantine:
 
 def quote_publish_job(spark: SparkSession, responses: DataFrame, target: str, checkpoint: str,
                       spans: str | None = None, sample_rate: float = 100.0, partitions: int = 8,
-                      trigger: dict | None = None) -> StreamingQuery:
+                      trigger: dict | None = None, sink: Sink | None = None) -> StreamingQuery:
     """Turn captured quote responses into tick messages on the tick topic.
 
     Failed, empty and priceless responses are skipped and counted. With
@@ -163,15 +222,18 @@ def quote_publish_job(spark: SparkSession, responses: DataFrame, target: str, ch
         ticks = quotes.ingest(one)
         if traced:
             ticks = quotes.attach_trace(ticks, sample_rate)
-        ticks = ticks.persist()
+        published = Observation(f"quote_ticks_{batch_id}")
+        ticks = ticks.observe(published, F.count(F.lit(1)).alias("ticks")).persist()
         try:
             msgs = ticks.select("request_id", F.encode("symbol", "UTF-8").alias("key"),
                                 F.encode(quotes.tick_message_value(ticks, traced), "UTF-8").alias("value"))
-            topics.write_file_topic(msgs, _batch_folder(target, batch_id), partitions, mode="overwrite",
-                                    headers=("request_id",))
-            published = spark.read.parquet(_batch_folder(target, batch_id)).count()
-            seen = responses_seen.get.get("responses", 0)
-            log.info("quote batch %s: %s published, %s skipped", batch_id, published, seen - published)
+            if sink is not None:
+                sink(msgs)
+            else:
+                topics.write_file_topic(msgs, _batch_folder(target, batch_id), partitions, mode="overwrite",
+                                        headers=("request_id",), order=("request_id",))
+            sent = published.get.get("ticks", 0)
+            log.info("quote batch %s: %s published, %s skipped", batch_id, sent, responses_seen.get.get("responses", 0) - sent)
             if traced:
                 (lineage.producer_spans_for_ticks(ticks)
                  .write.mode("overwrite").parquet(_batch_folder(spans, batch_id)))
@@ -183,19 +245,18 @@ def quote_publish_job(spark: SparkSession, responses: DataFrame, target: str, ch
 
 def event_window_averages_job(spark: SparkSession, source: DataFrame, target: str, checkpoint: str,
                               width: str = "5 seconds", watermark: str = "10 seconds",
-                              trigger: dict | None = None, tz: str = "UTC") -> StreamingQuery:
+                              trigger: dict | None = None, tz: str = "UTC", sink: Sink | None = None) -> StreamingQuery:
     """Append each closed 5-second trade-time window's mean price per symbol.
 
     The watermark bounds window state and drops late ticks (Spark reports the
     count as ``numRowsDroppedByWatermark``); a window is appended once, when
-    the watermark passes its end.
+    the watermark passes its end. :func:`quarantine_job` keeps the rejects.
     """
     ticks = M.check(source.withColumnRenamed("timestamp", "message_time"), require=("price", "time"), tz=tz)
-    # Captured copies share their trade time, so they are dropped under the
-    # same watermark, which also bounds the dedup state.
     windows = (ticks.where(F.col("reject_reason").isNull())
                .select(*MESSAGE_ID, "symbol", "price", "trade_time")
                .withWatermark("trade_time", watermark)
+               # judges lateness by a tick's own time; the windowed sum alone would go by its window's end
                .dropDuplicates([*MESSAGE_ID, "trade_time"])
                .groupBy("symbol", F.window("trade_time", width))
                .agg(F.sum("price").alias("price_sum"), F.count("price").alias("n")))
@@ -206,30 +267,22 @@ def event_window_averages_job(spark: SparkSession, source: DataFrame, target: st
             "symbol", start_ms.alias("window_start_ms"),
             (F.col("price_sum") / F.col("n")).alias("average"), "n",
             (F.unix_micros("window.end") / F.lit(1e6)).alias("timestamps"))
-        (out.withColumn("value", M.encode_average(F.col("symbol"), F.col("average"), F.col("timestamps")))
-         .write.mode("overwrite").parquet(_batch_folder(target, batch_id)))
+        out = out.withColumn("value", M.encode_average(F.col("symbol"), F.col("average"), F.col("timestamps")))
+        if sink is not None:
+            sink(out.withColumn("key", F.encode("symbol", "UTF-8")))
+        out.write.mode("overwrite").parquet(_batch_folder(target, batch_id))
 
-    return _start(windows, checkpoint, write_batch, output_mode="append", trigger=trigger)
-
-
-def _dedup_stream(messages: DataFrame, delay: str) -> DataFrame:
-    """Drop captured copies before decoding; the broker time is in the key so state expires.
-
-    The dedup shuffle also spreads the decoding that follows over all shuffle partitions.
-    """
-    return (messages.withWatermark("message_time", delay)
-            .dropDuplicates([*MESSAGE_ID, "message_time"]))
+    return _start_by_own_watermark(spark, windows, checkpoint, write_batch, trigger)
 
 
 def reject_counts_job(spark: SparkSession, source: DataFrame, target: str, checkpoint: str,
-                      dedup_delay: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
-    """Running count of distinct messages per validation outcome.
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Running count of messages per validation outcome.
 
     The state holds one count per outcome; each micro-batch writes the updated
     counts to its own folder, and the latest batch of each outcome is current.
     """
-    distinct = _dedup_stream(source.withColumnRenamed("timestamp", "message_time"), dedup_delay)
-    counts = (M.check(distinct).select(*MESSAGE_ID, "message_time", "reject_reason")
+    counts = (M.check(source.withColumnRenamed("timestamp", "message_time")).select(*MESSAGE_ID, "message_time", "reject_reason")
               .groupBy(F.coalesce("reject_reason", F.lit("ok")).alias("outcome"))
               .agg(F.count(F.lit(1)).alias("messages")))
 
@@ -241,14 +294,13 @@ def reject_counts_job(spark: SparkSession, source: DataFrame, target: str, check
 
 
 def last_price_job(spark: SparkSession, source: DataFrame, target: str, checkpoint: str,
-                   dedup_delay: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
+                   trigger: dict | None = None) -> StreamingQuery:
     """Latest valid tick per symbol, kept as one state row per symbol.
 
     The latest tick has the greatest trade time; ties go to the greatest
     offset, then partition, then topic name, so arrival order does not matter.
     """
-    distinct = _dedup_stream(source.withColumnRenamed("timestamp", "message_time"), dedup_delay)
-    valid = M.check(distinct).where(F.col("reject_reason").isNull()).select(
+    valid = M.check(source.withColumnRenamed("timestamp", "message_time")).where(F.col("reject_reason").isNull()).select(
         *MESSAGE_ID, "message_time", "symbol", "trade_time", "price")
     order = F.struct("trade_time", "offset", "partition", "topic")
     latest = (valid
@@ -266,13 +318,14 @@ def last_price_job(spark: SparkSession, source: DataFrame, target: str, checkpoi
 
 
 def trace_assembly_job(spark: SparkSession, spans: DataFrame, target: str, checkpoint: str,
-                       gap: str = "10 minutes", watermark: str = "30 minutes",
+                       gap: str = "6 hours", watermark: str = "6 hours",
                        trigger: dict | None = None) -> StreamingQuery:
     """Emit each trace once it is judged complete.
 
     Spans are grouped by lower-case trace id into session windows of start
     time: a trace is complete when no span of it started within ``gap`` of its
-    last one and the watermark has passed. Repeated reports of a span are
+    last one and the watermark has passed. Storage spans of late ticks start up
+    to three hours after their producer's, so the gap is twice that. Repeated reports of a span are
     dropped first. Each completed trace is appended once.
     """
     lowered = spans.select(
@@ -297,13 +350,28 @@ def trace_assembly_job(spark: SparkSession, spans: DataFrame, target: str, check
     return _start(traces, checkpoint, write_batch, output_mode="append", trigger=trigger)
 
 
+class LateRows(StreamingQueryListener):
+    """Counts the rows that each query drops as late over its whole life, by query id.
+
+    Register it with ``spark.streams.addListener`` before starting the query.
+    """
+
+    def __init__(self) -> None:
+        self.dropped: Counter[str] = Counter()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self.dropped[str(event.progress.id)] += sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
 def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late, over its retained progress reports."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.stateOperators:
-            total += op.numRowsDroppedByWatermark
-    return total
+    """Late rows over the progress reports that a short run retains; a live job counts with LateRows."""
+    return sum(op.numRowsDroppedByWatermark for progress in query.recentProgress for op in progress.stateOperators)
 
 
 def latest_by_batch(spark: SparkSession, folder: str, key: str) -> DataFrame:
