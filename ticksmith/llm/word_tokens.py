@@ -11,7 +11,7 @@ import re
 import numpy as np
 
 _PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
-_KEPT_WORDS = 250_000
+_KEPT_WORDS = 500_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -44,6 +44,8 @@ class WordTokens(dict):
     def __missing__(self, word: bytes) -> bytes:
         if word[-1:] in b".," and word[-2:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1:]]
+        elif word.isalpha():  # ASCII letters
+            ids = np.array([token.id for token in self._model.tokenize(word.lower().decode())], dtype="<u4").tobytes()
         else:
             text = word.decode("utf-8", "replace")
             if _PLAIN.fullmatch(text):  # one run of letters: the model alone gives the same ids
