@@ -56,6 +56,7 @@ def same_rows(spark_df, con, sql):
     (store.tick_table_create, store.TICK_TABLE_CREATE_SQL),
     (lineage.span_duration_stats, lineage.SPAN_DURATION_STATS_SQL),
     (lineage.orphan_spans, lineage.ORPHAN_SPANS_SQL),
+    (lineage.service_dependency_links, lineage.SERVICE_DEPENDENCY_LINKS_SQL),
     (lineage.duplicate_span_reports, lineage.DUPLICATE_SPAN_REPORTS_SQL),
     (lineage.trace_root_resolve, lineage.TRACE_ROOT_RESOLVE_SQL),
     (lineage.trace_assemble, lineage.TRACE_ASSEMBLE_SQL),
@@ -147,3 +148,21 @@ def test_reject_summary_adds_up(spark):
     s = feed.reject_summary(spark, d).groupBy("topic").sum("messages").collect()
     distinct = feed.topic_read(spark, d).groupBy("topic").count().collect()
     assert {r[0]: r[1] for r in s} == {r[0]: r[1] for r in distinct}
+
+
+def test_span_duration_quantiles_by_rank(spark):
+    d = sf_dir("odd")
+    known = {(r[0], r[1]): r[2:] for r in duck(d).execute(lineage.SORTED_SPAN_DURATIONS_SQL).fetchall()}
+    rows = lineage.span_duration_quantiles_approx(spark, d).collect()
+    assert {(r.service_name, r.span_name) for r in rows} == set(known)
+    for r in rows:
+        spans, durations = known[r.service_name, r.span_name]
+        assert r.spans == spans
+        for share, value in ((0.5, r.p50_us), (0.9, r.p90_us), (0.99, r.p99_us)):
+            if not durations:
+                assert value is None
+                continue
+            first = durations.index(value) + 1
+            last = first + durations.count(value) - 1
+            slack = max(1, 0.01 * len(durations))
+            assert first - slack <= share * len(durations) <= last + slack

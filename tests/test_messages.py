@@ -139,3 +139,30 @@ def test_text_after_the_object_is_bad_json(spark):
     frame = spark.createDataFrame([(i, b.encode()) for i, b in enumerate(bodies)], "i int, value binary")
     reasons = [r.reject_reason for r in M.check(frame).orderBy("i").collect()]
     assert reasons == ["bad_json"] * 5 + [None] * 3
+
+
+def test_repair_of_rejected_messages(spark):
+    from pyspark.sql import functions as F
+    # Made-up damaged bodies, each with its message key and what the repair should give.
+    good = b'"last_trade_time": 1704067200000, "price": 2.5'
+    cases = [
+        (None, b"{'symbol': 'A', 'last_trade_time': 1704067200000, 'price': 2.5}", None, "A"),
+        (None, b'[{"symbol": "O\'X", ' + good + b"}]", None, "O'X"),
+        (None, b"[{'symbol': 'B', 'last_trade_time': 1704067200000, 'price': 2.5}]", None, "B"),
+        (None, b'[{"symbol": "A", ' + good + b'}, {"symbol": "B"}]', "bad_json", None),
+        (b"K", b"{" + good + b"}", None, "K"),
+        (b"K", b'{"symbol": "", ' + good + b"}", None, "K"),
+        (b"", b"{" + good + b"}", "bad_symbol", None),
+        (b"\xff", b"{" + good + b"}", "bad_symbol", None),
+        (None, b'{"symbol": "A", "last_trade_time": 1704067200000999, "price": 2.5}', None, "A"),
+        (None, b'{"symbol": "A", "last_trade_time": 9223372036854775807, "price": 2.5}', "bad_time", None),
+        (None, b'{"symbol": "A", "last_trade_time": -5, "price": 2.5}', "bad_time", None),
+        (None, b'{"symbol": "A", "last_trade_time": 1704067200000, "price": true}', "bad_price", None),
+        (b"K", None, "bad_json", None), (b"K", b"", "bad_json", None), (b"K", b"null", "bad_json", None),
+    ]
+    rows = [(n, key, value) for n, (key, value, _, _) in enumerate(cases)]
+    checked = M.check(spark.createDataFrame(rows, "n int, key binary, value binary"))
+    rejected = checked.where(F.col("reject_reason").isNotNull()).select("n", "key", "value", "reject_reason")
+    got = {r.n: r for r in M.repair(rejected).withColumn("ms", F.unix_millis("trade_time")).collect()}
+    assert {n: (r.remaining_reason, r.symbol) for n, r in got.items()} == {n: c[2:] for n, c in enumerate(cases)}
+    assert {r.ms for r in got.values()} == {None, 1704067200000}

@@ -290,3 +290,16 @@ def test_running_state_survives_restart_and_batch_split(spark, tmp_path):
     assert sorted(got.collect()) == sorted(expect.collect())
     assert sorted(jobs.latest_by_batch(spark, latest, "symbol").collect()) == sorted(
         streams.stream_last_price_per_symbol(spark, d).collect())
+
+
+def test_repaired_ticks_reach_the_table_and_its_name(spark):
+    d = sf_dir("odd")
+    rows = streams.repair_rejected_ticks(spark, d).persist()
+    assert rows.count() == common.distinct_checked(spark, d, []).where("reject_reason IS NOT NULL").count()
+    assert 0 < rows.where("remaining_reason IS NULL").count() < rows.count()
+
+
+def test_the_storage_table_is_readable_by_name(spark):
+    paths = streams.run_storage(spark, sf_dir("odd"), "store-named")
+    named = spark.table(common.table_name(paths["table"]))
+    assert named.count() == tick_table.read_versions(spark, paths["table"]).count() > 0

@@ -65,6 +65,48 @@ def one_value(text: Column, close: str) -> Column:
         F.coalesce(F.map_keys(wrapped) == F.array(F.lit("body"), F.lit("end")), F.lit(False)))
 
 
+def _one_object(text: Column, parsed: Column) -> Column:
+    """Whether text, also given as read into the body's fields, is exactly one JSON object."""
+    trimmed = F.btrim(text, F.lit(_JSON_SPACE))
+    return F.coalesce(text.isNotNull() & parsed.isNotNull() & parsed.getField("_corrupt_record").isNull()
+                      & trimmed.startswith("{") & trimmed.endswith("}") & one_value(text, "}"), F.lit(False))
+
+
+def repaired_body(value: Column) -> Column:
+    """The one JSON object in a damaged body, as text; null if there is none.
+
+    Accepts an array around the object, and single quotes in place of double ones where the body is not JSON.
+    """
+    text = body_text(value)
+    tries = []
+    for quoted in (text, F.replace(text, F.lit("'"), F.lit('"'))):
+        tries += [quoted, F.regexp_extract(quoted, r"^[ \t\r\n]*\[([\s\S]*)\][ \t\r\n]*$", 1)]
+    return F.coalesce(*[F.when(_one_object(t, F.from_json(t, BODY_DDL, JSON_OPTIONS)), t) for t in tries])
+
+
+def repair(rejected: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Check rejected messages again after repairing known damage; adds ``remaining_reason``.
+
+    Bodies are read by :func:`repaired_body`. A symbol that is missing, empty or not text comes from
+    the message key, and an integer trade time too large for milliseconds is read as microseconds.
+    ``remaining_reason`` is null for a recovered tick, whose typed columns are then set.
+    """
+    columns = [c for c in rejected.columns if c != "reject_reason"]
+    read = project(decode(rejected.select(*columns, F.col("reject_reason").alias("_before"),
+                                          F.encode(repaired_body(F.col("value")), "UTF-8").alias("_body_bytes")),
+                          "_body_bytes"), tz)
+    micros = F.when(_json_kind(F.col("last_trade_time_v")) == "BIGINT",
+                    F.try_variant_get(F.col("last_trade_time_v"), "$", "bigint"))
+    fixed = read.withColumns({
+        "symbol": F.coalesce(F.nullif("symbol", F.lit("")), F.when(F.col("json_ok"), F.nullif(body_text(F.col("key")), F.lit("")))),
+        "trade_time": F.coalesce("trade_time", F.when(micros.between(MAX_EPOCH_MS + 1, MAX_EPOCH_MS * 1000 + 999),
+                                                           F.timestamp_micros(micros - micros % 1000))),
+    }).withColumn("remaining_reason", reject_reason())
+    recovered = F.col("remaining_reason").isNull()
+    return fixed.select(*columns, F.col("_before").alias("reject_reason"), "remaining_reason",
+                        *[F.when(recovered, F.col(c)).alias(c) for c in ("symbol", "price", "trade_time")])
+
+
 def decode(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Add the decoded body to each message.
 
@@ -77,20 +119,8 @@ def decode(messages: DataFrame, value_col: str = "value") -> DataFrame:
     ``json_ok`` false and null fields.
     """
     text = body_text(F.col(value_col))
-    trimmed = F.btrim(text, F.lit(_JSON_SPACE))
-    parsed = F.from_json(text, BODY_DDL, JSON_OPTIONS)
-    df = messages.withColumn("_body", parsed).withColumn(
-        "json_ok",
-        F.coalesce(
-            text.isNotNull()
-            & F.col("_body").isNotNull()
-            & F.col("_body._corrupt_record").isNull()
-            & trimmed.startswith("{")
-            & trimmed.endswith("}")
-            & one_value(text, "}"),
-            F.lit(False),
-        ),
-    )
+    df = messages.withColumn("_body", F.from_json(text, BODY_DDL, JSON_OPTIONS)).withColumn(
+        "json_ok", _one_object(text, F.col("_body")))
     # Number text as written: VARIANT drops trailing zeros of decimals, so
     # numbers take their text from a string-typed read of the same body.
     # Jobs that never output the text have this read pruned by the optimizer.

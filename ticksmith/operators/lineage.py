@@ -3,12 +3,12 @@
 Trace and span ids compare case-insensitively and are reported in lower case.
 A span is a distinct ``(trace_id, span_id)``; when the collector received a
 span more than once, the report with the earliest start time counts (ties by
-the remaining columns), so results do not depend on read order.
+duration, service, span name and parent, nulls last), so results do not depend on read order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ids import message_span_id, span_id_for
@@ -63,43 +63,30 @@ def producer_spans(sampled_messages: DataFrame) -> DataFrame:
     roots = (sampled_messages.groupBy("trace_id")
              .agg(F.min_by("parent_span_id", F.struct("message_time", "partition", "offset", "topic"))
                   .alias("root_id")))
-    root = roots.select("trace_id", F.col("root_id").alias("span_id"),
-                        F.lit(None).cast("string").alias("parent_span_id"),
-                        F.lit(PRODUCER).alias("service_name"), F.lit(ROOT_SPAN).alias("span_name"),
-                        F.lit(True).alias("ok"))
-    children = [roots.select("trace_id", span_id_for(F.col("trace_id"), name).alias("span_id"),
-                             F.col("root_id").alias("parent_span_id"),
-                             F.lit(PRODUCER).alias("service_name"), F.lit(name).alias("span_name"),
-                             F.lit(True).alias("ok"))
-                for name in PRODUCER_CHILDREN]
-    out = root
-    for c in children:
-        out = out.unionByName(c)
-    return out
+    return roots.select("trace_id", F.inline(_producer_tree(F.col("root_id")))).withColumn("ok", F.lit(True))
+
+
+def _producer_tree(root_id: Column) -> Column:
+    """The producer's three spans of a row's trace as an array of structs."""
+    spans = [(root_id, F.lit(None).cast("string"), ROOT_SPAN),
+             *[(span_id_for(F.col("trace_id"), name), root_id, name) for name in PRODUCER_CHILDREN]]
+    return F.array(*[F.struct(span_id.alias("span_id"), parent.alias("parent_span_id"),
+                              F.lit(PRODUCER).alias("service_name"), F.lit(name).alias("span_name"))
+                     for span_id, parent, name in spans])
 
 
 def producer_spans_for_ticks(traced_ticks: DataFrame) -> DataFrame:
     """Producer tree of each sampled quote tick, from the ids that ``attach_trace`` set."""
-    s = traced_ticks.where("is_sampled")
-    root = s.select("request_id", "trace_id", F.col("parent_span_id").alias("span_id"),
-                    F.lit(None).cast("string").alias("parent_span_id"),
-                    F.lit(PRODUCER).alias("service_name"), F.lit(ROOT_SPAN).alias("span_name"))
-    out = root
-    for name in PRODUCER_CHILDREN:
-        out = out.unionByName(s.select(
-            "request_id", "trace_id", span_id_for(F.col("trace_id"), name).alias("span_id"),
-            F.col("parent_span_id").alias("parent_span_id"),
-            F.lit(PRODUCER).alias("service_name"), F.lit(name).alias("span_name")))
-    return out
+    return traced_ticks.where("is_sampled").select(
+        "request_id", "trace_id", F.inline(_producer_tree(F.col("parent_span_id"))))
 
 
 def distinct_spans(spans: DataFrame) -> DataFrame:
     """One row per span (lower-cased ids), from its first report."""
     lowered = spans.withColumns({
         "trace_id": F.lower("trace_id"), "span_id": F.lower("span_id"), "parent_id": F.lower("parent_id")})
-    first = F.min(F.struct(
-        F.col("start_time"), F.col("duration_us"), F.col("parent_id"), F.col("service_name"),
-        F.col("span_name"), F.col("host")))
+    columns = ("start_time", "duration_us", "service_name", "span_name", "parent_id", "host")
+    first = F.min_by(F.struct(*columns), F.struct(*[x for c in columns for x in (F.col(c).isNull(), F.col(c))]))
     return (lowered.groupBy("trace_id", "span_id")
             .agg(first.alias("_r"))
             .select("trace_id", "span_id", "_r.*"))
@@ -179,3 +166,26 @@ def duration_stats(spans: DataFrame) -> DataFrame:
     return (d.groupBy("service_name", "span_name")
             .agg(F.count(F.lit(1)).alias("spans"), F.min("duration_us").alias("min_us"),
                  F.avg("duration_us").alias("avg_us"), F.max("duration_us").alias("max_us")))
+
+
+def dependency_links(spans: DataFrame) -> DataFrame:
+    """Which service called which, per day: ``day, parent_service, child_service, calls, traces``.
+
+    A call is a span whose parent another service reported in the same trace. ``calls`` counts
+    distinct child spans, so repeated reports count once; reports that differ in parent or service
+    give one link each. Spans without a service, and those whose parent never arrived, make no call.
+    ``day`` is the UTC date on which the trace starts, null if no span of it has a start time.
+    """
+    lowered = spans.select(F.lower("trace_id").alias("trace_id"), F.lower("span_id").alias("span_id"),
+                           F.lower("parent_id").alias("parent_id"), "service_name", "start_time")
+    days = lowered.groupBy("trace_id").agg(F.to_date(F.min("start_time")).alias("day"))
+    parents = lowered.select("trace_id", F.col("span_id").alias("parent_id"),
+                             F.col("service_name").alias("parent_service")).distinct()
+    children = lowered.select("trace_id", "span_id", "parent_id", F.col("service_name").alias("child_service")).distinct()
+    per_trace = (children.join(parents, ["trace_id", "parent_id"])
+                 .where(F.col("parent_service") != F.col("child_service"))
+                 .groupBy("trace_id", "parent_service", "child_service")
+                 .agg(F.countDistinct("span_id").alias("calls")))
+    return (per_trace.join(days, "trace_id")
+            .groupBy("day", "parent_service", "child_service")
+            .agg(F.sum("calls").alias("calls"), F.count(F.lit(1)).alias("traces")))

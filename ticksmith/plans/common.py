@@ -39,13 +39,18 @@ def _decoded(spark: SparkSession, data_dir: str, require: Iterable[str], tz: str
 def new_tick_table(spark: SparkSession, data_dir: str, label: str, with_snapshot: bool = True) -> str:
     """Create a tick table in a new run folder, loaded with the store snapshot; returns its location."""
     location = run_path(spark, label)
-    name = label.replace("-", "_") + "_" + location.rsplit("-", 1)[1]
-    tick_table.create(spark, TICKS_DB, name, location, database_location(spark))
+    name = table_name(location)
+    tick_table.create(spark, *name.split("."), location, database_location(spark))
     if with_snapshot:
-        tick_table.append(store.snapshot_versions(tables.tick_store(spark, data_dir)), location, bulk=True)
+        tick_table.append(store.snapshot_versions(tables.tick_store(spark, data_dir)), location, bulk=True, table=name)
     return location
 
 
+def table_name(location: str) -> str:
+    """Catalog name of the tick table that a job keeps in a run folder."""
+    return f"{TICKS_DB}.{location.rsplit('/', 1)[1].replace('-', '_')}"
+
+
 def checked(spark: SparkSession, data_dir: str, require: Iterable[str] = M.ALL_FIELDS,
             tz: str = "UTC", topics: Iterable[str] | None = None) -> DataFrame:
     """Every captured row, decoded, typed and given its ``reject_reason``."""

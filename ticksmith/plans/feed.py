@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import messages as M
@@ -45,12 +45,13 @@ def tick_quarantine(spark: SparkSession, data_dir: str, require=M.ALL_FIELDS, tz
         *MESSAGE_ID, "reject_reason", "symbol", "price", "trade_time")
 
 
-def tick_stamp(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
-    """Each message stamped with its broker time as epoch ms and as local text in ``tz``."""
+def tick_stamp(spark: SparkSession, data_dir: str, tz: str = "UTC", clock: Column | None = None) -> DataFrame:
+    """Each message stamped with a clock, by default its broker time, as epoch ms and as local text in ``tz``."""
+    clock = F.col("message_time") if clock is None else clock
     m = common.messages(spark, data_dir)
     return (m.select(
-        *MESSAGE_ID, M.stamp_ms(F.col("message_time")).alias("stamp_ms"),
-        M.stamp_text(F.col("message_time"), tz).alias("stamp_text")))
+        *MESSAGE_ID, M.stamp_ms(clock).alias("stamp_ms"),
+        M.stamp_text(clock, tz).alias("stamp_text")))
 
 
 def tick_encode(spark: SparkSession, data_dir: str) -> DataFrame:

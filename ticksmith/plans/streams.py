@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..operators import replay
+from ..functions import messages as M
+from ..operators import replay, store
 from ..session import ensure_utc, run_path
 from ..sources import tables, tick_table
 from ..streaming import jobs
@@ -41,7 +42,7 @@ def run_storage(spark: SparkSession, data_dir: str, label: str, traced: bool = F
              "checkpoint": location + "-checkpoint", "spans": location + "-spans" if traced else None}
     source = clean_topic(spark, data_dir, location)
     run_to_end(jobs.storage_job(spark, source, location, paths["quarantine"], paths["checkpoint"],
-                          spans=paths["spans"]))
+                                spans=paths["spans"], table=common.table_name(location)))
     return paths
 
 
@@ -104,6 +105,24 @@ def storage_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return tick_table.read(spark, run_storage(spark, data_dir, "storage-pipeline", traced=True)["table"])
 
 
+def repair_rejected_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the storage job's quarantine, store the recovered ticks and keep the rest in a new quarantine.
+
+    Recovered ticks keep their message's offset, so they never replace a later write, and a second
+    repair of the same quarantine changes nothing that readers of the table see.
+    """
+    paths = run_storage(spark, data_dir, "store-repair")
+    repaired = paths["table"] + "-repaired"
+    M.repair(spark.read.parquet(paths["quarantine"]).drop("batch_id")).write.parquet(repaired)
+    rows = spark.read.parquet(repaired)
+    recovered = store.storage_rows(rows.where("remaining_reason IS NULL"))
+    tick_table.append(store.message_versions(recovered), paths["table"], bulk=True, table=common.table_name(paths["table"]))
+    (rows.where("remaining_reason IS NOT NULL")
+     .select(*tables.MESSAGE_ID, "message_time", F.col("remaining_reason").alias("reject_reason"), "key", "value")
+     .write.parquet(paths["quarantine"] + "-remaining"))
+    return rows.select(*tables.MESSAGE_ID, "reject_reason", "remaining_reason", "symbol", "price", "trade_time")
+
+
 def _time_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.valid(spark, data_dir, ["symbol", "price", "trade_time", "message_time"],
                         require=("price", "time"))

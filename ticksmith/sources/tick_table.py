@@ -51,9 +51,17 @@ def _clustered(versions: DataFrame, bulk: bool) -> DataFrame:
     return rows.sortWithinPartitions("trade_date", "symbol", "trade_time")
 
 
-def append(versions: DataFrame, location: str, bulk: bool = False) -> None:
-    """Append versions to the table's folder; untouched dates are never rewritten."""
-    _clustered(versions, bulk).write.mode("append").partitionBy("trade_date").parquet(location)
+def append(versions: DataFrame, location: str, bulk: bool = False, table: str | None = None) -> None:
+    """Append versions to the table's folder; untouched dates are never rewritten.
+
+    With the name of a table made by :func:`create`, new trade dates are also
+    registered in the catalog, so that the table can be read by its name.
+    """
+    writer = _clustered(versions, bulk).write.mode("append")
+    if table is not None:
+        writer.insertInto(table)
+    else:
+        writer.partitionBy("trade_date").parquet(location)
 
 
 def read_versions(spark: SparkSession, location: str) -> DataFrame:

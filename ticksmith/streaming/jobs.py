@@ -32,7 +32,7 @@ log = logging.getLogger(__name__)
 Sink = Callable[[DataFrame], None]
 
 # Columns a storage or averages batch keeps after checking; cached per batch.
-_STORAGE_COLUMNS = (*MESSAGE_ID, "message_time", "value", "json_ok", "reject_reason", "symbol", "price",
+_STORAGE_COLUMNS = (*MESSAGE_ID, "message_time", "key", "value", "json_ok", "reject_reason", "symbol", "price",
                     "trade_time", "trace_id", "parent_span_id", "sampled")
 
 
@@ -88,14 +88,15 @@ def quarantine_job(source: DataFrame, target: str, checkpoint: str, require: tup
 
 def storage_job(spark: SparkSession, source: DataFrame, location: str, quarantine: str,
                 checkpoint: str, spans: str | None = None, trigger: dict | None = None,
-                tz: str = "UTC") -> StreamingQuery:
+                tz: str = "UTC", table: str | None = None) -> StreamingQuery:
     """Consume raw messages into the keyed tick table.
 
     Each batch is decoded with the fixed body schema and checked with all
     fields required. Rejects go to ``quarantine`` with reason and raw value;
     valid ticks are appended as storage rows (six decimals, 32 bits), and
     readers keep the last write per key. With ``spans``, one ``save_data``
-    span per sampled traced message is written as well. Valid and rejected
+    span per sampled traced message is written as well. With the name of the
+    ``table``, new trade dates are registered in the catalog. Valid and rejected
     counts of each batch are logged. A failed write fails the batch, which is
     redone from the checkpoint on restart.
     """
@@ -110,11 +111,11 @@ def storage_job(spark: SparkSession, source: DataFrame, location: str, quarantin
         checked = checked.persist()
         try:
             (checked.where(F.col("reject_reason").isNotNull())
-             .select(*MESSAGE_ID, "message_time", "reject_reason", "value")
+             .select(*MESSAGE_ID, "message_time", "reject_reason", "key", "value")
              .write.mode("overwrite").parquet(_batch_folder(quarantine, batch_id)))
             log.info("storage batch %s: %s", batch_id, counts.get)
             valid = checked.where(F.col("reject_reason").isNull())
-            tick_table.append(store.message_versions(store.storage_rows(valid)), location)
+            tick_table.append(store.message_versions(store.storage_rows(valid)), location, table=table)
             if spans is not None:
                 (lineage.storage_spans(checked)
                  .write.mode("overwrite").parquet(_batch_folder(spans, batch_id)))
