@@ -19,7 +19,7 @@ from ticksmith.llm import textbytes
 from ticksmith.llm.frames import map_arrow
 
 WORD_START = "▁"
-KEPT_WORDS = 250_000
+KEPT_WORDS = 1_000_000
 
 
 class UnigramCounts(dict):
@@ -29,7 +29,11 @@ class UnigramCounts(dict):
 
     def __init__(self, scores: dict[str, float]):
         self._scores = scores
-        self._longest = max(map(len, scores), default=1)
+        lengths: dict[str, set[int]] = {}
+        for piece in scores:
+            lengths.setdefault(piece[-2:], set()).add(len(piece))
+        # lengths of the pieces with the same last two letters, longest first; one letter always comes last
+        self._lengths = {end: (*sorted(found - {1}, reverse=True), 1) for end, found in lengths.items()}
         self._unknown = min(scores.values(), default=0.0) - 10.0
 
     @classmethod
@@ -52,7 +56,7 @@ class UnigramCounts(dict):
         """Count the tokens of new words in one walk over their trie."""
         if len(self) > KEPT_WORDS:
             self.clear()
-        scores, longest = self._scores, self._longest
+        scores, lengths, unknown = self._scores.get, self._lengths.get, self._unknown
         best, tokens, before = [0.0], [0], ""
         for text, word in sorted((WORD_START + w.decode("utf-8", "replace"), w) for w in words if w not in self):
             same = 0
@@ -62,12 +66,15 @@ class UnigramCounts(dict):
                 same += 1
             del best[same + 1:], tokens[same + 1:]
             for end in range(same + 1, len(text) + 1):
-                # a character that no piece covers costs one token for each of its bytes
-                top, count = best[end - 1] + self._unknown, tokens[end - 1] + len(text[end - 1].encode("utf-8", "replace"))
-                for start in range(max(0, end - longest), end):
-                    score = scores.get(text[start:end])
-                    if score is not None and best[start] + score > top:
-                        top, count = best[start] + score, tokens[start] + 1
+                top, count = best[end - 1] + unknown, 0
+                for length in lengths(text[max(0, end - 2):end], (1,)):
+                    if length <= end:
+                        start = end - length
+                        score = scores(text[start:end])
+                        if score is not None and best[start] + score > top:
+                            top, count = best[start] + score, tokens[start] + 1
+                if not count:  # a character that no piece covers costs one token for each of its bytes
+                    count = tokens[end - 1] + len(text[end - 1].encode("utf-8", "replace"))
                 best.append(top)
                 tokens.append(count)
             before, self[word] = text, tokens[-1]
