@@ -13,12 +13,14 @@ run of about 35 strings, which is one row. Spark's external sort brings equal sa
 3. the repeated strings of a document are joined to spans and cut from it.
 
 Copies inside one batch of text are settled before the shuffle, so a passage that a third of all
-documents share sends one row per batch.
+documents share sends one row per batch. Substrings that are common in the corpus serve as samples
+only where a string has no other, so a common line does not bring all its surroundings together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,9 @@ from ticksmith.llm.frames import map_arrow, whole_groups
 LENGTH = 100
 SAMPLE = 24
 SEGMENT = 1 << 20
+COMMON = 100_000  # a substring is common if it is more than one in so many
+LEAST_SEEN = 8  # fewer in one task say nothing about the corpus
+BUCKET_BITS = 22
 
 _RUN = "sample long, run long, doc_id long, start long, strings long, state long"
 _FIRST, _REPEATED, _UNCLEAR = 0, 1, 2
@@ -43,10 +48,13 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     part. Rows that repeat a doc_id are the same document, so they do not make each other repeats.
     """
     texts = documents.select("doc_id", "text").where("doc_id is not null")
+    buckets = common_buckets(texts, length)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = np.zeros(1 << BUCKET_BITS, dtype=bool)
+        common[buckets] = True
         for batch in textbytes.chunks(batches):
-            yield from _runs(batch, length)
+            yield from _runs(batch, length, common)
 
     sampled = (texts.transform(map_arrow, runs, _RUN)
                .repartition("sample").sortWithinPartitions("sample", "run", "doc_id", "start"))
@@ -71,6 +79,38 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
                  .alias("spans")))
 
 
+def common_buckets(texts: DataFrame, length: int = LENGTH) -> np.ndarray:
+    """Hash buckets that hold more than one in COMMON of all substrings of a sample's size.
+
+    There can be no more than COMMON of them. A run that repeats within a batch of text counts once,
+    as only different surroundings make a group large. Each task reports buckets with at least half
+    that share of its own substrings. The choice affects how work is spread, never the result.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = np.zeros(1 << BUCKET_BITS, dtype=bool)
+        counts = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
+        for batch in textbytes.chunks(batches):
+            data, offsets = textbytes.flat(batch.column("text"))
+            for begin in range(0, max(0, len(data) - length + 1), SEGMENT):
+                part = data[begin:begin + SEGMENT + length - 1]
+                starts, strings, _, whole = _segment(part, offsets - begin, length, none)
+                once = np.unique(whole, return_index=True)[1]
+                hashed = textbytes.RollingHash(part).windows(SAMPLE)
+                covered = np.zeros(len(hashed) + 1, dtype=np.int64)
+                covered[starts[once]] += 1
+                np.subtract.at(covered, starts[once] + strings[once] + length - SAMPLE, 1)
+                counts += np.bincount(_bucket(hashed[np.cumsum(covered[:-1]) > 0]), minlength=len(counts))
+        total = int(counts.sum())
+        often = np.flatnonzero(counts >= max(LEAST_SEEN, total // (2 * COMMON)))
+        yield _rows("bucket seen", np.append(often, -1), np.append(counts[often], total))
+
+    counted = texts.transform(map_arrow, count, "bucket long, seen long").groupBy("bucket").agg(F.sum("seen").alias("seen"))
+    # bucket -1 holds the total, so it comes first
+    most = counted.orderBy(F.desc("seen"), "bucket").limit(COMMON + 1).toArrow()
+    bucket, seen = (most.column(c).to_numpy() for c in ("bucket", "seen"))
+    return bucket[(bucket >= 0) & (seen * COMMON > seen.max(initial=0))]
+
+
 def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """Every document with its repeated passages removed.
 
@@ -108,7 +148,11 @@ def _rows(names: str, *columns: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names.split())
 
 
-def _runs(batch: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
+def _bucket(hashed: np.ndarray) -> np.ndarray:
+    return (hashed >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
+def _runs(batch: pa.RecordBatch, length: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Runs of strings that share their sample; those settled inside the batch are marked so."""
     ids = batch.column("doc_id").to_numpy()
     if np.any(ids[1:] < ids[:-1]):
@@ -117,7 +161,7 @@ def _runs(batch: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
     data, offsets = textbytes.flat(batch.column("text"))
     for begin in range(0, max(0, len(data) - length + 1), SEGMENT):
         part = data[begin:begin + SEGMENT + length - 1]
-        starts, strings, samples, whole = _segment(part, offsets - begin, length)
+        starts, strings, samples, whole = _segment(part, offsets - begin, length, common)
         if not len(starts):
             continue
         where = np.searchsorted(offsets, starts + begin, side="right") - 1
@@ -139,13 +183,14 @@ def _runs(batch: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
                     docs[heads], inside[heads], total, state)
 
 
-def _segment(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def _segment(data: np.ndarray, offsets: np.ndarray, length: int, common: np.ndarray) -> tuple[np.ndarray, ...]:
     """(start, number of strings, hash of the sample, hash of all its bytes) of each run."""
     hashes = textbytes.RollingHash(data)
     samples = hashes.windows(SAMPLE)
     width = length - SAMPLE + 1
     bits = np.uint64((1 << 22) - 1)
-    least = (samples & ~bits) | np.arange(len(samples), dtype=np.uint64)
+    rank = (samples >> np.uint64(1)) | (common[_bucket(samples)].astype(np.uint64) << np.uint64(63))
+    least = (rank & ~bits) | np.arange(len(samples), dtype=np.uint64)
     span = 1
     while span * 2 <= width:
         least = np.minimum(least[:-span], least[span:])
@@ -166,20 +211,31 @@ def _segment(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
 
 
 def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Settle runs by their sorted neighbours: alone, repeated as a whole, or unclear."""
-    for rows in whole_groups(batches, "sample"):
-        sample, run, docs, start, strings, state = (rows.column(c).to_numpy() for c in rows.column_names)
-        new_run = np.ones(len(run), dtype=bool)
-        new_run[1:] = (run[1:] != run[:-1]) | (sample[1:] != sample[:-1])
-        new_sample = np.ones(len(run), dtype=bool)
-        new_sample[1:] = sample[1:] != sample[:-1]
-        heads = np.flatnonzero(new_run)[np.cumsum(new_run) - 1]
-        repeated = (docs[heads] != docs) | (start[heads] != start)
-        kinds = np.add.reduceat(new_run.astype(np.int64), np.flatnonzero(new_sample))[np.cumsum(new_sample) - 1]
-        result = np.where(repeated | (state == _REPEATED), _REPEATED, np.where(kinds > 1, _UNCLEAR, _FIRST))
+    """Settle runs by their sorted neighbours: alone, repeated as a whole, or unclear.
+
+    Between batches only the first row of the latest run is held, as its state depends on the next.
+    """
+    names = "sample run doc_id start strings state"
+    held, follows = np.empty((6, 0), dtype=np.int64), False
+    for batch in chain(batches, [None]):
+        rows = held if batch is None else np.concatenate([held, [c.to_numpy() for c in batch.columns]], axis=1)
+        if not rows.shape[1]:
+            continue
+        sample, run, docs, start, _, state = rows
+        new_sample = np.append(True, sample[1:] != sample[:-1])
+        new_run = new_sample | np.append(True, run[1:] != run[:-1])
+        heads = np.flatnonzero(new_run)
+        first = heads[np.cumsum(new_run) - 1]
+        repeated = (docs[first] != docs) | (start[first] != start) | (state == _REPEATED)
+        after = np.append(follows, ~new_sample[heads[1:]])  # another run with this sample comes before
+        mixed = after | np.append(after[1:], False)
+        result = np.where(repeated, _REPEATED, _FIRST)
+        result[heads[mixed & ~repeated[heads]]] = _UNCLEAR
         keep = result != _FIRST
-        yield _rows("sample run doc_id start strings state", sample[keep], run[keep], docs[keep], start[keep],
-                    strings[keep], result[keep])
+        if batch is not None:
+            keep[heads[-1]] = False
+            held, follows = rows[:, heads[-1:]], bool(after[-1])
+        yield _rows(names, *rows[:5, keep], result[keep])
 
 
 def _cut_runs(batch: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
