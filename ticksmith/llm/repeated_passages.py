@@ -118,7 +118,10 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     A null text counts as empty. A cut can fall inside a UTF-8 character, so `kept` is binary.
     """
     spans = repeated_spans(documents, length)
-    joined = documents.join(spans.withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+    # with the same filter as in repeated_spans, Spark shuffles the texts once for both joins
+    joined = (documents.where("doc_id is not null")
+              .join(spans.withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+              .unionByName(documents.where("doc_id is null"), allowMissingColumns=True))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
