@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ticksmith.llm import exact_search, forest_search, queries
 from ticksmith.llm import vectors as vec
-from tests.conftest import sf_dir
+from tests.conftest import sf_dir, write_table
 
 
 def plain(rows: list, ask: int, k: int) -> dict:
@@ -39,6 +39,14 @@ def test_exact_search_over_whole_numbers(spark, folder):
     assert grouped(queries.exact_neighbours(spark, sf_dir(folder))) == plain(good, 50, 5)
 
 
+def test_exact_search_leaves_out_vectors_that_are_not_finite(spark, tmp_path):
+    rows = [(i, [1.0, i / 256]) for i in range(8)]
+    odd = [(50, [float("nan"), 9.0]), (51, [float("inf"), 1.0]), (52, [float("-inf"), 1.0]), (53, [None, 9.0])]
+    folder = write_table(spark, tmp_path, "embeddings", rows + odd, "vec_id long, embedding array<float>")
+    expected = [(i, 256 * 256) for i in range(1, 6)]
+    assert grouped(queries.exact_neighbours(spark, folder)) == {0: expected}
+
+
 def test_bounds_leave_out_far_groups(spark):
     rng = np.random.default_rng(1)
     rows = [(i, (100 * np.eye(8)[i % 8] + rng.normal(size=8)).tolist()) for i in range(800)]

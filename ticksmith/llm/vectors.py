@@ -13,11 +13,12 @@ BLOCK_ROWS = 4096
 def usable(embeddings: DataFrame, vector: str = "embedding", transform=lambda x: x) -> DataFrame:
     """(id, vector) in double precision of all rows whose vector has finite components only.
 
-    `transform` is applied to each component first.
+    `transform` is applied to each component afterwards, as it can turn NaN and infinity into finite numbers.
     """
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    return (embeddings.select(F.col("vec_id").alias("id"), F.transform(F.col(vector).cast("array<double>"), transform).alias("vector"))
-            .where("id is not null and vector is not null").where(finite))
+    return (embeddings.select(F.col("vec_id").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+            .where("id is not null and vector is not null").where(finite)
+            .select("id", F.transform("vector", transform).alias("vector")))
 
 
 def sample(vectors: DataFrame, rows: int) -> tuple[np.ndarray, np.ndarray]:
