@@ -303,3 +303,15 @@ def test_the_storage_table_is_readable_by_name(spark):
     paths = streams.run_storage(spark, sf_dir("odd"), "store-named")
     named = spark.table(common.table_name(paths["table"]))
     assert named.count() == tick_table.read_versions(spark, paths["table"]).count() > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_assembly_gives_every_trace_once(spark, folder):
+    spans = spark.read.parquet(sf_dir(folder) + "/trace_spans.parquet").where("start_time IS NOT NULL")
+    spans = spans.select(F.lower("trace_id").alias("trace_id"), F.lower("span_id").alias("span_id"), "start_time").distinct()
+    expected = {r.trace_id: (r.n, r.first) for r in spans.groupBy("trace_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("start_time").alias("first")).collect()}
+    rows = streams.stream_trace_assemble(spark, sf_dir(folder)).collect()
+    assert len(rows) == len(expected)
+    assert {r.trace_id: (r.n_spans, r.first_start) for r in rows} == expected
+    assert all(r.first_start <= r.last_end < r.closed_at for r in rows)

@@ -157,11 +157,12 @@ def stream_last_price_per_symbol(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_trace_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traces emitted by the continuous assembly job once judged complete."""
+    """Every trace of the capture, by the continuous assembly job; those still open at the end come last."""
     ensure_utc(spark)
     root = run_path(spark, "trace-assembly")
     spans = tables.stream(spark, data_dir, "trace_spans", schemas.SPAN)
     run_to_end(jobs.trace_assembly_job(spark, spans, root + "/traces", root + "/checkpoint"))
+    jobs.emit_open_traces(spark, root + "/traces", root + "/checkpoint")
     return spark.read.schema(
         "trace_id string, n_spans bigint, has_root boolean, reached_storage boolean, "
         "first_start timestamp, last_end timestamp, closed_at timestamp").parquet(root + "/traces").drop("batch_id")

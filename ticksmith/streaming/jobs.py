@@ -327,7 +327,8 @@ def trace_assembly_job(spark: SparkSession, spans: DataFrame, target: str, check
     time: a trace is complete when no span of it started within ``gap`` of its
     last one and the watermark has passed. Storage spans of late ticks start up
     to three hours after their producer's, so the gap is twice that. Repeated reports of a span are
-    dropped first. Each completed trace is appended once.
+    dropped first. Each completed trace is appended once. After the last span,
+    :func:`emit_open_traces` writes the traces that still wait.
     """
     lowered = spans.select(
         F.lower("trace_id").alias("trace_id"), F.lower("span_id").alias("span_id"),
@@ -351,6 +352,20 @@ def trace_assembly_job(spark: SparkSession, spans: DataFrame, target: str, check
     return _start(traces, checkpoint, write_batch, output_mode="append", trigger=trigger)
 
 
+def emit_open_traces(spark: SparkSession, target: str, checkpoint: str) -> None:
+    """Write the traces that the assembly job still held when the input ended, from its state."""
+    state = spark.read.format("statestore").load(checkpoint)
+    # the state names its sums by function, several alike, so they are renamed by position
+    trace = F.col("value").cast(
+        "struct<trace_id: string, session: struct<start: timestamp, end: timestamp>, n_spans: bigint, has_root: boolean, "
+        "reached_storage: boolean, first_start: timestamp, last_end: timestamp>")
+    (state.select(trace.alias("trace"))
+     .select("trace.trace_id", "trace.n_spans", "trace.has_root",
+             F.coalesce("trace.reached_storage", F.lit(False)).alias("reached_storage"),
+             "trace.first_start", "trace.last_end", F.col("trace.session.end").alias("closed_at"))
+     .write.mode("overwrite").parquet(_batch_folder(target, -1)))
+
+
 class LateRows(StreamingQueryListener):
     """Counts the rows that each query drops as late over its whole life, by query id.
 
