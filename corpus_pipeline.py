@@ -36,8 +36,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources' words meet their target weights."""
-    copies = source_mixing.mix_sources(docs).where("copies > 0 and doc_id is not null").select("doc_id", "copies").distinct()
-    return (docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    copies = source_mixing.mix_sources(docs).where("copies > 0").groupBy(F.col("row").alias("_row")).agg(F.max("copies").alias("_copies"))
+    return (docs.withColumn("_row", source_mixing.row_key()).join(copies, "_row")
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
             .select(docs.columns))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import corpus_pipeline
+from ticksmith.llm import source_mixing
 from tests.conftest import sf_dir
 
 
@@ -26,3 +27,15 @@ def test_stages_keep_columns_and_take_effect(spark):
 
 def test_run_returns_sequences(spark):
     assert corpus_pipeline.run(spark, sf_dir("sf0.001")).where("length > 0").count() > 200
+
+
+def test_mix_reads_each_row_as_often_as_its_own_copies_say(spark):
+    rows = [(i % 50 if i % 3 else None, " ".join([f"w{i}"] * (i % 17 + 1)), "ab"[i % 2]) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    expected = Counter()
+    for r in source_mixing.mix_sources(docs).collect():
+        expected[r.doc_id, r.source, r.size] += r.copies
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.source, len(r.text.split())) for r in mixed) == +expected
+    assert max(Counter(r.text for r in mixed).values()) <= 3
+    assert any(r.doc_id is None for r in mixed)

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticksmith.llm import textbytes
@@ -62,42 +62,50 @@ def rates(sources: DataFrame, steps: int = NEWTON_STEPS) -> DataFrame:
                               .otherwise(F.lit(0.0)))
 
 
+def row_key() -> Column:
+    """Hash of a document's id, source and text, which tells rows apart that share an id or have none."""
+    return F.xxhash64("doc_id", F.isnull("source"), "source", "text")
+
+
 def mix_sources(documents: DataFrame) -> DataFrame:
-    """doc_id, source, size, source_size, target, rate, copies, taken: how often the mix reads each row.
+    """doc_id, source, row, size, source_size, target, rate, copies, taken: how often the mix reads each row.
 
-    `size` counts words (null text: 0) and `taken` is copies * size. No document is read more than
-    three times. The result depends on the rows alone, so reruns agree.
+    `row` is the document's row_key, `size` counts words (null text: 0) and `taken` is copies * size.
+    No document is read more than three times. The result depends on the rows alone, so reruns agree,
+    and equal rows get equal copies.
     """
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in textbytes.chunks(batches):
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("source"), pa.array(textbytes.word_counts(batch.column("text")))],
-                names=["doc_id", "source", "size"])
+                [batch.column("doc_id"), batch.column("source"), batch.column("row"), pa.array(textbytes.word_counts(batch.column("text")))],
+                names=["doc_id", "source", "row", "size"])
 
-    sized = checkpoint(documents.select("doc_id", "source", "text").transform(map_arrow, measure, "doc_id long, source string, size long"))
+    sized = checkpoint(documents.select("doc_id", "source", "text", row_key().alias("row"))
+                       .transform(map_arrow, measure, "doc_id long, source string, row long, size long"))
     sources = checkpoint(rates(word_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))))
     sources = sources.select(F.col("source").alias("_source"), "source_size", "target", "rate")
-    random = (F.pmod(F.xxhash64("doc_id", "size"), F.lit(1 << 40)) + 0.5) / float(1 << 40)
+    random = (F.pmod(F.xxhash64(F.coalesce("doc_id", "row"), "size"), F.lit(1 << 40)) + 0.5) / float(1 << 40)
     rounded = (sized.join(sources, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
                .withColumn("copies", F.least(F.floor(F.col("rate") + random), F.lit(MOST_COPIES)).cast("long")))
     settled = _settle(rounded)
-    return (rounded.join(settled, ["doc_id", "size"], "left")
+    return (rounded.join(settled, "row", "left")
             .withColumn("copies", F.coalesce("settled", "copies")).drop("settled")
             .withColumn("taken", F.col("copies") * F.col("size")))
 
 
 def _settle(rounded: DataFrame) -> DataFrame:
-    """(doc_id, size, settled): new numbers of copies for a few documents of each source.
+    """(row, settled): new numbers of copies for a few documents of each source.
 
     For each source and power of two of the size, up to SPARES documents are drawn by hash. One pass
     from the largest to the smallest adds or drops copies while that brings the source nearer to its
     target. A source has at most SPARES * 63 such documents, however large it is.
     """
-    candidate = F.struct("doc_id", "size", "copies")
-    level = rounded.where("size > 0 and doc_id is not null").withColumn("level", F.floor(F.log2("size")))
+    number = F.coalesce("doc_id", "row")
+    candidate = F.struct("row", number.alias("id"), "size", "copies")
+    level = rounded.where("size > 0").withColumn("level", F.floor(F.log2("size")))
     drawn = (level.groupBy("source", "level")
              .agg(F.sum(F.col("copies") * F.col("size")).alias("taken"), F.first("target").alias("target"),
-                  F.array(*[F.min_by(candidate, F.xxhash64("doc_id", F.lit(n))) for n in range(SPARES)]).alias("spares")))
+                  F.array(*[F.min_by(candidate, F.struct(F.xxhash64(number, F.lit(n)), "row")) for n in range(SPARES)]).alias("spares")))
     by_source = drawn.groupBy("source").agg(
         (F.first("target") - F.sum("taken")).alias("missing"),
         F.array_distinct(F.flatten(F.collect_list("spares"))).alias("spares"))
@@ -106,15 +114,15 @@ def _settle(rounded: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for missing, spares in zip(batch["missing"], batch["spares"]):
-                for spare in sorted(spares, key=lambda s: (-s["size"], s["doc_id"])):
+                for spare in sorted(spares, key=lambda s: (-s["size"], s["id"], s["row"])):
                     wanted = round(missing / spare["size"])
                     copies = min(max(spare["copies"] + wanted, 0), MOST_COPIES)
                     missing -= (copies - spare["copies"]) * spare["size"]
                     if copies != spare["copies"]:
-                        rows.append((spare["doc_id"], spare["size"], copies))
-            yield pd.DataFrame(rows, columns=["doc_id", "size", "settled"]).astype("int64")
+                        rows.append((spare["row"], copies))
+            yield pd.DataFrame(rows, columns=["row", "settled"]).astype("int64")
 
-    return by_source.select("missing", "spares").mapInPandas(settle, "doc_id long, size long, settled long")
+    return by_source.select("missing", "spares").mapInPandas(settle, "row long, settled long")
 
 
 def digest(documents: DataFrame) -> DataFrame:
