@@ -24,9 +24,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every class of near-duplicates, and all documents without any."""
-    dropped = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first document of every class of near-duplicates, and all documents without any.
+
+    Ids can be missing or shared by different texts, so documents go by a hash of id and text. Rows
+    that agree in both are one document. The first is the one with the smallest id.
+    """
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    classes = (near_duplicates.near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"))
+               .select(F.col("doc_id").alias("_row"), "component_id").distinct())
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "_row")).alias("first")
+    kept = classes.join(keyed.select("_row", "doc_id").distinct(), "_row").groupBy("component_id").agg(first).select("first._row")
+    return keyed.dropDuplicates(["_row"]).join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -39,3 +39,13 @@ def test_mix_reads_each_row_as_often_as_its_own_copies_say(spark):
     assert Counter((r.doc_id, r.source, len(r.text.split())) for r in mixed) == +expected
     assert max(Counter(r.text for r in mixed).values()) <= 3
     assert any(r.doc_id is None for r in mixed)
+
+
+def test_one_document_of_each_group_of_near_duplicates_stays(spark):
+    text = {name: " ".join(f"{name}{i}" for i in range(60)) for name in "abcdef"}
+    rows = [(1, text["a"])] * 5 + [(9, text["b"]), (3, text["b"] + " more"), (None, text["b"])]
+    rows += [(None, text["c"]), (None, text["c"] + " more"), (None, text["d"])]
+    rows += [(7, text["a"] + " more"), (7, text["e"]), (8, text["f"]), (10, None), (11, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = [(r.doc_id, r.text and r.text[0]) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert Counter(kept) == Counter([(1, "a"), (3, "b"), (None, "c"), (None, "d"), (7, "e"), (8, "f"), (10, None), (11, None)])
