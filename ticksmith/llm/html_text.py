@@ -26,6 +26,7 @@ _ATTRIBUTE = re.compile(r"(class|id|role|style|hidden|aria-hidden|type)(?:\s*=\s
 _TOKENS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 UNSEEN = frozenset("script style noscript template iframe title textarea svg object canvas audio video math".split())
+RAW = frozenset("script style title textarea iframe".split())  # without an end tag, these take the rest of the page
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small
     span strike strong sub sup time tt u var wbr""".split())
@@ -157,6 +158,7 @@ def _frames(tag: str, attributes: str, above: Element) -> bool:
 def blocks(page: str) -> list[Block]:
     """The blocks of text of a page, in page order, with white space inside a block as one space."""
     reader, at = _Reader(), 0
+    unclosed: set[str] = set()  # elements with no end tag in the rest of the page
     while match := _MARKUP.search(page, at):
         reader.say(page[at:match.start()])
         at = match.end()
@@ -164,8 +166,13 @@ def blocks(page: str) -> list[Block]:
         if tag and match[1]:
             reader.end(tag)
         elif tag in UNSEEN:
+            if tag in unclosed or tag in ("svg", "math") and match[3].endswith("/"):
+                continue
             close = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
-            at = close.end() if close else len(page)
+            if close or tag in RAW:
+                at = close.end() if close else len(page)
+            else:
+                unclosed.add(tag)
         elif tag:
             reader.begin(tag, match[3])
     reader.say(page[at:])
