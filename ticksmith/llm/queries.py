@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticksmith.llm import near_duplicates as near
-from ticksmith.llm import (chat, exact_search, forest_search, html_text, packing, repeated_passages, source_mixing,
-                           token_counts, toxicity, vectors)
+from ticksmith.llm import (chat, exact_search, filter_audit, forest_search, html_text, packing, repeated_passages, source_mixing,
+                           token_counts, toxicity, vector_duplicates, vectors)
 from ticksmith.llm.frames import table
 
 
@@ -64,3 +64,13 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.main_texts(table(spark, folder, "pages"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes per language, in every order in which they can run."""
+    return filter_audit.digest(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near-duplicates of every vector within its label, and its number of links."""
+    return vector_duplicates.near_duplicates(table(spark, folder, "embeddings"))
