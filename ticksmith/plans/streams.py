@@ -6,17 +6,21 @@ shared checkpoint root, then its output is read back as a table.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import messages as M
-from ..operators import replay, store
+from ..operators import aggregates, replay, store
 from ..session import ensure_utc, run_path
 from ..sources import tables, tick_table
-from ..streaming import jobs
+from ..streaming import jobs, slices
 from . import common
 
+REPLAY_READS = 4
+
 
 def run_to_end(query) -> None:
     """Wait for an ``availableNow`` query to finish, release its checkpoint, and raise its failure."""
@@ -59,17 +63,65 @@ def store_traced_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_batch_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Averages job: per-symbol mean of each 5-second arrival batch, published and read back."""
+    return arrival_averages(spark, [tables.tick_messages(spark, data_dir)])
+
+
+def arrival_averages_across_batches(spark: SparkSession, data_dir: str, reads: int = REPLAY_READS) -> DataFrame:
+    """Averages job over many reads: slices cut by the end of a read are still published once, in full."""
+    return arrival_averages(spark, in_reads(tables.tick_messages(spark, data_dir), reads))
+
+
+def arrival_averages(spark: SparkSession, parts: Iterable[DataFrame]) -> DataFrame:
+    """Run the arrival averages job over parts of a capture and read the averages topic back."""
     root = run_path(spark, "averages")
-    source = clean_topic(spark, data_dir, root)
-    run_to_end(jobs.quarantine_job(source, root + "/quarantine", root + "/quarantine-checkpoint", ("price",)))
-    run_to_end(jobs.arrival_averages_job(spark, source, root + "/topic", root + "/checkpoint"))
-    jobs.publish_open_slices(spark, root + "/topic", root + "/checkpoint")
+    feed_in_parts(spark, parts, root, ("price",), lambda source: jobs.arrival_averages_job(spark, source, root + "/topic", root + "/checkpoint"))
     published = spark.read.parquet(root + "/topic")
     parsed = F.from_json(F.col("value"), "symbol string, average double, timestamps double")
     return published.select("batch_start", parsed.symbol.alias("symbol"), parsed.average.alias("average"),
                             "n", parsed.timestamps.alias("timestamps"))
 
 
+def event_window_averages_stream(spark: SparkSession, data_dir: str, reads: int = REPLAY_READS, slice_ms: int = 5000) -> DataFrame:
+    """Event-time averages job over many reads: every closed window once, and the number of late ticks."""
+    return window_averages(spark, in_reads(tables.tick_messages(spark, data_dir), reads), slice_ms)
+
+
+def window_averages(spark: SparkSession, parts: Iterable[DataFrame], slice_ms: int = 5000) -> DataFrame:
+    """Run the event-time averages job over parts of a capture and read the averages topic back."""
+    root = run_path(spark, "window-averages")
+    feed_in_parts(spark, parts, root, ("price", "time"), lambda source: slices.window_averages_job(
+        spark, source, root + "/topic", root + "/state", root + "/checkpoint", slice_ms=slice_ms))
+    published = spark.read.parquet(root + "/topic").select("symbol", "window_start_ms", "average", "n", "timestamps")
+    return aggregates.with_total(published, slices.dropped(spark, root + "/state"))
+
+
+def in_reads(messages: DataFrame, reads: int) -> Iterator[DataFrame]:
+    """A capture cut at even steps of broker time, also inside a slice; bounds are pushed to the scan."""
+    low, high = messages.agg(F.min("timestamp"), F.max("timestamp")).first()
+    if low is None:
+        yield messages
+        return
+    cuts = [low + (high - low) * i / reads for i in range(1, reads)]
+    for begin, end in zip([None, *cuts], [*cuts, None]):
+        part = messages if begin is None else messages.where(F.col("timestamp") >= F.lit(begin))
+        yield part if end is None else part.where(F.col("timestamp") < F.lit(end))
+
+
+def feed_in_parts(spark: SparkSession, parts: Iterable[DataFrame], root: str, require: tuple[str, ...], start) -> None:
+    """Give a job one part of a capture after the other, restarting it from its checkpoint each time.
+
+    Messages that lack a required field go to a quarantine. A heartbeat follows the last part.
+    """
+    feed = root + "/feed"
+    source = lambda: spark.readStream.schema(schemas.MESSAGE).parquet(feed)
+    for part in parts:
+        part.write.mode("append").parquet(feed)
+        run_to_end(start(source()))
+    run_to_end(jobs.quarantine_job(source(), root + "/quarantine", root + "/quarantine-checkpoint", require))
+    jobs.heartbeat(spark.read.schema(schemas.MESSAGE).parquet(feed)).write.mode("append").parquet(feed)
+    run_to_end(start(source()))
+
+
 def topic_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish valid ticks to a keyed target topic and read the topic back."""
     root = run_path(spark, "publish")

@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
+from .. import schemas
 from ..functions import messages as M
-from ..operators import lineage, quotes, store
+from ..operators import aggregates, lineage, quotes, store
 from ..sources import tick_table, topics
 from ..sources.tables import MESSAGE_ID
 
@@ -126,46 +127,42 @@ def storage_job(spark: SparkSession, source: DataFrame, location: str, quarantin
 
 
 def arrival_averages_job(spark: SparkSession, source: DataFrame, target: str, checkpoint: str, width_ms: int = 5000,
-                         delay: str = "0 seconds", trigger: dict | None = None, sink: Sink | None = None) -> StreamingQuery:
+                         trigger: dict | None = None, sink: Sink | None = None) -> StreamingQuery:
     """Publish the mean price per symbol of each arrival batch to the averages topic.
 
-    Arrival batches are ``width_ms`` slices of broker time. The state keeps the
-    sum and count of each open slice, so a slice spread over several
-    micro-batches is published once, when a message at or past its end has
-    been read. Messages must come in order of broker time, up to ``delay``.
-    After the last message, :func:`publish_open_slices` publishes the rest.
+    Arrival batches are ``width_ms`` slices of broker time. Messages must come in order of broker time;
+    within a slice any order will do. The state keeps the sums and message ids of the open slice, so a
+    slice spread over several micro-batches is published once, when a message past its end has been read,
+    and a message captured twice counts once. Copies that come after their slice was published are too
+    late to count. After a capture's last message, a :func:`heartbeat` closes the last slice.
     Only a valid price is required; :func:`quarantine_job` keeps the others.
     """
-    checked = M.check(source.withColumnRenamed("timestamp", "message_time"), require=("price",))
-    slices = (M.keep(checked, F.col("reject_reason").isNull(), ["message_time", "symbol", "price"])
-              .withWatermark("message_time", delay)
-              .groupBy(F.window("message_time", f"{width_ms} milliseconds"), "symbol")
+    start = F.timestamp_millis(aggregates.window_start_ms(F.col("timestamp"), width_ms))
+    # an event at the watermark counts as late, so it trails the open slice
+    sliced = source.withColumn("batch_start", start).withWatermark("batch_start", "1 millisecond")
+    checked = M.check(sliced, require=("price",)).select(*MESSAGE_ID, "batch_start", "symbol", "price")
+    slices = (checked.dropDuplicates([*MESSAGE_ID, "batch_start"]).groupBy("batch_start", "symbol")
               .agg(F.sum("price").alias("price_sum"), F.count("price").alias("n")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_slices(batch, _batch_folder(target, batch_id), sink)
+        seconds = F.unix_micros("batch_start") / F.lit(1e6) + width_ms / 1000
+        average = F.col("price_sum") / F.col("n")
+        out = batch.where("n > 0").select(
+            "batch_start", "symbol", average.alias("average"), "n", seconds.alias("timestamps"),
+            F.encode("symbol", "UTF-8").alias("key"), M.encode_average(F.col("symbol"), average, seconds).alias("value"))
+        if sink is not None:
+            sink(out)
+        out.write.mode("overwrite").parquet(_batch_folder(target, batch_id))
 
     return _start_by_own_watermark(spark, slices, checkpoint, write_batch, trigger)
 
 
-def publish_open_slices(spark: SparkSession, target: str, checkpoint: str, sink: Sink | None = None) -> None:
-    """Publish the slices that were still open when the input ended, from the job's state."""
-    state = spark.read.format("statestore").load(checkpoint)
-    value = [F.col(f"value.`{f.name}`") for f in state.schema["value"].dataType.fields]
-    key = [F.col(f"key.`{f.name}`") for f in state.schema["key"].dataType.fields]
-    slices = state.select(key[0].alias("window"), key[1].alias("symbol"), value[0].alias("price_sum"), value[-1].alias("n"))
-    _write_slices(slices, f"{target}/batch_id=-1", sink)
-
-
-def _write_slices(slices: DataFrame, folder: str, sink: Sink | None) -> None:
-    seconds = F.unix_micros("window.end") / F.lit(1e6)
-    average = F.col("price_sum") / F.col("n")
-    out = slices.select(F.col("window.start").alias("batch_start"), "symbol", average.alias("average"), "n",
-                        seconds.alias("timestamps"), F.encode("symbol", "UTF-8").alias("key"),
-                        M.encode_average(F.col("symbol"), average, seconds).alias("value"))
-    if sink is not None:
-        sink(out)
-    out.write.mode("overwrite").parquet(folder)
+def heartbeat(messages: DataFrame, after_ms: int = 5000) -> DataFrame:
+    """One message without a body, ``after_ms`` after the last one, which tells a job that time has passed."""
+    at = F.timestamp_millis(F.max(M.epoch_ms(F.col("timestamp"))) + after_ms)
+    row = {"topic": F.lit("heartbeat"), "partition": F.lit(0), "offset": F.lit(0), "timestamp": at}
+    return messages.agg(at.alias("_at")).where("_at IS NOT NULL").select(
+        *[(F.col("_at") if f.name == "timestamp" else row.get(f.name, F.lit(None))).cast(f.dataType).alias(f.name) for f in schemas.MESSAGE])
 
 
 def publish_job(spark: SparkSession, source: DataFrame, target: str, quarantine: str, checkpoint: str,
