@@ -85,7 +85,8 @@ def test_a_slice_spread_over_batches_and_a_restart_is_published_once(spark, tmp_
         if number != 0:
             source = spark.readStream.schema(schemas.MESSAGE).option("maxFilesPerTrigger", 1).parquet(feed)
             _run(jobs.arrival_averages_job(spark, source, out, ckpt))
-    jobs.publish_open_slices(spark, out, ckpt)
+    jobs.heartbeat(spark.read.parquet(feed)).write.mode("append").parquet(feed)
+    _run(jobs.arrival_averages_job(spark, spark.readStream.schema(schemas.MESSAGE).parquet(feed), out, ckpt))
     rows = spark.read.parquet(out)
     got = sorted((r.timestamps - T0_MS / 1000, r.average, r.n) for r in rows.collect())
     assert got == [(5.0, 10.0, 1), (10.0, 40.0, 3), (15.0, 6.0, 2)]
@@ -205,7 +206,7 @@ def test_topic_write_keys_each_symbol_to_one_partition(spark, tmp_path):
     from ticksmith.plans import feed as feed_plans
     d = sf_dir("odd")
     target = str(tmp_path / "topic")
-    source = streams.clean_topic(spark, d, str(tmp_path / "clean"))
+    source = tables.tick_messages_stream(spark, d)
     _run(jobs.publish_job(spark, source, target, str(tmp_path / "q"), str(tmp_path / "ck")))
     out = spark.read.parquet(target)
     assert out.count() == feed_plans.tick_quarantine(spark, d).where("reject_reason is null").count()

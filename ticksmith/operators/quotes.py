@@ -43,8 +43,8 @@ def _quote_price(first: Column) -> Column:
     return F.when(~F.isnan(price) & (F.abs(price) != F.lit(float("inf"))), price)
 
 
-def ingest(responses: DataFrame) -> DataFrame:
-    """Ticks of successful responses: request_id, symbol, trade_time, price.
+def ingest(responses: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Ticks of successful responses: request_id, symbol, trade_time, price, and the columns ``also``.
 
     ``responses`` should hold one row per request; status is checked first so
     failed responses are never parsed.
@@ -54,7 +54,7 @@ def ingest(responses: DataFrame) -> DataFrame:
         "price": _quote_price(F.col("_first")),
         "trade_time": F.timestamp_millis(epoch_ms(F.col("fetched_at"))),
     })
-    return keep(quoted, F.col("price").isNotNull(), ["request_id", "symbol", "trade_time", "price"])
+    return keep(quoted, F.col("price").isNotNull(), ["request_id", "symbol", "trade_time", "price", *also])
 
 
 def yields_tick(responses: DataFrame) -> DataFrame:

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..operators import quotes
+from ..operators import quotes, store
 from ..session import run_path
-from ..sources import tables
+from ..sources import tables, tick_table, topics
 from ..streaming import jobs
+from . import common
+from .streams import run_to_end
 
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,17 +51,38 @@ def _responses_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def _publish(spark: SparkSession, data_dir: str, traced: bool) -> tuple[str, str | None]:
     root = run_path(spark, "quote-publish")
     spans = root + "/spans" if traced else None
-    query = jobs.quote_publish_job(spark, _responses_stream(spark, data_dir), root + "/topic",
-                                   root + "/checkpoint", spans=spans)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    if query.exception() is not None:
-        raise query.exception()
+    run_to_end(jobs.quote_publish_job(spark, _responses_stream(spark, data_dir), root + "/topic", root + "/checkpoint", spans=spans))
     return root + "/topic", spans
 
 
+def quote_feed_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every quote request after the traced producer and the storage job have run.
+
+    The producer publishes the quotes' ticks to a topic, which the storage job consumes into a new tick
+    table. ``outcome`` is ``no_tick`` (nothing to publish), ``quarantined`` (rejected by storage),
+    ``overwritten`` (stored, then replaced by a later message of its key) or ``stored``.
+    """
+    topic, producer_spans = _publish(spark, data_dir, traced=True)
+    location = common.new_tick_table(spark, data_dir, "quote-feed", with_snapshot=False)
+    run_to_end(jobs.storage_job(spark, topics.numbered_topic_stream(spark, topic, "quotes"), location, location + "-quarantine",
+                                location + "-checkpoint", spans=location + "-spans", table=common.table_name(location)))
+    body = F.from_json(F.col("value").cast("string"), "symbol string, last_trade_time long, trace_id string")
+    published = (spark.read.schema("value binary, request_id long, partition int, offset long").parquet(topic)
+                 .select("request_id", "partition", "offset", body.symbol.alias("symbol"), body.trace_id.alias("trace_id"),
+                         F.timestamp_millis(body.last_trade_time).alias("trade_time")))
+    rejected = spark.read.parquet(location + "-quarantine").select("partition", "offset", F.lit(True).alias("rejected"))
+    winners = store.latest(tick_table.read_versions(spark, location)).select(
+        "symbol", "trade_time", F.col("price").alias("stored_price"), "seq")
+    spans = (spark.read.parquet(producer_spans).select("trace_id").unionAll(spark.read.parquet(location + "-spans").select("trace_id"))
+             .groupBy("trace_id").agg(F.count(F.lit(1)).alias("spans")))
+    outcome = (F.when(F.col("offset").isNull(), "no_tick").when(F.col("rejected"), "quarantined")
+               .when((F.col("seq.offset") == F.col("offset")) & (F.col("seq.partition") == F.col("partition")), "stored").otherwise("overwritten"))
+    return (tables.quote_responses(spark, data_dir).select("request_id").distinct()
+            .join(published, "request_id", "left").join(rejected, ["partition", "offset"], "left")
+            .join(winners, ["symbol", "trade_time"], "left").join(spans, "trace_id", "left")
+            .select("request_id", outcome.alias("outcome"), "symbol", "trade_time", "stored_price", F.coalesce("spans", F.lit(0)).alias("spans")))
+
+
 def publish_quote_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote producer job: publish quote ticks to the tick topic and read the topic back."""
     topic, _ = _publish(spark, data_dir, traced=False)

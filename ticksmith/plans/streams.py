@@ -44,7 +44,7 @@ def run_storage(spark: SparkSession, data_dir: str, label: str, traced: bool = F
     location = common.new_tick_table(spark, data_dir, label)
     paths = {"table": location, "quarantine": location + "-quarantine",
              "checkpoint": location + "-checkpoint", "spans": location + "-spans" if traced else None}
-    source = clean_topic(spark, data_dir, location)
+    source = tables.tick_messages_stream(spark, data_dir)
     run_to_end(jobs.storage_job(spark, source, location, paths["quarantine"], paths["checkpoint"],
                                 spans=paths["spans"], table=common.table_name(location)))
     return paths
@@ -55,6 +55,22 @@ def store_ticks_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return tick_table.read(spark, run_storage(spark, data_dir, "store-stream")["table"])
 
 
+def resume_store_after_stop(spark: SparkSession, data_dir: str, stop: str = "2026-02-05 12:00:00") -> DataFrame:
+    """Storage job that is stopped at a time of the feed and restarted from its checkpoint; the table as read afterwards.
+
+    Every micro-batch is committed after it was written. One that was written but not committed when the
+    job died is redone, which changes nothing that readers of the table see.
+    """
+    location = common.new_tick_table(spark, data_dir, "store-resume")
+    messages = tables.tick_messages(spark, data_dir)
+    before = F.col("timestamp") < F.lit(stop).cast("timestamp")
+    for part in (messages.where(before), messages.where(~before)):
+        part.write.mode("append").parquet(location + "-feed")
+        source = spark.readStream.schema(schemas.MESSAGE).parquet(location + "-feed")
+        run_to_end(jobs.storage_job(spark, source, location, location + "-quarantine", location + "-checkpoint"))
+    return tick_table.read(spark, location)
+
+
 def store_traced_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traced storage job: stores ticks and logs a storage span per sampled traced message."""
     paths = run_storage(spark, data_dir, "store-traced", traced=True)
@@ -125,7 +141,7 @@ def feed_in_parts(spark: SparkSession, parts: Iterable[DataFrame], root: str, re
 def topic_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish valid ticks to a keyed target topic and read the topic back."""
     root = run_path(spark, "publish")
-    source = clean_topic(spark, data_dir, root)
+    source = tables.tick_messages_stream(spark, data_dir)
     run_to_end(jobs.publish_job(spark, source, root + "/topic", root + "/quarantine", root + "/checkpoint"))
     return (spark.read.schema("key binary, value binary").parquet(root + "/topic")
             .select("key", F.col("value").cast("string").alias("value")))
@@ -144,7 +160,7 @@ def average_pipeline(spark: SparkSession, data_dir: str, mode: str = "event") ->
     if mode != "event":
         raise ValueError(f"unknown mode {mode!r}")
     root = run_path(spark, "event-averages")
-    source = clean_topic(spark, data_dir, root)
+    source = tables.tick_messages_stream(spark, data_dir)
     run_to_end(jobs.quarantine_job(source, root + "/quarantine", root + "/quarantine-checkpoint", ("price", "time")))
     run_to_end(jobs.event_window_averages_job(spark, source, root + "/topic", root + "/checkpoint"))
     return spark.read.schema(

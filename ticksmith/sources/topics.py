@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -40,6 +40,42 @@ def write_file_topic(messages: DataFrame, target: str, partitions: int = 8, mode
      .write.mode(mode).partitionBy("partition").parquet(target))
 
 
+def write_numbered_topic(messages: DataFrame, target: str, batch_id: int, order: tuple[str, ...], partitions: int = 8,
+                         headers: tuple[str, ...] = ()) -> None:
+    """Write a micro-batch to a file topic whose messages have offsets, as a broker would number them.
+
+    ``order`` puts the messages of a topic partition in order; its first column is the message time and
+    is stored as ``timestamp``. Messages are numbered within each hour, and hours by their sizes, so no
+    task sorts a whole partition. The next offset of each partition is kept beside the topic; a redone
+    batch starts from the same ones and replaces its earlier attempt.
+    """
+    spark = messages.sparkSession
+    ends = lambda batch: f"{target}-offsets/batch_id={batch}"
+    hour = F.coalesce(F.date_trunc("hour", order[0]), F.timestamp_seconds(F.lit(0)))
+    placed = with_topic_partition(messages, partitions).withColumn("_hour", hour)
+    earlier = Window.partitionBy("partition").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (placed.groupBy("partition", "_hour").agg(F.count(F.lit(1)).alias("_n"))
+             .withColumn("_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
+    known = spark.read.schema("partition int, next long").parquet(ends(batch_id - 1)) if batch_id else \
+        spark.createDataFrame([], "partition int, next long")
+    hours = hours.join(known, "partition", "left").withColumn("_start", F.col("_start") + F.coalesce("next", F.lit(0)))
+    within = Window.partitionBy("partition", "_hour").orderBy(*order)
+    numbered = (placed.join(hours.select("partition", "_hour", "_start"), ["partition", "_hour"])
+                .withColumn("offset", F.col("_start") + F.row_number().over(within) - 1))
+    (numbered.select("key", "value", *headers, "offset", F.col(order[0]).alias("timestamp"), "partition")
+     .repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset")
+     .write.mode("overwrite").partitionBy("partition").parquet(f"{target}/batch_id={batch_id}"))
+    (hours.select("partition", (F.col("_start") + F.col("_n")).alias("next")).unionByName(known)
+     .groupBy("partition").agg(F.max("next").alias("next")).coalesce(1).write.mode("overwrite").parquet(ends(batch_id)))
+
+
+def numbered_topic_stream(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """A file topic with offsets as a stream with the columns of captured messages."""
+    layout = "key binary, value binary, partition int, offset long, timestamp timestamp"
+    return spark.readStream.schema(layout).parquet(target).select(
+        "key", "value", F.lit(name).alias("topic"), "partition", "offset", "timestamp", F.lit(0).alias("timestamp_type"))
+
+
 def kafka_sink_options(topic: str, bootstrap_servers: str) -> dict[str, str]:
     """Options of Spark's Kafka sink; the idempotent producer keeps each key's messages in order."""
     return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic,

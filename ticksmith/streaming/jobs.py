@@ -6,9 +6,9 @@ in a checkpoint, and writes each micro-batch so that a replayed batch changes
 nothing: per-batch outputs overwrite their own ``batch_id`` folder, and tick
 table appends are absorbed by the last-write-wins read.
 
-Jobs expect each message once, as a live topic holds it. A capture with copies
-first goes through :func:`clean_topic_job`, whose output they read instead, so
-results do not depend on how the capture is cut into micro-batches.
+A capture can hold messages twice. The storage and averages jobs absorb such copies, and
+the publishing job does within a micro-batch. For the others a capture first goes
+through :func:`clean_topic_job`, whose output they read instead.
 """
 
 from __future__ import annotations
@@ -112,13 +112,13 @@ def storage_job(spark: SparkSession, source: DataFrame, location: str, quarantin
         checked = checked.persist()
         try:
             (checked.where(F.col("reject_reason").isNotNull())
-             .select(*MESSAGE_ID, "message_time", "reject_reason", "key", "value")
+             .select(*MESSAGE_ID, "message_time", "reject_reason", "key", "value").dropDuplicates(list(MESSAGE_ID))
              .write.mode("overwrite").parquet(_batch_folder(quarantine, batch_id)))
             log.info("storage batch %s: %s", batch_id, counts.get)
             valid = checked.where(F.col("reject_reason").isNull())
             tick_table.append(store.message_versions(store.storage_rows(valid)), location, table=table)
             if spans is not None:
-                (lineage.storage_spans(checked)
+                (lineage.storage_spans(checked).distinct()
                  .write.mode("overwrite").parquet(_batch_folder(spans, batch_id)))
         finally:
             checked.unpersist()
@@ -179,8 +179,9 @@ def publish_job(spark: SparkSession, source: DataFrame, target: str, quarantine:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         checked = M.check(batch.withColumnRenamed("timestamp", "message_time"), tz=tz)
-        checked = checked.select(*MESSAGE_ID, "message_time", "reject_reason", "value", "symbol",
-                                 M.encode_ticks(checked).alias("message")).persist()
+        rejected = F.col("reject_reason").isNotNull()
+        checked = checked.select(*MESSAGE_ID, "message_time", "reject_reason", F.when(rejected, F.col("value")).alias("value"), "symbol",
+                                 F.when(~rejected, M.encode_ticks(checked)).alias("message")).distinct().persist()
         try:
             (checked.where(F.col("reject_reason").isNotNull())
              .select(*MESSAGE_ID, "message_time", "reject_reason", "value")
@@ -208,7 +209,8 @@ def quote_publish_job(spark: SparkSession, responses: DataFrame, target: str, ch
     ``spans``, each tick starts a trace (ids hashed from the request id, so a
     rerun gives the same ids), the message carries the trace fields, and the
     producer tree of each sampled tick (root, ``fetch_price``,
-    ``send_to_kafka``) goes to the span table. Each micro-batch overwrites its
+    ``send_to_kafka``) goes to the span table. Messages are published in the
+    order of the responses' time, then request id. Each micro-batch overwrites its
     own folders, so a redone batch sends nothing twice.
     """
     traced = spans is not None
@@ -217,20 +219,18 @@ def quote_publish_job(spark: SparkSession, responses: DataFrame, target: str, ch
         responses_seen = Observation(f"quote_batch_{batch_id}")
         one = batch.dropDuplicates(["request_id"]).observe(
             responses_seen, F.count(F.lit(1)).alias("responses"))
-        ticks = quotes.ingest(one)
+        ticks = quotes.ingest(one, also=("fetched_at",))
         if traced:
             ticks = quotes.attach_trace(ticks, sample_rate)
-        published = Observation(f"quote_ticks_{batch_id}")
-        ticks = ticks.observe(published, F.count(F.lit(1)).alias("ticks")).persist()
+        ticks = ticks.persist()
         try:
-            msgs = ticks.select("request_id", F.encode("symbol", "UTF-8").alias("key"),
+            sent = ticks.count()
+            msgs = ticks.select("request_id", "fetched_at", F.encode("symbol", "UTF-8").alias("key"),
                                 F.encode(quotes.tick_message_value(ticks, traced), "UTF-8").alias("value"))
             if sink is not None:
                 sink(msgs)
             else:
-                topics.write_file_topic(msgs, _batch_folder(target, batch_id), partitions, mode="overwrite",
-                                        headers=("request_id",), order=("request_id",))
-            sent = published.get.get("ticks", 0)
+                topics.write_numbered_topic(msgs, target, batch_id, ("fetched_at", "request_id"), partitions, headers=("request_id",))
             log.info("quote batch %s: %s published, %s skipped", batch_id, sent, responses_seen.get.get("responses", 0) - sent)
             if traced:
                 (lineage.producer_spans_for_ticks(ticks)
