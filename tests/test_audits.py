@@ -125,7 +125,7 @@ def test_offset_gaps_across_buckets(spark, tmp_path):
     rows = [r for r in message_rows([tick_body("A", 0, 1)] * len(offsets), times=times)]
     rows = [(k, v, t, p, off, ts, tt) for (k, v, t, p, _, ts, tt), off in zip(rows, offsets)]
     d = write_messages(spark, tmp_path, rows)
-    m = common.messages(spark, d).select("topic", "partition", "offset", "message_time")
+    m = common.messages(spark, d)
     r = audits.offset_gaps(m, bucket_width=2).first()
     assert (r.min_offset, r.max_offset, r.messages, r.missing, r.out_of_order) == (0, 9, 7, 3, 2)
 

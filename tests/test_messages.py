@@ -90,6 +90,14 @@ def test_decode_keeps_text_as_written(spark, tmp_path):
     assert rows[1].json_ok is False and rows[1].symbol is None
 
 
+@pytest.mark.parametrize("number", ["12.50", "1e3", "-0.0", "1E-7", "100", "0.1000000000000000055511151231257827", "73.0", "-5"])
+def test_numbers_are_given_as_written(spark, tmp_path, number):
+    # Made-up bodies in which the price also stands in another place.
+    bodies = [f'{{"price" : {number},"symbol":"A"}}', f'{{"note":{{"price":7.10}},"price":{number}}}', f'{{"price":7.10,"price":{number}}}']
+    d = write_messages(spark, tmp_path, message_rows([body.encode() for body in bodies]))
+    assert [r.price for r in feed.tick_decode(spark, d).collect()] == [number] * 3
+
+
 def test_check_agrees_with_plain_python_on_odd_table(spark):
     raw = tables.tick_messages(spark, sf_dir("odd")).withColumnRenamed("timestamp", "message_time")
     rows = M.check(raw).select("value", "reject_reason", "symbol", "price", "trade_time").collect()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from ticksmith.plans import feed, lineage, quotes, store
@@ -36,9 +38,27 @@ def test_history_pushes_symbol_filter_to_the_scan(spark):
     assert "EqualTo(symbol,ZU)" in text.split("PushedFilters:")[1]
 
 
-def test_window_average_shuffles_twice(spark):
-    text = plan(feed.window_average(spark, sf_dir("sf0.001")))
-    assert text.count("Exchange hashpartitioning") == 2
+@pytest.fixture(scope="module")
+def wide_capture(spark, tmp_path_factory):
+    """A capture that as many tasks read as there are cores."""
+    folder = str(tmp_path_factory.mktemp("wide"))
+    for name in ("tick_messages", "tick_store", "trace_spans"):
+        spark.read.parquet(f"{sf_dir('sf0.001')}/{name}.parquet").repartition(8).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_window_average_shuffles_twice(spark, wide_capture):
+    assert plan(feed.window_average(spark, wide_capture)).count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("job", [feed.tick_decode, feed.tick_project, feed.trade_time_normalize, feed.retried_sends, feed.symbol_average,
+                                 feed.reject_summary, feed.partition_offset_gaps, store.latest_per_key, lineage.trace_continue,
+                                 lineage.trace_assemble, lineage.lost_ticks, lineage.sampled_share_by_symbol], ids=lambda j: j.__name__)
+def test_no_body_is_shuffled(spark, wide_capture, job):
+    text = job(spark, wide_capture)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", text)
+    assert shuffled and not any("value#" in columns for columns in shuffled)
 
 
 def test_copies_are_dropped_by_hash_on_narrow_columns(spark):

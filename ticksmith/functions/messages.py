@@ -121,18 +121,21 @@ def decode(messages: DataFrame, value_col: str = "value") -> DataFrame:
     text = body_text(F.col(value_col))
     df = messages.withColumn("_body", F.from_json(text, BODY_DDL, JSON_OPTIONS)).withColumn(
         "json_ok", _one_object(text, F.col("_body")))
-    # Number text as written: VARIANT drops trailing zeros of decimals, so
-    # numbers take their text from a string-typed read of the same body.
-    # Jobs that never output the text have this read pruned by the optimizer.
+    # Number text as written: both readers reformat numbers (12.50 becomes 12.5), so it is taken from
+    # the body where it names the field; of several places, the last with the value that was read.
+    # NaN and Infinity keep the text of a string-typed read. Jobs that never output the text have all
+    # this pruned by the optimizer.
     as_text = F.from_json(text, _TEXT_DDL, JSON_OPTIONS)
     cols = {}
     for f in BODY_FIELDS:
         v = F.col(f"_body.{f}")
         kind = _json_kind(v)
-        number_text = F.regexp_replace(as_text.getField(f), r'^"|"$', "")
+        places = F.regexp_extract_all(text, F.lit(rf'"{f}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+        value = F.try_variant_get(v, "$", "double")
+        written = F.try_element_at(F.filter(places, lambda number: number.try_cast("double") == value), F.lit(-1))
+        number_text = F.coalesce(written, F.regexp_replace(as_text.getField(f), r'^"|"$', ""))
         cols[f"{f}_v"] = F.when(F.col("json_ok"), v)
-        cols[f] = F.when(F.col("json_ok"), F.when((kind == "DOUBLE") | kind.startswith("DECIMAL"), number_text)
-                         .otherwise(v.cast("string")))
+        cols[f] = F.when(F.col("json_ok"), F.when(_numeric(kind), number_text).otherwise(v.cast("string")))
     return df.withColumns(cols).drop("_body")
 
 

@@ -39,8 +39,8 @@ def continue_trace(decoded: DataFrame) -> DataFrame:
                 ["topic", "partition", "offset", "trace_id", "parent_span_id", "is_sampled", "span_id", "flags"])
 
 
-def storage_spans(checked: DataFrame) -> DataFrame:
-    """One ``save_data`` span per well-formed, traced and sampled message.
+def storage_spans(checked: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """One ``save_data`` span per well-formed, traced and sampled message, with the columns ``also``.
 
     ``ok`` is true when the message is a valid tick and false when quarantined.
     """
@@ -51,7 +51,7 @@ def storage_spans(checked: DataFrame) -> DataFrame:
     })
     cond = F.col("json_ok") & F.col("trace_id").isNotNull() & F.coalesce("sampled", F.lit(False))
     return keep(rows, cond, ["topic", "partition", "offset", "trace_id", "span_id", "parent_span_id",
-                             "service_name", "span_name", "ok"])
+                             "service_name", "span_name", "ok", *also])
 
 
 def producer_spans(sampled_messages: DataFrame) -> DataFrame:

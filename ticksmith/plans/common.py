@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from ..functions import messages as M
 from ..operators import store
@@ -13,17 +15,21 @@ from ..session import TICKS_DB, database_location, run_path
 from ..sources import tables, tick_table
 from ..sources.tables import MESSAGE_ID
 
+log = logging.getLogger(__name__)
 
-def messages(spark: SparkSession, data_dir: str, topics: Iterable[str] | None = None) -> DataFrame:
-    """Raw captured messages, one row per message id, with the broker time as ``message_time``.
 
-    Copies are dropped on the raw rows, before decoding: the shuffle on the
-    message id then spreads the JSON decoding over all shuffle partitions,
-    whatever the layout of the captured files.
+def captured(spark: SparkSession, data_dir: str, topics: Iterable[str] | None = None, also: Sequence[str] = ()) -> DataFrame:
+    """Captured messages with the broker time as ``message_time``; copies are still present.
+
+    See :func:`tables.dealt_out` for small captures; larger ones are decoded where they are read.
     """
     raw = tables.select_topics(tables.tick_messages(spark, data_dir), topics)
-    rows = raw.select("value", "topic", "partition", "offset", "timestamp")
-    return tables.one_per_message(rows).withColumnRenamed("timestamp", "message_time")
+    return tables.dealt_out(raw.select("value", *MESSAGE_ID, F.col("timestamp").alias("message_time"), *also))
+
+
+def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message id and broker time of every message, without its body."""
+    return (tables.tick_messages(spark, data_dir).select(*MESSAGE_ID, F.col("timestamp").alias("message_time")).distinct())
 
 
 def _decoded(spark: SparkSession, data_dir: str, require: Iterable[str], tz: str) -> DataFrame:
@@ -32,8 +38,26 @@ def _decoded(spark: SparkSession, data_dir: str, require: Iterable[str], tz: str
     Callers select a few typed columns and drop copies with ``distinct``: copies agree in every
     column, and a distinct of narrow columns is a hash aggregate, so no body is sorted or shuffled.
     """
-    raw = tables.tick_messages(spark, data_dir).select("value", "topic", "partition", "offset", "timestamp")
-    return M.check(raw.withColumnRenamed("timestamp", "message_time"), require, tz)
+    return M.check(captured(spark, data_dir), require, tz)
+
+
+def sorted_out(spark: SparkSession, data_dir: str, label: str, require: Iterable[str] = M.ALL_FIELDS, tz: str = "UTC") -> tuple[DataFrame, DataFrame]:
+    """(valid ticks, quarantine) of all messages, read back from the tables that one checked pass wrote.
+
+    The quarantine has each rejected message with its reason, key and raw value. Both counts are logged.
+    """
+    folder = run_path(spark, label)
+    checked = M.check(captured(spark, data_dir, also=("key",)), require, tz)
+    rejected = F.col("reject_reason").isNotNull()
+    raw = {c: F.when(rejected, F.col(c)) for c in ("key", "value")}
+    rows = checked.withColumns(raw).select(*MESSAGE_ID, "message_time", "reject_reason", "symbol", "price", "trade_time", *raw).distinct()
+    counts = Observation(label)
+    (rows.withColumn("rejected", rejected)
+     .observe(counts, F.count_if(~F.col("rejected")).alias("valid"), F.count_if("rejected").alias("rejected"))
+     .write.partitionBy("rejected").parquet(folder))
+    log.info("%s: %s", folder, counts.get)
+    written = spark.read.schema(StructType([*rows.schema.fields, StructField("rejected", BooleanType())])).parquet(folder)
+    return written.where("NOT rejected").drop("rejected", "key", "value"), written.where("rejected").drop("rejected")
 
 
 def new_tick_table(spark: SparkSession, data_dir: str, label: str, with_snapshot: bool = True) -> str:
@@ -51,12 +75,6 @@ def table_name(location: str) -> str:
     return f"{TICKS_DB}.{location.rsplit('/', 1)[1].replace('-', '_')}"
 
 
-def checked(spark: SparkSession, data_dir: str, require: Iterable[str] = M.ALL_FIELDS,
-            tz: str = "UTC", topics: Iterable[str] | None = None) -> DataFrame:
-    """Every captured row, decoded, typed and given its ``reject_reason``."""
-    return M.check(messages(spark, data_dir, topics), require, tz)
-
-
 def distinct_checked(spark: SparkSession, data_dir: str, columns: Sequence[str],
                      require: Iterable[str] = M.ALL_FIELDS, tz: str = "UTC") -> DataFrame:
     """One row per message with the id, ``reject_reason`` and ``columns``."""

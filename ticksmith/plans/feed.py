@@ -21,28 +21,30 @@ def topic_read(spark: SparkSession, data_dir: str, topics=tables.DEFAULT_TOPICS)
 
 def tick_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's body fields as text, with ``json_ok`` for well-formed bodies."""
-    d = M.decode(common.messages(spark, data_dir))
-    return (d.select(
-        *MESSAGE_ID, "message_time", "json_ok", "symbol", "last_trade_time", "price",
-        "trace_id", "parent_span_id", "is_sampled"))
+    d = M.decode(common.captured(spark, data_dir))
+    return d.select(*MESSAGE_ID, "message_time", "json_ok", "symbol", "last_trade_time", "price",
+                    "trace_id", "parent_span_id", "is_sampled").distinct()
 
 
 def tick_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed symbol and price of every well-formed message."""
-    p = M.project(M.decode(common.messages(spark, data_dir)))
-    return M.keep(p, F.col("json_ok"), [*MESSAGE_ID, "symbol", "price"])
+    p = M.project(M.decode(common.captured(spark, data_dir)))
+    return M.keep(p, F.col("json_ok"), [*MESSAGE_ID, "symbol", "price"]).distinct()
 
 
 def trade_time_normalize(spark: SparkSession, data_dir: str, tz: str = "UTC") -> DataFrame:
     """Trade timestamp of every well-formed message, from epoch ms or local text in ``tz``."""
-    p = M.project(M.decode(common.messages(spark, data_dir)), tz)
-    return M.keep(p, F.col("json_ok"), [*MESSAGE_ID, "trade_time"])
+    p = M.project(M.decode(common.captured(spark, data_dir)), tz)
+    return M.keep(p, F.col("json_ok"), [*MESSAGE_ID, "trade_time"]).distinct()
 
 
 def tick_quarantine(spark: SparkSession, data_dir: str, require=M.ALL_FIELDS, tz: str = "UTC") -> DataFrame:
-    """Every message with its first failing check (null when valid) and typed fields."""
-    return common.distinct_checked(spark, data_dir, ["symbol", "price", "trade_time"], require, tz).select(
-        *MESSAGE_ID, "reject_reason", "symbol", "price", "trade_time")
+    """Every message with its first failing check (null when valid) and typed fields.
+
+    Rejected messages are written to a quarantine table, with their reason and raw value.
+    """
+    valid, rejected = common.sorted_out(spark, data_dir, "quarantine", require, tz)
+    return valid.unionByName(rejected.drop("key", "value")).drop("message_time")
 
 
 def tick_stamp(spark: SparkSession, data_dir: str, tz: str = "UTC", clock: Column | None = None) -> DataFrame:
@@ -56,9 +58,9 @@ def tick_stamp(spark: SparkSession, data_dir: str, tz: str = "UTC", clock: Colum
 
 def tick_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages encoded as JSON tick messages, trace fields kept when present."""
-    c = common.checked(spark, data_dir)
+    c = M.check(common.captured(spark, data_dir))
     c = c.withColumn("value", M.encode_ticks(c))
-    return M.keep(c, F.col("reject_reason").isNull(), [*MESSAGE_ID, "value"])
+    return M.keep(c, F.col("reject_reason").isNull(), [*MESSAGE_ID, "value"]).distinct()
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,20 +175,19 @@ def recaptured_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retried_sends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identical well-formed bodies sent more than once to a topic."""
-    d = M.decode(common.messages(spark, data_dir))
-    return audits.retried_sends(M.keep(d, F.col("json_ok"), [*MESSAGE_ID, "message_time", "value", "json_ok"]))
+    d = M.decode(common.captured(spark, data_dir)).withColumn("body_hash", F.sha2("value", 256))
+    return audits.retried_sends(M.keep(d, F.col("json_ok"), [*MESSAGE_ID, "message_time", "body_hash"]).distinct())
 
 
 def partition_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offset range, count, missing offsets, time range and disorder per topic partition."""
-    m = (common.messages(spark, data_dir).select(*MESSAGE_ID, "message_time"))
-    return audits.offset_gaps(m)
+    return audits.offset_gaps(common.messages(spark, data_dir))
 
 
 def oversized_messages(spark: SparkSession, data_dir: str, limit: int = 1024) -> DataFrame:
     """Messages with bodies over ``limit`` bytes, with size and validation outcome."""
-    c = common.checked(spark, data_dir)
-    return (audits.oversized(c.where(F.octet_length("value") > F.lit(limit)), limit))
+    large = common.captured(spark, data_dir).where(F.octet_length("value") > F.lit(limit))
+    return audits.oversized(M.check(large), limit).distinct()
 
 
 def symbol_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,6 +70,16 @@ def tick_messages_stream(spark: SparkSession, data_dir: str, max_files_per_trigg
     return stream(spark, data_dir, "tick_messages", schemas.MESSAGE, max_files_per_trigger)
 
 
+def dealt_out(messages: DataFrame) -> DataFrame:
+    """Messages spread over all cores, if fewer tasks than cores would read and decode them.
+
+    That is so for captures of few row groups. They are dealt by message id, so a later ``distinct`` on
+    columns that include the id needs no further shuffle. Bodies of larger captures are never shuffled.
+    """
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    return messages.repartition(cores, *MESSAGE_ID) if messages.rdd.getNumPartitions() < cores else messages
+
+
 def one_per_message(df: DataFrame, keys: Iterable[str] = MESSAGE_ID) -> DataFrame:
     """Keep one row per message id.
 

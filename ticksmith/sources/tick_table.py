@@ -16,6 +16,10 @@ from ..operators import store
 from ..schemas import TICK_TABLE_DDL
 from ..session import ensure_utc
 
+# Each file tells which symbols it may hold, so a reader of one symbol skips the others.
+INDEX_OPTIONS = {"parquet.bloom.filter.enabled#symbol": "true", "parquet.bloom.filter.expected.ndv#symbol": "100000",
+                 "parquet.bloom.filter.adaptive.enabled": "true"}
+
 _COLUMNS = ("symbol", "trade_time", "price", "seq", "topic", "trade_date")
 
 
@@ -30,9 +34,10 @@ def create(spark: SparkSession, database: str, table: str, location: str,
     name = f"{database}.{table}"
     where = f" LOCATION '{database_location}'" if database_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
+    options = ", ".join(f"'{key}' = '{value}'" for key, value in INDEX_OPTIONS.items())
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({TICK_TABLE_DDL}) "
-        f"USING parquet PARTITIONED BY (trade_date) LOCATION '{location}'")
+        f"USING parquet OPTIONS ({options}) PARTITIONED BY (trade_date) LOCATION '{location}'")
     return name
 
 
@@ -57,7 +62,7 @@ def append(versions: DataFrame, location: str, bulk: bool = False, table: str |
     With the name of a table made by :func:`create`, new trade dates are also
     registered in the catalog, so that the table can be read by its name.
     """
-    writer = _clustered(versions, bulk).write.mode("append")
+    writer = _clustered(versions, bulk).write.mode("append").options(**INDEX_OPTIONS)
     if table is not None:
         writer.insertInto(table)
     else:
@@ -80,7 +85,8 @@ def history(spark: SparkSession, location: str, symbol: str, start=None, end=Non
 
     The symbol and the trade-date bounds are stated on the stored versions,
     before the latest version per key is chosen, so the scan prunes date
-    folders and pushes the symbol filter into Parquet.
+    folders and pushes the symbol filter into Parquet, where the order of the
+    rows and a Bloom filter per file tell which parts can hold the symbol.
     """
     versions = read_versions(spark, location).where(F.col("symbol") == F.lit(symbol))
     if start is not None:
@@ -92,26 +98,23 @@ def history(spark: SparkSession, location: str, symbol: str, start=None, end=Non
     return store.upsert_view(versions).select("trade_time", "price").orderBy("trade_time")
 
 
-def read_with_dates(spark: SparkSession, location: str) -> DataFrame:
-    return store.latest(read_versions(spark, location)).select(
-        "symbol", "trade_time", "price", "trade_date")
+def read_with_dates(versions: DataFrame) -> DataFrame:
+    return store.latest(versions).select("symbol", "trade_time", "price", "trade_date")
 
 
-def compact(spark: SparkSession, location: str, staging: str, before: dt.date | str) -> None:
-    """Rewrite every trade date before ``before`` to one row per key.
+def compact(spark: SparkSession, table: str, target: str, before: dt.date | str) -> None:
+    """Give every trade date before ``before`` a new folder with one row per key.
 
-    Winners keep their sequence, so later writes still beat them and a second
-    compaction changes nothing. The winners are first written to ``staging``
-    (Spark cannot overwrite a folder it is reading), then replace exactly the
-    closed date folders through dynamic partition overwrite. Dates on or after
-    ``before`` are not touched. The rewrite is not atomic per date, so run it
-    apart from the streaming writer.
+    The winning versions are first written to ``target``, a new folder. Then the catalog's partitions are
+    pointed there, one date at a time. Readers of the table by name see a date's old folder or its new
+    one, never a part of either, also when the job dies on the way. Winners keep their sequence, so later
+    writes still beat them. Old folders stay where they are; drop them once no reader uses them. Run this
+    apart from the streaming writer, whose rows for a closed date would be missed while it is rewritten.
     """
-    cutoff = F.lit(str(before)).cast("date")
-    closed = read_versions(spark, location).where(F.col("trade_date") < cutoff)
+    closed = spark.table(table).where(F.col("trade_date") < F.lit(str(before)).cast("date"))
     winners = store.latest(closed).select(*_COLUMNS)
-    _clustered(winners, bulk=True).write.mode("overwrite").partitionBy("trade_date").parquet(staging)
-    staged = spark.read.schema(TICK_TABLE_DDL).parquet(staging)
-    (_clustered(staged, bulk=True)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("trade_date").parquet(location))
+    _clustered(winners, bulk=True).write.options(**INDEX_OPTIONS).partitionBy("trade_date").parquet(target)
+    # one row per date
+    for (date,) in spark.read.schema(TICK_TABLE_DDL).parquet(target).select("trade_date").distinct().collect():
+        spark.sql(f"ALTER TABLE {table} PARTITION (trade_date = '{date}') SET LOCATION '{target}/trade_date={date}'")
+    spark.catalog.refreshTable(table)

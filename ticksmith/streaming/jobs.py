@@ -25,7 +25,7 @@ from .. import schemas
 from ..functions import messages as M
 from ..operators import aggregates, lineage, quotes, store
 from ..sources import tick_table, topics
-from ..sources.tables import MESSAGE_ID
+from ..sources.tables import MESSAGE_ID, dealt_out
 
 log = logging.getLogger(__name__)
 
@@ -103,7 +103,7 @@ def storage_job(spark: SparkSession, source: DataFrame, location: str, quarantin
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = M.check(batch.withColumnRenamed("timestamp", "message_time"),
+        checked = M.check(dealt_out(batch).withColumnRenamed("timestamp", "message_time"),
                           tz=tz).select(*_STORAGE_COLUMNS)
         counts = Observation(f"storage_batch_{batch_id}")
         checked = checked.observe(
@@ -178,7 +178,7 @@ def publish_job(spark: SparkSession, source: DataFrame, target: str, quarantine:
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = M.check(batch.withColumnRenamed("timestamp", "message_time"), tz=tz)
+        checked = M.check(dealt_out(batch).withColumnRenamed("timestamp", "message_time"), tz=tz)
         rejected = F.col("reject_reason").isNotNull()
         checked = checked.select(*MESSAGE_ID, "message_time", "reject_reason", F.when(rejected, F.col("value")).alias("value"), "symbol",
                                  F.when(~rejected, M.encode_ticks(checked)).alias("message")).distinct().persist()
