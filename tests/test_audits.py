@@ -58,6 +58,7 @@ def same_rows(spark_df, con, sql):
     (lineage.orphan_spans, lineage.ORPHAN_SPANS_SQL),
     (lineage.service_dependency_links, lineage.SERVICE_DEPENDENCY_LINKS_SQL),
     (lineage.duplicate_span_reports, lineage.DUPLICATE_SPAN_REPORTS_SQL),
+    (lineage.trace_delay_breakdown, lineage.TRACE_DELAY_BREAKDOWN_SQL),
     (lineage.trace_root_resolve, lineage.TRACE_ROOT_RESOLVE_SQL),
     (lineage.trace_assemble, lineage.TRACE_ASSEMBLE_SQL),
     (lineage.trace_continue, lineage.TRACE_CONTINUE_SQL),

@@ -189,3 +189,24 @@ def dependency_links(spans: DataFrame) -> DataFrame:
     return (per_trace.join(days, "trace_id")
             .groupBy("day", "parent_service", "child_service")
             .agg(F.sum("calls").alias("calls"), F.count(F.lit(1)).alias("traces")))
+
+
+def delay_breakdown(spans: DataFrame) -> DataFrame:
+    """Per hour of storing: deliveries, and their mean time in the producer, on the way and in storage.
+
+    A delivery is a ``save_data`` span of a trace whose producer spans arrived. The way through the topic
+    lasts from the end of sending to the start of storing. Spans without start or duration are ignored.
+    """
+    timed = spans.where("start_time IS NOT NULL AND duration_us IS NOT NULL").select(
+        F.lower("trace_id").alias("trace_id"), F.lower("span_id").alias("span_id"), "span_name",
+        F.unix_micros("start_time").alias("start"), "duration_us")
+    named = lambda name: F.col("span_name") == name
+    producer = (timed.groupBy("trace_id")
+                .agg(F.min(F.when(named(ROOT_SPAN), F.col("start"))).alias("began"),
+                     F.max(F.when(named("send_to_kafka"), F.col("start") + F.col("duration_us"))).alias("sent"))
+                .where("began IS NOT NULL AND sent IS NOT NULL"))
+    stored = (timed.where(named(STORE_SPAN)).groupBy("trace_id", "span_id").agg(F.min(F.struct("start", "duration_us")).alias("_s"))
+              .select("trace_id", "_s.*"))
+    return (stored.join(producer, "trace_id").groupBy(F.date_trunc("hour", F.timestamp_micros("start")).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("deliveries"), F.avg(F.col("sent") - F.col("began")).alias("avg_produce_us"),
+                 F.avg(F.col("start") - F.col("sent")).alias("avg_transit_us"), F.avg("duration_us").alias("avg_store_us")))

@@ -26,14 +26,14 @@ def stored_price(price: Column) -> Column:
     return F.bround(price, 6).cast("float")
 
 
-def storage_rows(valid: DataFrame) -> DataFrame:
-    """Shape valid ticks as table rows with stored price, trade date and sequence."""
+def storage_rows(valid: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Shape valid ticks as table rows with stored price, trade date and sequence, and the columns ``also``."""
     return valid.select(
         "topic", "partition", "offset", "symbol", "trade_time",
         stored_price(F.col("price")).alias("price"),
         F.to_date("trade_time").alias("trade_date"),
         F.struct(F.col("offset").cast("long").alias("offset"),
-                 F.col("partition").cast("int").alias("partition")).alias("seq"))
+                 F.col("partition").cast("int").alias("partition")).alias("seq"), *also)
 
 
 def snapshot_versions(snapshot: DataFrame) -> DataFrame:
