@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from ticksmith.llm import source_mixing
 from tests.conftest import sf_dir
@@ -49,3 +52,17 @@ def test_one_document_of_each_group_of_near_duplicates_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     kept = [(r.doc_id, r.text and r.text[0]) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
     assert Counter(kept) == Counter([(1, "a"), (3, "b"), (None, "c"), (None, "d"), (7, "e"), (8, "f"), (10, None), (11, None)])
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]], ids=lambda stage: stage.__name__)
+def test_columns_with_names_that_stages_use_themselves(spark, stage):
+    folder = sf_dir("sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    names = """score sentences spans kept n_bytes n_removed n_spans n_shingles component_id size row copies taken rate target settled
+        source_size toxic _toxic _row _copies _copy _others start block node a.b""".split()
+    wide = docs.select("*", *[F.concat(F.lit(name), "doc_id").alias(name) for name in names])
+    found = stage(spark, wide, folder)
+    assert found.columns == wide.columns
+    rows = found.collect()
+    assert all(r[name] == f"{name}{r.doc_id}" for r in rows for name in names)
+    assert sorted(r.text for r in rows) == sorted(r.text for r in stage(spark, docs, folder).collect())

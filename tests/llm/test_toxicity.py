@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from ticksmith.llm import toxicity
@@ -55,3 +56,32 @@ def test_odd_rows(spark):
 def test_small_tables(spark, folder):
     documents, labels = (spark.read.parquet(f"{sf_dir(folder)}/{t}.parquet") for t in ("documents", "labels"))
     assert toxicity.digest(documents, labels).count() == documents.count()
+
+
+def test_loss_and_gradient_equal_a_plain_version():
+    """Three made-up documents with hits as (document, sentence, feature); the last sentences have none."""
+    hits = [(0, 0, 1), (0, 0, 2), (0, 2, 1), (1, 1, 0), (1, 1, 0), (2, 0, 2)]
+    label, total, importance = np.array([1, 0, 1]), np.array([3, 2, 4]), np.array([0.5, 0.2, 0.3])
+    values, bias = np.array([0.4, 1.3, 0.2]), -1.5
+    sentences = sorted({hit[:2] for hit in hits})
+    owner = np.array([d for d, _ in sentences])
+    document, _, feature = np.array(hits).T
+    sentence = np.array([sentences.index(hit[:2]) for hit in hits])
+    plain = total - np.bincount(owner)
+
+    def cost(weights):
+        result = 0.0
+        for doc in range(3):
+            evidence = [sum(weights[f] for d, s, f in hits if (d, s) == (doc, number)) for number in range(total[doc])]
+            clean = 1.0
+            for number, own in enumerate(evidence):
+                context = toxicity.CONTEXT * (sum(evidence) - own) if (doc, number) in sentences else 0
+                clean *= 1 - 1 / (1 + np.exp(-(weights[3] + own + context)))
+            result -= importance[doc] * np.log(1 - clean if label[doc] else clean)
+        return result
+
+    found, gradient = toxicity.loss(values, bias, label, plain, owner, document, sentence, feature, importance)
+    at = np.append(values, bias)
+    assert found == pytest.approx(cost(at))
+    steps = 1e-6 * np.eye(4)
+    assert gradient == pytest.approx([(cost(at + step) - cost(at - step)) / 2e-6 for step in steps], abs=1e-6)

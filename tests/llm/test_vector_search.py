@@ -59,6 +59,12 @@ def test_bounds_leave_out_far_groups(spark):
     assert exact_search.needed_cells(centres, cells, cells, 3) == {c: [c] for c in range(8)}
 
 
+def test_a_repeated_query_row_is_asked_once(spark, tmp_path):
+    rows = [(0, [1.0]), (0, [1.0]), *[(i, [i / 256]) for i in range(1, 10)]]
+    folder = write_table(spark, tmp_path, "embeddings", rows, "vec_id long, embedding array<float>")
+    assert grouped(queries.exact_neighbours(spark, folder)) == {0: [(i, 256 * i) for i in (9, 8, 7, 6, 5)]}
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.1"])
 def test_forest_recall(spark, folder):
     rows = vec.usable(spark.read.parquet(sf_dir(folder) + "/embeddings.parquet")).where(F.exists("vector", lambda x: x != 0)).collect()

@@ -25,7 +25,7 @@ def top_k(queries: DataFrame, data: DataFrame, k: int, pivots: int = PIVOTS) ->
     """query_id, rank, vec_id, score for each query's k largest inner products, its own id left out.
 
     Both sides have columns id and vector, see `vectors.usable`. Ties go to the smaller id. A repeated
-    row is a candidate of its own. Queries get fewer than k rows only if there are fewer candidates.
+    row is a candidate of its own, but is asked once: an id is one query. Queries get fewer than k rows only if there are fewer candidates.
     """
     _, centres = vec.sample(data, pivots)
     if not len(centres):
@@ -42,20 +42,22 @@ def top_k(queries: DataFrame, data: DataFrame, k: int, pivots: int = PIVOTS) ->
                                              names=["id", "vector", "cell", "radius"])
 
     schema = "id long, vector array<double>, cell long, radius double"
-    queries, data = queries.transform(map_arrow, assign, schema), data.transform(map_arrow, assign, schema)
+    queries, data = queries.dropDuplicates(["id"]).transform(map_arrow, assign, schema), data.transform(map_arrow, assign, schema)
     # one row per pivot on either side
     asked, held = ({r["cell"]: (r["n"], r["radius"]) for r in
                     side.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("radius").alias("radius")).collect()}
                    for side in (queries, data))
     parts = {cell: -(-n // vec.BLOCK_ROWS) for cell, (n, _) in held.items()}
     goals = needed_cells(centres, asked, held, k)
-    blocks = F.create_map(*[x for cell, to in goals.items() for x in
-                            (F.lit(cell), F.array(*[F.lit(c * (1 << 32) + p) for c in to for p in range(parts[c])]))]) if goals else None
-    if blocks is None:
+    if not goals:
         return vec.ranked(data.sparkSession.createDataFrame([], "query_id long, vec_id long, score double"), k)
-    sent = queries.select("id", "vector", F.explode(blocks[F.col("cell")]).alias("block"))
+    # one entry per pivot, however many blocks its rows fill
+    near = F.create_map(*[x for cell, to in goals.items() for x in (F.lit(cell), F.array(*map(F.lit, to)))])
     salt = F.create_map(*[x for cell, n in parts.items() for x in (F.lit(cell), F.lit(n))])
-    placed = data.select("id", "vector", (F.col("cell") * (1 << 32) + F.pmod(F.xxhash64("id"), salt[F.col("cell")])).alias("block"))
+    block = (F.col("cell") * (1 << 32) + F.col("part")).alias("block")
+    sent = (queries.select("id", "vector", F.explode(near[F.col("cell")]).alias("cell"))
+            .withColumn("part", F.explode(F.sequence(F.lit(0), salt[F.col("cell")] - 1))).select("id", "vector", block))
+    placed = data.withColumn("part", F.pmod(F.xxhash64("id"), salt[F.col("cell")])).select("id", "vector", block)
 
     def solve(asking: pa.Table, rows: pa.Table) -> pa.Table:
         sides = [(t.column("id").to_numpy(), vec.matrix(t.column("vector").combine_chunks(), width)) for t in (asking, rows)]

@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from ticksmith.llm.frames import map_arrow
 
+# a quote counts only after an equals sign; each character can match in one way, so no tag is read twice
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\s*[^\s\"'>=/]+(?:\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>\"']+))?|[^>])*?)>|<[!?/][^>]*>", re.S)
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)>|<[!?/][^>]*>", re.S)
+_CUT_OFF = re.compile(r"<(?:[a-zA-Z/?]|!(?!--))[^>]*\Z")
 _ATTRIBUTE = re.compile(r"(class|id|role|style|hidden|aria-hidden|type)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>\"']+))?", re.I)
 _TOKENS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -35,7 +37,7 @@ CLOSED_BY_SAME = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr"
                   "th": ("tr", "table"), "option": ("select",)}
 
 # Elements, roles and name parts that mark text around an article
-FRAME_ELEMENTS = frozenset("nav footer aside form menu dialog button select fieldset".split())
+FRAME_ELEMENTS = frozenset("nav footer aside menu dialog button select fieldset".split())
 FRAME_ROLES = frozenset("navigation banner contentinfo complementary search form alert alertdialog dialog menu menubar".split())
 FRAME_NAMES = frozenset("""ad ads advert advertisement advertisements advertising adverts adsense sponsor sponsored promo promotion promoted
     banner sidebar nav navbar navigation menu breadcrumb breadcrumbs footer masthead comment comments disqus respond replies reply
@@ -54,6 +56,7 @@ class Element:
     framed: bool = False
     article: bool = False
     unseen: bool = False
+    form: bool = False  # framed for being a form, or for lying in one, and for nothing else
 
 
 @dataclass
@@ -114,9 +117,14 @@ class _Reader:
         if tag in VOID:
             return
         self.elements += 1
+        if tag in ("article", "main", "h1"):  # some sites put the whole page into a form
+            for element in self.open:
+                element.framed, element.form = element.framed and not element.form, False
         above = self.open[-1]
-        self.open.append(Element(tag, self.elements, above.framed or _frames(tag, attributes, above),
-                                 above.article or tag in ("article", "main") or "main" in _roles(attributes), above.unseen))
+        marked = above.framed and not above.form or _frames(tag, attributes, above)
+        form = not marked and (above.form or tag == "form")
+        self.open.append(Element(tag, self.elements, marked or form,
+                                 above.article or tag in ("article", "main") or "main" in _roles(attributes), above.unseen, form))
 
     def end(self, tag: str) -> None:
         if tag not in INLINE:
@@ -147,6 +155,8 @@ def _frames(tag: str, attributes: str, above: Element) -> bool:
             return True
         if name in ("class", "id"):
             for word in value.split():
+                if word.startswith(("category-", "tag-")):  # what an article is about
+                    continue
                 parts = {p.lower() for p in _TOKENS.findall(word)}
                 if parts & FRAME_NAMES and not parts & ARTICLE_NAMES and not (parts & {"header", "banner"} and above.article):
                     return True
@@ -157,6 +167,7 @@ def _frames(tag: str, attributes: str, above: Element) -> bool:
 
 def blocks(page: str) -> list[Block]:
     """The blocks of text of a page, in page order, with white space inside a block as one space."""
+    page = _CUT_OFF.sub("", page) if page.rfind("<") > page.rfind(">") else page
     reader, at = _Reader(), 0
     unclosed: set[str] = set()  # elements with no end tag in the rest of the page
     while match := _MARKUP.search(page, at):

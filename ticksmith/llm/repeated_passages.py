@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from ticksmith.llm import textbytes
 from ticksmith.llm.frames import map_arrow, whole_groups
@@ -39,6 +40,7 @@ BUCKET_BITS = 22
 
 _RUN = "sample long, run long, doc_id long, start long, strings long, state long"
 _FIRST, _REPEATED, _UNCLEAR = 0, 1, 2
+_FOUND = [*[StructField(name, LongType()) for name in ("n_bytes", "n_removed", "n_spans")], StructField("kept", BinaryType())]
 
 
 def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -122,13 +124,12 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     joined = (documents.where("doc_id is not null")
               .join(spans.withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
               .unionByName(documents.where("doc_id is null"), allowMissingColumns=True))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in textbytes.chunks(batches):
             yield _remove(batch)
 
-    return joined.transform(map_arrow, remove, f"{fields}, n_bytes long, n_removed long, n_spans long, kept binary")
+    return joined.transform(map_arrow, remove, StructType([*documents.schema.fields, *_FOUND]))
 
 
 def cut_repeats(documents: DataFrame) -> DataFrame:
