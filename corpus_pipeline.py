@@ -7,8 +7,10 @@ folder in spark.checkpoint.dir and reads it again, so a lost executor never cost
 
 from __future__ import annotations
 
+import functools
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +19,31 @@ from ticksmith.llm import near_duplicates, packing, repeated_passages, source_mi
 from ticksmith.llm.frames import shared_folder, table
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+USED = ("doc_id", "text", "source", "n_chars")
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """Hand a stage the columns that it works on and the others as one, so no name can clash with its own."""
+    @functools.wraps(stage)
+    def run_aside(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        others = [F.col(f"`{c}`") for c in docs.columns if c not in USED]
+        if not others:
+            return stage(spark, docs, sf_dir)
+        packed = docs.select(*[c for c in docs.columns if c in USED], F.struct(*others).alias("_others"))
+        return stage(spark, packed, sf_dir).select([F.col(c) if c in USED else F.col("_others")[c].alias(c) for c in docs.columns])
+
+    return run_aside
+
+
+@keeps_columns
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the model, trained on all labels, scores 0.7 or more."""
     model = toxicity.train(docs, table(spark, sf_dir, "labels"))
     return toxicity.score(docs, model).where(F.col("score") < toxicity.THRESHOLD).select(docs.columns)
 
 
+@keeps_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of every class of near-duplicates, and all documents without any.
 
@@ -37,11 +58,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return keyed.dropDuplicates(["_row"]).join(kept, "_row", "left_semi").select(docs.columns)
 
 
+@keeps_columns
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 100 bytes or more that an earlier document holds; keep every document."""
     return repeated_passages.cut_repeats(docs)
 
 
+@keeps_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources' words meet their target weights."""
     copies = source_mixing.mix_sources(docs).where("copies > 0").groupBy(F.col("row").alias("_row")).agg(F.max("copies").alias("_copies"))
