@@ -44,10 +44,10 @@ def top_k(queries: DataFrame, data: DataFrame, k: int, pivots: int = PIVOTS) ->
     schema = "id long, vector array<double>, cell long, radius double"
     queries, data = queries.dropDuplicates(["id"]).transform(map_arrow, assign, schema), data.transform(map_arrow, assign, schema)
     # one row per pivot on either side
-    asked, held = ({r["cell"]: (r["n"], r["radius"]) for r in
-                    side.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("radius").alias("radius")).collect()}
-                   for side in (queries, data))
-    parts = {cell: -(-n // vec.BLOCK_ROWS) for cell, (n, _) in held.items()}
+    sizes = [side.groupBy("cell").agg(F.count_distinct("id").alias("ids"), F.count(F.lit(1)).alias("n"), F.max("radius").alias("radius")).collect()
+             for side in (queries, data)]
+    asked, held = ({r["cell"]: (r["ids"], r["radius"]) for r in side} for side in sizes)
+    parts = {r["cell"]: -(-r["n"] // vec.BLOCK_ROWS) for r in sizes[1]}
     goals = needed_cells(centres, asked, held, k)
     if not goals:
         return vec.ranked(data.sparkSession.createDataFrame([], "query_id long, vec_id long, score double"), k)
@@ -71,8 +71,8 @@ def needed_cells(centres: np.ndarray, asked: dict, held: dict, k: int) -> dict[i
     """For each cell with queries, the data cells that can hold one of a query's k best.
 
     For a query q within R of pivot p and a row x within r of pivot c, q.x differs from p.c by at most
-    |p| r + |c| R + R r. Cells taken from the best lower bound on until they hold k rows besides the
-    query itself set the score that other cells must be able to reach.
+    |p| r + |c| R + R r. Cells taken from the best lower bound on until they hold k other ids than the
+    query's, which each of them can hold, set the score that other cells must be able to reach.
     """
     cells = sorted(held)
     norms = np.sqrt((centres ** 2).sum(axis=1))
@@ -85,7 +85,7 @@ def needed_cells(centres: np.ndarray, asked: dict, held: dict, k: int) -> dict[i
         slack = norms[cell] * radii + norms[cells] * reach + reach * radii
         slack += 1e-9 * (1 + np.abs(middle) + slack)
         order = np.argsort(slack - middle)
-        enough = np.searchsorted(np.cumsum(counts[order]), k + 1)
+        enough = np.searchsorted(np.cumsum(counts[order] - 1), k)
         least = (middle - slack)[order[enough]] if enough < len(order) else -np.inf
         goals[cell] = [c for c, high in zip(cells, middle + slack) if high >= least]
     return goals
