@@ -42,10 +42,17 @@ def map_arrow(frame: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], I
               schema: str | StructType) -> DataFrame:
     """mapInArrow with record batches of a few megabytes, whatever the rows' size.
 
-    Spark's default fills a batch with 10,000 rows, which takes too much memory for long texts.
+    Spark's default fills a batch with 10,000 rows, which takes too much memory for long texts. Python
+    workers live on after a task, so each gives back the memory that it no longer uses.
     """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from function(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+
     frame.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    return frame.mapInArrow(function, schema)
+    return frame.mapInArrow(run, schema)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
