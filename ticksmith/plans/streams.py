@@ -16,7 +16,7 @@ from ..functions import messages as M
 from ..operators import aggregates, replay, store
 from ..session import ensure_utc, run_path
 from ..sources import tables, tick_table
-from ..streaming import jobs, slices
+from ..streaming import jobs, slices, watch
 from . import common
 
 REPLAY_READS = 4
@@ -111,16 +111,16 @@ def window_averages(spark: SparkSession, parts: Iterable[DataFrame], slice_ms: i
     return aggregates.with_total(published, slices.dropped(spark, root + "/state"))
 
 
-def in_reads(messages: DataFrame, reads: int) -> Iterator[DataFrame]:
+def in_reads(messages: DataFrame, reads: int, time: str = "timestamp") -> Iterator[DataFrame]:
     """A capture cut at even steps of broker time, also inside a slice; bounds are pushed to the scan."""
-    low, high = messages.agg(F.min("timestamp"), F.max("timestamp")).first()
+    low, high = messages.agg(F.min(time), F.max(time)).first()
     if low is None:
         yield messages
         return
     cuts = [low + (high - low) * i / reads for i in range(1, reads)]
     for begin, end in zip([None, *cuts], [*cuts, None]):
-        part = messages if begin is None else messages.where(F.col("timestamp") >= F.lit(begin))
-        yield part if end is None else part.where(F.col("timestamp") < F.lit(end))
+        part = messages if begin is None else messages.where(F.col(time) >= F.lit(begin))
+        yield part if end is None else part.where(F.col(time) < F.lit(end))
 
 
 def feed_in_parts(spark: SparkSession, parts: Iterable[DataFrame], root: str, require: tuple[str, ...], start) -> None:
@@ -224,6 +224,21 @@ def stream_last_price_per_symbol(spark: SparkSession, data_dir: str) -> DataFram
     return jobs.latest_by_batch(spark, root + "/latest", "symbol")
 
 
+def live_trace_completion(spark: SparkSession, data_dir: str, reads: int = REPLAY_READS) -> DataFrame:
+    """Whether each tick's trace was complete in time, reported live over many reads and amended by late spans."""
+    return watched_traces(spark, in_reads(tables.trace_spans(spark, data_dir), reads, "start_time"))
+
+
+def watched_traces(spark: SparkSession, parts: Iterable[DataFrame], timeout_ms: int = 300_000) -> DataFrame:
+    """Give the trace watch one part of the spans after the other, restarting it each time; the reports that stand."""
+    root = run_path(spark, "trace-watch")
+    for part in parts:
+        part.write.mode("append").parquet(root + "/spans")
+        source = spark.readStream.schema(schemas.SPAN).parquet(root + "/spans")
+        run_to_end(watch.trace_watch_job(source, root + "/reports", root + "/checkpoint", timeout_ms))
+    return jobs.latest_by_batch(spark, root + "/reports", "trace_id")
+
+
 def stream_trace_assemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trace of the capture, by the continuous assembly job; those still open at the end come last."""
     ensure_utc(spark)
