@@ -178,12 +178,15 @@ def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     shared = np.bincount(column)[column] > 1
     owner, column = owner[shared], np.cumsum(new[shared]) - 1
     common = np.zeros((len(sets), len(sets)), dtype=np.float64)
-    for low in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
-        part = slice(*np.searchsorted(column, [low, low + 4096]))
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, 1024):
+        part = slice(*np.searchsorted(column, [low, low + 1024]))
         block = np.zeros((len(sets), int(column[part][-1]) - low + 1), dtype=np.float32)
         block[owner[part], column[part] - low] = 1
         common += block @ block.T
-    return 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
+    linked = np.empty(common.shape, dtype=bool)
+    for row, shared_by in enumerate(common):  # row by row, to need no further tables of this size
+        linked[row] = 100 * shared_by >= percent * (sizes[row] + sizes - shared_by)
+    return linked
 
 
 def _classes(linked: np.ndarray) -> np.ndarray:
