@@ -8,8 +8,10 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from ticksmith import schemas
 from ticksmith.plans import streams
 from ticksmith.sources import tables
+from ticksmith.streaming import jobs, watch
 
 from .conftest import sf_dir
 
@@ -50,3 +52,17 @@ def test_reports_do_not_depend_on_the_reads(spark, order):
     rows = {r.trace_id: (r.outcome, r.decided_at, r.missing, r.late_spans) for r in found.collect()}
     expected = plain(spans.collect(), dt.timedelta(minutes=5))
     assert rows == expected and {"complete", "late", "incomplete"} == {r[0] for r in rows.values()}
+
+
+def test_a_watch_that_forgets_ends_with_its_input(spark, tmp_path):
+    spans = tables.trace_spans(spark, sf_dir("odd"))
+    feed, late = str(tmp_path / "spans"), F.col("span_name") == "save_data"
+    for part in (spans.where(~late), spans.where(late)):
+        part.write.mode("append").parquet(feed)
+        query = watch.trace_watch_job(spark.readStream.schema(schemas.SPAN).parquet(feed), str(tmp_path / "reports"), str(tmp_path / "ck"), keep_ms=86_400_000)
+        try:
+            assert query.awaitTermination(120)
+        finally:
+            query.stop()
+    rows = jobs.latest_by_batch(spark, str(tmp_path / "reports"), "trace_id").collect()
+    assert {r.trace_id: (r.outcome, r.decided_at, r.missing, r.late_spans) for r in rows} == plain(spans.collect(), dt.timedelta(minutes=5))

@@ -1,38 +1,37 @@
 """Watches traces live and tells which ticks were stored in time.
 
-Each trace has a small state: its spans with their earliest arrival. Whatever order the spans come in, a
-trace's report follows from that state alone, and it is sent again only when it has changed.
+Whatever order the spans come in, a trace's report follows from its spans with their earliest arrival. They
+are kept in a table, and a report is sent again only when it has changed.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..operators.lineage import PRODUCER_CHILDREN, ROOT_SPAN, STORE_SPAN
 from .jobs import _batch_folder, _start
 
 NEEDED = tuple(sorted((ROOT_SPAN, *PRODUCER_CHILDREN, STORE_SPAN)))
 
-_REPORT = "trace_id string, outcome string, decided_us long, missing array<string>, late_spans long"
+_SPANS = "trace_id string, spans array<struct<span_id: string, arrived: long, span_name: string>>, read_us long, batch_id int"
+
 
+def report(first: dict[str, Column], arrivals: Column, timeout_us: int) -> Column:
+    """(outcome, decision time, names missing then, spans after it) of a trace.
 
-def report(spans: dict[str, tuple[str, int]], timeout_us: int) -> tuple[str, int, list[str], int]:
-    """(outcome, decision time, names missing then, spans after it) from {span id: (name, arrival)}."""
-    opened = min(at for _, at in spans.values())
-    first = {name: min((at for other, at in spans.values() if other == name), default=None) for name in NEEDED}
-    whole = None if None in first.values() else max(first.values())
-    in_time = whole is not None and whole <= opened + timeout_us
-    decided = whole if in_time else opened + timeout_us
-    missing = [name for name, at in first.items() if at is None or at > decided]
-    outcome = "complete" if in_time else "incomplete" if whole is None else "late"
-    return outcome, decided, missing, sum(at > decided for _, at in spans.values())
+    ``first`` has the first arrival of each needed name, ``arrivals`` those of all spans; null without spans.
+    """
+    limit = F.array_min(arrivals) + timeout_us
+    whole = F.when(~F.exists(F.array(*first.values()), lambda at: at.isNull()), F.greatest(*first.values()))
+    in_time = F.coalesce(whole <= limit, F.lit(False))
+    decided = F.when(in_time, whole).otherwise(limit)
+    missing = F.array_compact(F.array(*[F.when(at.isNull() | (at > decided), F.lit(name)) for name, at in first.items()]))
+    outcome = F.when(in_time, "complete").when(whole.isNull(), "incomplete").otherwise("late")
+    return F.when(F.size(arrivals) > 0, F.struct(
+        outcome.alias("outcome"), F.timestamp_micros(decided).alias("decided_at"), missing.alias("missing"),
+        F.size(F.filter(arrivals, lambda at: at > decided)).cast("long").alias("late_spans")))
 
 
 def trace_watch_job(spans: DataFrame, target: str, checkpoint: str, timeout_ms: int = 300_000, keep_ms: int | None = None,
@@ -41,36 +40,43 @@ def trace_watch_job(spans: DataFrame, target: str, checkpoint: str, timeout_ms:
 
     A span arrives when it ends. A trace is complete if all of `NEEDED` arrived within ``timeout_ms`` of its
     first span, and late if they did afterwards. Until then its report says incomplete, which holds from
-    ``decided_at`` on unless an amendment comes first. With ``keep_ms``, a trace is forgotten that long after
-    its last span was read; a live job needs it, so that its state stays bounded, and a trigger that keeps it
-    running. A run over a finite capture ends by itself only without it. Each micro-batch writes its reports to its own folder, so a redone one replaces itself; see
-    ``jobs.latest_by_batch`` for the reports that stand.
+    ``decided_at`` on unless an amendment comes first. Each micro-batch writes the spans so far of the traces it
+    read to its own folder beside the checkpoint, and its reports to its own folder of ``target``, so a redone
+    one replaces itself; see ``jobs.latest_by_batch`` for the reports that stand. With ``keep_ms``, a trace is
+    forgotten that long after its last span was read; a live job needs it, so that what it reads again stays bounded.
     """
+    spark, state = spans.sparkSession, f"{checkpoint}-spans"
     arrived = F.unix_micros("start_time") + F.coalesce("duration_us", F.lit(0))
     rows = (spans.where("start_time IS NOT NULL")
-            .select(F.lower("trace_id").alias("trace_id"), F.lower("span_id").alias("span_id"), "span_name", arrived.alias("arrived")))
-
-    def watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        known = json.loads(state.get[0]) if state.exists else {}
-        before = report(known, 1000 * timeout_ms) if known else None
-        for batch in batches:
-            for span, name, at in zip(batch.span_id, batch.span_name, batch.arrived):
-                known[span] = min(known.get(span, (name, at)), (name, at), key=lambda s: (s[1], s[0]))
-        state.update((json.dumps({span: (name, int(at)) for span, (name, at) in known.items()}),))
-        if keep_ms is not None:
-            state.setTimeoutDuration(keep_ms)
-        now = report(known, 1000 * timeout_ms)
-        if now != before:
-            yield pd.DataFrame([(key[0], *now)], columns=["trace_id", "outcome", "decided_us", "missing", "late_spans"])
-
-    reports = rows.groupBy("trace_id").applyInPandasWithState(watch, _REPORT, "spans string", "update",
-                                                          GroupStateTimeout.NoTimeout if keep_ms is None else GroupStateTimeout.ProcessingTimeTimeout)
+            .select(F.lower("trace_id").alias("trace_id"), F.lower("span_id").alias("span_id"), arrived.alias("arrived"), "span_name",
+                    F.unix_micros(F.current_timestamp()).alias("read_us")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("trace_id", "outcome", F.timestamp_micros("decided_us").alias("decided_at"), "missing", "late_spans")
+        at = F.struct("arrived", "span_name")
+        found = batch.select("trace_id", "span_id", at.alias("now"), F.lit(None).cast("struct<arrived: long, span_name: string>").alias("before"), "read_us")
+        if batch_id > 0:
+            known = spark.read.schema(_SPANS).parquet(state).where(F.col("batch_id") < batch_id)
+            if keep_ms is not None:
+                known = known.where(F.col("read_us") > F.unix_micros(F.current_timestamp()) - 1000 * keep_ms)
+            again = batch.select(F.col("trace_id").alias("_read")).distinct()
+            known = (known.join(again, F.col("trace_id").eqNullSafe(F.col("_read")), "left_semi")
+                     .select("trace_id", "read_us", F.inline("spans")))
+            found = found.unionByName(known.select("trace_id", "span_id", at.alias("now"), at.alias("before"), "read_us"))
+        # of repeated reports the earliest arrival counts
+        each = found.repartition("trace_id").groupBy("trace_id", "span_id").agg(
+            F.min("now").alias("now"), F.min("before").alias("before"), F.max("read_us").alias("read_us"))
+        first = {f"{when}_{name}": F.min(F.when(F.col(f"{when}.span_name") == name, F.col(f"{when}.arrived"))).alias(f"{when}_{name}")
+                 for when in ("now", "before") for name in NEEDED}
+        traces = each.groupBy("trace_id").agg(
+            F.collect_list(F.struct("span_id", "now.arrived", "now.span_name")).alias("spans"), F.max("read_us").alias("read_us"),
+            F.collect_list("before.arrived").alias("_before"), *first.values())
+        now, before = (report({name: F.col(f"{when}_{name}") for name in NEEDED}, arrivals, 1000 * timeout_ms)
+                       for when, arrivals in (("now", F.col("spans.arrived")), ("before", F.col("_before"))))
+        folder = _batch_folder(state, batch_id)
+        traces = traces.select("trace_id", "spans", "read_us", now.alias("report"), before.alias("_reported"))
+        traces = traces.withColumn("report", F.when(~F.col("report").eqNullSafe(F.col("_reported")), F.col("report"))).drop("_reported")
+        traces.write.mode("overwrite").parquet(folder)
+        (spark.read.schema(traces.schema).parquet(folder).where("report IS NOT NULL").select("trace_id", "report.*")
          .write.mode("overwrite").parquet(_batch_folder(target, batch_id)))
 
-    return _start(reports, checkpoint, write_batch, output_mode="update", trigger=trigger)
+    return _start(rows, checkpoint, write_batch, trigger=trigger)
