@@ -122,3 +122,12 @@ def test_a_correction_without_a_new_price_publishes_nothing(spark, tmp_path):
     write_table(spark, tmp_path, "tick_store", [("A", ms(2000), float("nan"))], schemas.STORED_TICK)
     found = sorted((r.published_at.hour, r.average, r.n, r.revision) for r in upkeep.revised_window_averages(spark, str(tmp_path)).collect())
     assert found == [(1, 1.0, 1, 0), (3, 3.0, 1, 1), (4, 4.0, 2, 2)]
+
+
+def test_revised_averages_check_each_message_once(spark, monkeypatch):
+    stored = []
+    read_back = upkeep._stored
+    monkeypatch.setattr(upkeep, "_stored", lambda rows, folder: stored.append(read_back(rows, folder)) or stored[-1])
+    upkeep.revised_window_averages(spark, sf_dir("sf0.001"))
+    versions, periods = (rows._jdf.queryExecution().executedPlan().toString() for rows in stored)
+    assert "from_json" not in versions + periods and "Window" not in periods

@@ -78,6 +78,12 @@ def trailing_price_bands_approx(spark: SparkSession, data_dir: str) -> DataFrame
     return summaries.trailing_bands(prices, spark.read.schema("trade_date date, symbols binary").parquet(root + "/symbols"))
 
 
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    """Rows written to a new folder and read back."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _dated_versions(spark: SparkSession, data_dir: str, known_from) -> DataFrame:
     """Snapshot rows and stored messages, with the moment from which readers could see them."""
     valid = common.valid(spark, data_dir, ["symbol", "price", "trade_time", "message_time"]).withColumn("known_from", known_from)
@@ -103,9 +109,10 @@ def revised_window_averages(spark: SparkSession, data_dir: str, width_ms: int =
     What a run publishes follows from the price changes of its hour, so repeating it gives nothing new.
     """
     location = common.new_tick_table(spark, data_dir, "revised-averages")
-    versions = _dated_versions(spark, data_dir, history.hour_end(F.col("message_time")))
+    # messages are checked once and price periods worked out once; each is read several times
+    versions = _stored(_dated_versions(spark, data_dir, history.hour_end(F.col("message_time"))), location + "-versions")
     tick_table.append(store.message_versions(versions.where("known_from IS NOT NULL")), location, bulk=True, table=common.table_name(location))
-    averages = history.revised_averages(history.price_periods(versions), width_ms)
+    averages = history.revised_averages(_stored(history.price_periods(versions), location + "-periods"), width_ms)
     seconds = F.unix_micros("published_at") / F.lit(1e6)
     averages.withColumns({"key": F.encode("symbol", "UTF-8"), "value": M.encode_average(F.col("symbol"), F.col("average"), seconds)}).write.parquet(location + "-topic")
     return spark.read.schema(averages.schema).parquet(location + "-topic")
