@@ -11,7 +11,7 @@ from ticksmith import schemas
 from ticksmith.operators import replay
 from ticksmith.plans import common, store as store_plans, streams
 from ticksmith.sources import tables, tick_table
-from ticksmith.streaming import jobs
+from ticksmith.streaming import jobs, slices
 
 from .conftest import T0_MS, message_rows, ms, sf_dir, tick_body, write_table
 
@@ -316,3 +316,15 @@ def test_assembly_gives_every_trace_once(spark, folder):
     assert len(rows) == len(expected)
     assert {r.trace_id: (r.n_spans, r.first_start) for r in rows} == expected
     assert all(r.first_start <= r.last_end < r.closed_at for r in rows)
+
+
+def test_only_rejected_bodies_are_kept_in_memory(spark, tmp_path, monkeypatch):
+    from pyspark.sql import DataFrame
+    kept, persist = [], DataFrame.persist
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda self, *level: kept.append(persist(self, *level)) or kept[-1])
+    monkeypatch.setattr(type(spark.range(1)), "unpersist", lambda self, *args: self)
+    streams.run_storage(spark, sf_dir("odd"), "store-narrow")
+    monkeypatch.undo()
+    checked = kept[0]
+    assert checked.where("reject_reason IS NULL AND value IS NOT NULL").count() == 0 < checked.where("value IS NOT NULL").count()
+    checked.unpersist()
