@@ -318,6 +318,22 @@ def test_assembly_gives_every_trace_once(spark, folder):
     assert all(r.first_start <= r.last_end < r.closed_at for r in rows)
 
 
+@pytest.mark.parametrize("traced", [False])
+def test_a_backlog_is_written_in_bulk(spark, monkeypatch, traced):
+    seen, append = [], tick_table.append
+
+    def record(versions, location, bulk=False, table=None):
+        seen.append(bulk)
+        append(versions, location, bulk=bulk, table=table)
+
+    monkeypatch.setattr(jobs, "BACKLOG_TICKS", 10)
+    monkeypatch.setattr(tick_table, "append", record)
+    d = sf_dir("odd")
+    got, expect = tick_table.read(spark, streams.run_storage(spark, d, "store-backlog", traced=traced)["table"]), store_plans.tick_upsert(spark, d)
+    assert seen == [True, True]  # the snapshot, then the topic
+    assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
+
+
 def test_only_rejected_bodies_are_kept_in_memory(spark, tmp_path, monkeypatch):
     from pyspark.sql import DataFrame
     kept, persist = [], DataFrame.persist
