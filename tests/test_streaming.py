@@ -318,7 +318,7 @@ def test_assembly_gives_every_trace_once(spark, folder):
     assert all(r.first_start <= r.last_end < r.closed_at for r in rows)
 
 
-@pytest.mark.parametrize("traced", [False])
+@pytest.mark.parametrize("traced", [False, True])
 def test_a_backlog_is_written_in_bulk(spark, monkeypatch, traced):
     seen, append = [], tick_table.append
 
