@@ -349,8 +349,9 @@ def test_only_rejected_bodies_are_kept_in_memory(spark, tmp_path, monkeypatch):
 def test_averages_jobs_quarantine_each_rejected_message_once(spark, tmp_path):
     # Made-up messages: every other body is cut off; the last part captures the first messages again.
     rows = message_rows([b"{" if i % 2 else tick_body("A", 1000 * i, 1) for i in range(20)])
-    for name, job in (("window", lambda source, root: slices.window_averages_job(spark, source, root + "/topic", root + "/state", root + "/ck", quarantine=root + "/rejects")),):
+    for name, job in (("arrival", lambda source, root: jobs.arrival_averages_job(spark, source, root + "/topic", root + "/ck", quarantine=root + "/rejects")),
+                      ("window", lambda source, root: slices.window_averages_job(spark, source, root + "/topic", root + "/state", root + "/ck", quarantine=root + "/rejects"))):
         root = str(tmp_path / name)
         parts = [spark.createDataFrame(part, schemas.MESSAGE) for part in (rows[:8], rows[7:], rows[:3])]
-        streams.feed_in_parts(spark, parts, root, None, lambda source: job(source, root))
+        streams.feed_in_parts(spark, parts, root, lambda source: job(source, root))
         assert sorted(r.offset for r in spark.read.parquet(root + "/rejects").collect()) == list(range(1, 20, 2))
