@@ -318,6 +318,17 @@ def test_assembly_gives_every_trace_once(spark, folder):
     assert all(r.first_start <= r.last_end < r.closed_at for r in rows)
 
 
+def test_a_part_of_a_capture_is_dealt_into_like_files(spark, tmp_path):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")  # so that small test data stays dealt out
+    try:
+        streams.add_to_feed(tables.tick_messages(spark, sf_dir("sf0.01")).coalesce(1), str(tmp_path / "feed"), tables.MESSAGE_ID)
+    finally:
+        spark.conf.unset(setting)
+    sizes = [r["count"] for r in spark.read.parquet(str(tmp_path / "feed")).groupBy(F.input_file_name()).count().collect()]
+    assert len(sizes) > 1 and max(sizes) < 1.5 * min(sizes)
+
+
 @pytest.mark.parametrize("traced", [False, True])
 def test_a_backlog_is_written_in_bulk(spark, monkeypatch, traced):
     seen, append = [], tick_table.append
