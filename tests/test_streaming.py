@@ -340,16 +340,17 @@ def test_a_backlog_is_written_in_bulk(spark, monkeypatch, traced):
     monkeypatch.setattr(jobs, "BACKLOG_TICKS", 10)
     monkeypatch.setattr(tick_table, "append", record)
     d = sf_dir("odd")
-    got, expect = tick_table.read(spark, streams.run_storage(spark, d, "store-backlog", traced=traced)["table"]), store_plans.tick_upsert(spark, d)
+    got = tick_table.read(spark, streams.run_storage(spark, d, "store-backlog", traced=traced)["table"])
     assert seen == [True, True]  # the snapshot, then the topic
+    expect = store_plans.tick_upsert(spark, d)
     assert got.exceptAll(expect).count() == 0 and expect.exceptAll(got).count() == 0
 
 
 def test_only_rejected_bodies_are_kept_in_memory(spark, tmp_path, monkeypatch):
-    from pyspark.sql import DataFrame
-    kept, persist = [], DataFrame.persist
-    monkeypatch.setattr(type(spark.range(1)), "persist", lambda self, *level: kept.append(persist(self, *level)) or kept[-1])
-    monkeypatch.setattr(type(spark.range(1)), "unpersist", lambda self, *args: self)
+    kept, frame = [], type(spark.range(1))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *level: kept.append(persist(self, *level)) or self)
+    monkeypatch.setattr(frame, "unpersist", lambda self, *args: self)
     streams.run_storage(spark, sf_dir("odd"), "store-narrow")
     monkeypatch.undo()
     checked = kept[0]
