@@ -358,6 +358,24 @@ def test_only_rejected_bodies_are_kept_in_memory(spark, tmp_path, monkeypatch):
     checked.unpersist()
 
 
+def test_checked_messages_of_one_row_group_are_dealt_out(spark, monkeypatch):
+    """The file is read by many tasks, but its only row group falls to one of them."""
+    kept, frame = [], type(spark.range(1))
+    persist, setting = frame.persist, "spark.sql.files.maxPartitionBytes"
+    monkeypatch.setattr(frame, "persist", lambda self, *level: kept.append(persist(self, *level)) or self)
+    monkeypatch.setattr(frame, "unpersist", lambda self, *args: self)
+    spark.conf.set(setting, "16k")
+    try:
+        assert tables.tick_messages(spark, sf_dir("sf0.01")).rdd.getNumPartitions() > 4
+        streams.run_storage(spark, sf_dir("sf0.01"), "store-even", traced=True)
+    finally:
+        spark.conf.unset(setting)
+    monkeypatch.undo()
+    sizes = [r["count"] for r in kept[0].groupBy(F.spark_partition_id()).count().collect()]
+    kept[0].unpersist()
+    assert len(sizes) > 4 and max(sizes) < 2 * sum(sizes) / len(sizes)
+
+
 def test_averages_jobs_quarantine_each_rejected_message_once(spark, tmp_path):
     # Made-up messages: every other body is cut off; the last part captures the first messages again.
     rows = message_rows([b"{" if i % 2 else tick_body("A", 1000 * i, 1) for i in range(20)])
