@@ -13,7 +13,7 @@ from ticksmith.plans import common, store as store_plans, streams
 from ticksmith.sources import tables, tick_table
 from ticksmith.streaming import jobs, slices
 
-from .conftest import T0_MS, message_rows, ms, sf_dir, tick_body, write_table
+from .conftest import T0_MS, message_rows, ms, sf_dir, tick_body, write_messages, write_table
 
 # Made-up arrival batches: (symbol, ms after T0, price).
 BATCHES = [
@@ -358,22 +358,26 @@ def test_only_rejected_bodies_are_kept_in_memory(spark, tmp_path, monkeypatch):
     checked.unpersist()
 
 
-def test_checked_messages_of_one_row_group_are_dealt_out(spark, monkeypatch):
+def test_checked_messages_of_one_row_group_are_dealt_out(spark, tmp_path, monkeypatch):
     """The file is read by many tasks, but its only row group falls to one of them."""
+    d = write_messages(spark, tmp_path, message_rows([tick_body("A", 1000 * i, i) for i in range(5000)]))
+    write_table(spark, d, "tick_store", [("A", ms(0), 1.0)], schemas.STORED_TICK)
     kept, frame = [], type(spark.range(1))
     persist, setting = frame.persist, "spark.sql.files.maxPartitionBytes"
     monkeypatch.setattr(frame, "persist", lambda self, *level: kept.append(persist(self, *level)) or self)
     monkeypatch.setattr(frame, "unpersist", lambda self, *args: self)
-    spark.conf.set(setting, "16k")
+    spark.conf.set(setting, "8k")
     try:
-        assert tables.tick_messages(spark, sf_dir("sf0.01")).rdd.getNumPartitions() > 4
-        streams.run_storage(spark, sf_dir("sf0.01"), "store-even", traced=True)
+        assert tables.tick_messages(spark, d).rdd.getNumPartitions() > 4
+        paths = streams.run_storage(spark, d, "store-even", traced=True)
     finally:
         spark.conf.unset(setting)
     monkeypatch.undo()
     sizes = [r["count"] for r in kept[0].groupBy(F.spark_partition_id()).count().collect()]
     kept[0].unpersist()
     assert len(sizes) > 4 and max(sizes) < 2 * sum(sizes) / len(sizes)
+    assert tick_table.read(spark, paths["table"]).count() == 5000
+    assert spark.read.parquet(paths["quarantine"]).count() == spark.read.parquet(paths["spans"]).count() == 0
 
 
 def test_averages_jobs_quarantine_each_rejected_message_once(spark, tmp_path):
