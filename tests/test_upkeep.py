@@ -129,5 +129,18 @@ def test_revised_averages_check_each_message_once(spark, monkeypatch):
     read_back = upkeep._stored
     monkeypatch.setattr(upkeep, "_stored", lambda rows, folder: stored.append(read_back(rows, folder)) or stored[-1])
     upkeep.revised_window_averages(spark, sf_dir("sf0.001"))
-    versions, periods = (rows._jdf.queryExecution().executedPlan().toString() for rows in stored)
-    assert "from_json" not in versions + periods and "Window" not in periods
+    versions, topic = (rows._jdf.queryExecution().executedPlan().toString() for rows in stored)
+    assert "from_json" not in versions + topic and "Window" not in topic
+
+
+def test_revised_averages_read_versions_once(spark):
+    versions = store.store.snapshot_versions(tables.tick_store(spark, sf_dir("sf0.001"))).withColumn("known_from", F.col("trade_time"))
+    plan = history.revised_averages(history.price_periods(versions))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_keys_without_symbol_or_time_have_no_average(spark):
+    rows = [(None, ms(0), 1.0, ms(0), None), ("A", None, 2.0, ms(0), None), ("A", ms(0), 3.0, ms(0), None), ("A", ms(1), 5.0, ms(1), None)]
+    periods = spark.createDataFrame(rows, "symbol string, trade_time timestamp, price float, known_from timestamp, known_to timestamp")
+    found = sorted(history.revised_averages(periods).select("symbol", "average", "n", "revision").collect())
+    assert found == [("A", 3.0, 1, 0), ("A", 4.0, 2, 1)]

revised_window_averages: averages come from one pass over the price periods

Symptom: price periods were written to a table that was then read three times, and joined with itself to find the prices standing at each publication.
Evidence: on tenfold tables the job read 28.1 million rows and shuffled 716 MB in 20 stages; 10.1 million of these rows were price periods read back.
Fix: each window's moments of change are gathered by a window function over the periods, which no longer need a table of their own or a join.
Effect: at 1 GB of input CPU 1418 -> 1386 s, shuffle 6.10 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.72 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 721 -> 772 MB; at 6 GB of input CPU 5794 -> 5425 s, shuffle 34.67 -> 26.57 GB, spill 3.46 -> 3.32 GB, read 23.40 -> 16.13 GB, longest task 42 -> 51 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1399 -> 1086 s, shuffle 6.10 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 2.72 GB, longest task 31 -> 25 s, peak JVM execution memory of a task 721 -> 772 MB.

@@ -33,24 +33,26 @@ def as_of(periods: DataFrame, moment) -> DataFrame:
 def revised_averages(periods: DataFrame, width_ms: int = 5000) -> DataFrame:
     """Each publication of a window's mean: the first, and one after every change of its prices.
 
-    ``published_at`` is the moment of the change. Prices that are null, NaN or infinite do not count.
-    Windows with a price from the snapshot count as published once before.
+    ``published_at`` is the moment of the change. Prices that are null, NaN or infinite do not count, nor do
+    keys without a symbol or time. Windows with a price from the snapshot count as published once before.
     """
     counts = F.abs("price") < float("inf")
     window = ["symbol", "window_start_ms"]
     key = Window.partitionBy(*store.KEY).orderBy(F.asc_nulls_first("known_from"))
-    held = periods.withColumns({"window_start_ms": window_start_ms(F.col("trade_time"), width_ms),
-                                "price": F.when(F.coalesce(counts, F.lit(False)), F.col("price").cast("double"))})
-    changed = held.withColumn("_before", F.lag("price").over(key)).where("known_from IS NOT NULL AND NOT price <=> _before")
-    known = held.where("known_from IS NULL AND price IS NOT NULL").select(*window, F.lit(1).alias("_known")).distinct()
-    order = Window.partitionBy(*window).orderBy("published_at")
-    published = (changed.select(*window, F.col("known_from").alias("published_at")).distinct().join(known, window, "left")
-                 .withColumn("revision", (F.row_number().over(order) - 1 + F.coalesce("_known", F.lit(0))).cast("int")).drop("_known"))
-    # a window spans seconds, so it has few keys to look at again
+    whole = Window.partitionBy(*window)
+    held = (periods.where("symbol IS NOT NULL AND trade_time IS NOT NULL")
+            .withColumns({"window_start_ms": window_start_ms(F.col("trade_time"), width_ms),
+                          "price": F.when(F.coalesce(counts, F.lit(False)), F.col("price").cast("double"))}))
+    changed = F.col("known_from").isNotNull() & ~F.col("price").eqNullSafe(F.lag("price").over(key))
+    known = F.col("known_from").isNull() & F.col("price").isNotNull()
+    # a window spans seconds, so it has few keys, and each can look at all moments at which one of them changed
+    moments = (held.withColumn("_changed", F.when(changed, F.col("known_from")))
+               .withColumns({"_moments": F.array_sort(F.collect_set("_changed").over(whole)), "_known": F.max(known.cast("int")).over(whole)})
+               .select(*window, "price", "known_from", "known_to", "_known", F.posexplode("_moments").alias("_place", "published_at")))
     at = F.col("published_at")
     standing = (F.coalesce("known_from", at) <= at) & (F.col("known_to").isNull() | (F.col("known_to") > at))
-    return (published.join(held.select(*window, "price", "known_from", "known_to"), window).where(standing)
-            .groupBy(*window, "published_at", "revision").agg(F.avg("price").alias("average"), F.count("price").alias("n"))
+    return (moments.where(standing).groupBy(*window, "published_at", (F.col("_place") + F.col("_known")).alias("revision"))
+            .agg(F.avg("price").alias("average"), F.count("price").alias("n"))
             .select(*window, "published_at", "average", "n", "revision"))
 
 

@@ -109,10 +109,10 @@ def revised_window_averages(spark: SparkSession, data_dir: str, width_ms: int =
     What a run publishes follows from the price changes of its hour, so repeating it gives nothing new.
     """
     location = common.new_tick_table(spark, data_dir, "revised-averages")
-    # messages are checked once and price periods worked out once; each is read several times
+    # messages are checked once; the versions are read for the tick table and for the averages
     versions = _stored(_dated_versions(spark, data_dir, history.hour_end(F.col("message_time"))), location + "-versions")
     tick_table.append(store.message_versions(versions.where("known_from IS NOT NULL")), location, bulk=True, table=common.table_name(location))
-    averages = history.revised_averages(_stored(history.price_periods(versions), location + "-periods"), width_ms)
+    averages = history.revised_averages(history.price_periods(versions), width_ms)
     seconds = F.unix_micros("published_at") / F.lit(1e6)
-    averages.withColumns({"key": F.encode("symbol", "UTF-8"), "value": M.encode_average(F.col("symbol"), F.col("average"), seconds)}).write.parquet(location + "-topic")
-    return spark.read.schema(averages.schema).parquet(location + "-topic")
+    messages = averages.withColumns({"key": F.encode("symbol", "UTF-8"), "value": M.encode_average(F.col("symbol"), F.col("average"), seconds)})
+    return _stored(messages, location + "-topic").select(*averages.columns)
