@@ -358,6 +358,29 @@ def test_only_rejected_bodies_are_kept_in_memory(spark, tmp_path, monkeypatch):
     checked.unpersist()
 
 
+@pytest.mark.parametrize("traced", [False, True])
+def test_trace_fields_are_kept_only_for_spans(spark, monkeypatch, traced):
+    kept, frame = [], type(spark.range(1))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *level: kept.append(self.columns) or persist(self, *level))
+    streams.run_storage(spark, sf_dir("sf0.001"), "store-fields", traced=traced)
+    assert [{"json_ok", "trace_id", "parent_span_id", "sampled"} <= set(columns) for columns in kept] == [traced]
+    assert traced or not {"json_ok", "trace_id", "parent_span_id", "sampled"} & set(kept[0])
+
+
+def test_storage_batches_without_rejects_or_messages(spark, tmp_path, monkeypatch):
+    # Made-up messages: a batch with a body that is cut off, one without rejects, and one without messages.
+    bodies = [tick_body("A", 0, 1), b"{", tick_body("A", 1000, 2), tick_body("B", 0, 3)]
+    logged = []
+    monkeypatch.setattr(jobs.log, "info", lambda text, *values: logged.append(values))
+    feed, table = str(tmp_path / "feed"), str(tmp_path / "table")
+    for part in (bodies[:2], bodies[2:], []):
+        spark.createDataFrame(message_rows(part), schemas.MESSAGE).coalesce(1).write.mode("append").parquet(feed)
+        _run(jobs.storage_job(spark, spark.readStream.schema(schemas.MESSAGE).parquet(feed), table, str(tmp_path / "rejects"), str(tmp_path / "ck")))
+    assert logged == [(0, {"valid": 1, "rejected": 1}), (1, {"valid": 2, "rejected": 0}), (2, {"valid": 0, "rejected": 0})]
+    assert tick_table.read_versions(spark, table).count() == 3
+
+
 def test_checked_messages_of_one_row_group_are_dealt_out(spark, tmp_path, monkeypatch):
     """The file is read by many tasks, but its only row group falls to one of them."""
     d = write_messages(spark, tmp_path, message_rows([tick_body("A", 1000 * i, i) for i in range(5000)]))
